@@ -1,8 +1,11 @@
 """An isolation forest (Liu, Ting and Zhou 2008) over all metrics of a run.
 
 Random cuts single out an unusual run sooner than one in any dense crowd, so the score assumes no
-distribution and allows for several kinds of normal run. Each tree is grown in its own task, from the small
+distribution and allows for several kinds of normal run. Each tree is grown by one task, from the small
 subsample that the method prescribes.
+
+A rare anomaly is in few subsamples, and a plain tree would treat it like the nearest run that it saw. So a
+run outside a node's bounding box is cut off there with the chance that it would have had as a member.
 """
 
 import math
@@ -12,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from readloom.execution import checkpoint
+from readloom.execution import checkpoint, spread
 from readloom.models.run_features import FEATURES
 from readloom.operators.ordering import number_rows
 
-TREES = 128
+TREES = 100
 TREE_DEPTH = 8
 SUBSAMPLE = 2**TREE_DEPTH
 
@@ -27,47 +30,69 @@ METRICS = {
     "idxstats_total_mapped": "try_divide(idxstats_total_mapped, mapped_reads)",
 }
 
+_NODES = "tree long, node long, size long, low array<double>, high array<double>, metric long, cut double, child long"
+_LEAF = -1
+# The mean depth of a point in a random tree that is grown to the end on 0, 1, 2, ... points.
+_MEAN_DEPTH = np.append(0, 2 * (np.cumsum(1 / np.arange(1, SUBSAMPLE + 1)) - 1))
+
 
 def _matrix(metrics: pa.Array) -> np.ndarray:
     return metrics.flatten().to_numpy().reshape(-1, len(METRICS))
 
 
-def _mean_depth(sizes: np.ndarray) -> np.ndarray:
-    """The mean depth of a point in a random tree that is grown to the end on this many points."""
-    harmonic = np.cumsum(1 / np.arange(1, SUBSAMPLE + 1))
-    return 2 * (harmonic[np.maximum(sizes, 1) - 1] - 1)
-
-
-def _grow(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-    """One tree as arrays in heap order: node n has the children 2n and 2n + 1, and a leaf has metric -1."""
-    random = np.random.default_rng(key[0].as_py())
-    metric, cut, size = np.full(2 * SUBSAMPLE, -1), np.zeros(2 * SUBSAMPLE), np.zeros(2 * SUBSAMPLE, int)
-    growing = [(1, _matrix(rows["metrics"].combine_chunks()))]
-    while growing:
-        node, points = growing.pop()
-        size[node] = len(points)
-        if node < SUBSAMPLE and len(points) > 1 and (varying := np.flatnonzero(np.ptp(points, axis=0))).size:
-            metric[node] = varying[random.integers(varying.size)]
-            values = points[:, metric[node]]
-            cut[node] = random.uniform(values.min(), values.max())
-            growing += [(2 * node, points[values <= cut[node]]), (2 * node + 1, points[values > cut[node]])]
-    return pa.table({"tree": [key[0]], "metric": [metric], "cut": [cut], "size": [size]})
+def _grow(rows: pa.Table) -> pa.Table:
+    """One row per node of a tree. Points above a node's ``cut`` go to the node after its ``child``."""
+    tree = rows["tree"][0].as_py()
+    random, nodes, members = np.random.default_rng(tree), [], [(0, _matrix(rows["metrics"].combine_chunks()))]
+    for depth, points in members:
+        low, high = points.min(axis=0), points.max(axis=0)
+        metric, cut, child = _LEAF, 0.0, len(members)
+        if depth < TREE_DEPTH and (varying := np.flatnonzero(low < high)).size:
+            metric = varying[random.integers(varying.size)]
+            cut = min(random.uniform(low[metric], high[metric]), np.nextafter(high[metric], low[metric]))
+            members += [(depth + 1, points[(points[:, metric] > cut) == above]) for above in (False, True)]
+        nodes.append((tree, len(nodes), len(points), low, high, metric, cut, child))
+    return pa.table(list(zip(*nodes)), ["tree", "node", "size", "low", "high", "metric", "cut", "child"])
 
 
-def _fit(points: DataFrame) -> list[tuple[np.ndarray, ...]]:
+def _fit(points: DataFrame) -> pa.Table:
+    """The nodes of all trees. Their number is bounded by the constants above, whatever the cohort."""
     # Each run is offered to just enough trees for all of them to fill their subsample.
     offers = min(TREES, math.ceil(2 * TREES * SUBSAMPLE / max(points.count(), 1)))
     draw = Window.partitionBy("tree").orderBy(F.xxhash64("tree", "sample_id"))
-    trees = (
+    return (
         points.withColumn("offer", F.expr(f"explode(sequence(1, {offers}))"))
         .withColumn("tree", F.expr(f"pmod(bigint(hash(sample_id)) + offer, {TREES})"))
         .withColumn("draw_no", F.row_number().over(draw))
         .where(f"draw_no <= {SUBSAMPLE}")
         .groupBy("tree")
-        .applyInArrow(_grow, "tree long, metric array<long>, cut array<double>, size array<long>")
-        .collect()
+        .applyInArrow(_grow, _NODES)
+        .toArrow()
+        .sort_by([("tree", "ascending"), ("node", "ascending")])
     )
-    return [tuple(map(np.array, tree[1:])) for tree in sorted(trees)]
+
+
+def _score(forest: pa.Table, points: np.ndarray) -> pa.Array:
+    node, size, metric, cut, child = (forest[name].to_numpy() for name in ("node", "size", "metric", "cut", "child"))
+    low, high = (_matrix(forest[name].combine_chunks()) for name in ("low", "high"))
+    rows, roots = np.arange(len(points)), np.flatnonzero(node == 0)
+    relative_depths, shed = np.zeros(len(points)), np.zeros(points.shape)
+    for root in roots:
+        at, attached, depths = np.full(len(points), root), np.ones(len(points)), np.zeros(len(points))
+        while attached.any():
+            beyond = np.maximum(low[at] - points, points - high[at]).clip(0)
+            widths = high[at] - low[at] + beyond
+            cut_off = beyond / np.where(widths > 0, widths * (widths > 0).sum(axis=1, keepdims=True), 1)
+            shed += cut_off * (attached * np.log1p(size[at]))[:, None]
+            is_leaf = metric[at] == _LEAF
+            depths += attached * np.where(is_leaf, _MEAN_DEPTH[size[at]], 1)
+            attached *= ~is_leaf * (1 - cut_off.sum(axis=1))
+            below = np.where(is_leaf, at, root + child[at] + (points[rows, metric[at]] > cut[at]))
+            shed[rows, metric[at]] += attached * np.log(size[at] / size[below])
+            at = below
+        relative_depths += depths / _MEAN_DEPTH[size[root]] if size[root] > 1 else 1
+    columns = [2 ** (-relative_depths / len(roots)), pa.array(list(METRICS)).take(shed.argmax(axis=1))]
+    return pa.StructArray.from_arrays(columns, ["anomaly_score", "isolating_metric"])
 
 
 def rank_anomalies(records: DataFrame) -> DataFrame:
@@ -82,19 +107,8 @@ def rank_anomalies(records: DataFrame) -> DataFrame:
 
     @F.arrow_udf("anomaly_score double, isolating_metric string")
     def score(metrics: pa.Array) -> pa.Array:
-        matrix = _matrix(metrics)
-        depths, shed = np.zeros(len(matrix)), np.zeros(matrix.shape)
-        for metric, cut, size in forest:
-            nodes = np.ones(len(matrix), int)
-            while (rows := np.flatnonzero(metric[nodes] >= 0)).size:
-                parents = nodes[rows]
-                nodes[rows] = 2 * parents + (matrix[rows, metric[parents]] > cut[parents])
-                shed[rows, metric[parents]] += np.log(size[parents] / np.maximum(size[nodes[rows]], 1))
-            reached = np.floor(np.log2(nodes)) + _mean_depth(size[nodes])
-            depths += reached / _mean_depth(size[1]) if size[1] > 1 else 1
-        columns = [2 ** (-depths / len(forest)), pa.array(list(METRICS)).take(shed.argmax(axis=1))]
-        return pa.StructArray.from_arrays(columns, ["anomaly_score", "isolating_metric"])
-
-    scored = checkpoint(points.select("sample_id", score("metrics").alias("scored")).select("sample_id", "scored.*"))
+        return _score(forest, _matrix(metrics))
+
+    scored = checkpoint(spread(points).select("sample_id", F.inline(F.array(score("metrics")))))
     ranked = number_rows(scored.withColumn("normality", -F.col("anomaly_score")), [], ["normality", "sample_id"])
     return ranked.selectExpr("sample_id", "row_no AS anomaly_rank", "anomaly_score", "isolating_metric")

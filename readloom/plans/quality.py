@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readloom.execution import concurrently
 from readloom.operators import read_checks
 from readloom.operators.read_tallies import ReadTallies, StoredReadTallies
+from readloom.schemas import VERDICTS
 from readloom.sinks.outputs import Outputs
 from readloom.sources.qc_archives import archive_verdicts
 from readloom.sources.site import Site
@@ -16,7 +17,7 @@ QUALITY_STORE = "quality"
 
 def stored_verdicts(outputs: Outputs) -> DataFrame:
     """The verdicts of all runs that were checked under an output root."""
-    return outputs.by_run(QUALITY_STORE).read("verdicts", "run_id string, mate int, qc_module string, status string")
+    return outputs.by_run(QUALITY_STORE).read("verdicts", VERDICTS)
 
 
 def check_reads(reads: DataFrame, outputs: Outputs) -> DataFrame:

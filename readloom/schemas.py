@@ -4,6 +4,7 @@ ALIGNMENTS = (
     "run_id string, read_name string, flag int, contig string, pos bigint, mapq int, cigar string, "
     "mate_contig string, mate_pos bigint, tlen bigint, seq string, qual string"
 )
+VERDICTS = "run_id string, mate int, qc_module string, status string"
 
 TABLES = {
     "manifest_lines": "line_no bigint, line string",
