@@ -45,17 +45,25 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a stored table of flat columns against the broadcast limit."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *texts])
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+def measure_bytes(stored: DataFrame) -> int:
+    """The size in memory of a stored table of flat columns, counted rather than estimated."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in stored.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{8 * (len(stored.columns) + 1)}L", *texts])
+    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Checkpoint a join side and broadcast it if its measured size allows; else it joins by shuffle."""
+    """Checkpoint a join side and broadcast it if its measured size allows.
+
+    Otherwise it joins by a plain shuffle, in which adaptive execution can split the other side's hot keys.
+    """
     stored = checkpoint(df)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    return F.broadcast(stored) if measure_bytes(stored) <= BROADCAST_BYTES else stored
+
+
+def shuffle_tasks(df: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps small but costly input from being coalesced."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(stored: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ ONE_TASK_ROWS = 1_000_000
 
 def _class_members(alignments: DataFrame, contigs: DataFrame) -> DataFrame:
     """One row per class and candidate contig, with the class's ``reads`` and number of ``candidates``."""
-    classes = (
+    classes = checkpoint(
         alignments.where(F.expr(flag_test(lacks=QC_FAILED | SUPPLEMENTARY)) & is_aligned())
         .join(contigs.where("length > 0"), "contig")
         .groupBy("run_id", "read_name", mate_number())
@@ -28,7 +28,7 @@ def _class_members(alignments: DataFrame, contigs: DataFrame) -> DataFrame:
         .selectExpr("*", "monotonically_increasing_id() AS class_id", "size(contig_ids) AS candidates")
     )
     members = classes.selectExpr("* EXCEPT (contig_ids)", "explode(contig_ids) AS contig_id")
-    return checkpoint(members.join(contigs, "contig_id"))
+    return members.join(contigs, "contig_id")
 
 
 def _share_in_tasks(members: DataFrame, iterations: int) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readloom.functions.cigar import cigar_length
+from readloom.functions.cigar import cigar_length, is_aligned
 from readloom.functions.dna import quality_sum
 from readloom.functions.flags import (
     DUPLICATE,
@@ -113,6 +113,16 @@ def summarise_reads(alignments: DataFrame) -> DataFrame:
     )
 
 
+def indel_lengths(alignments: DataFrame) -> DataFrame:
+    """The ``insertions`` and ``deletions`` of each ``indel_length`` in a run's aligned primary records."""
+    return (
+        alignments.where(F.expr(flag_test(lacks=NOT_PRIMARY)) & is_aligned())
+        .selectExpr("run_id", "explode(regexp_extract_all(cigar, '[1-9][0-9]*+[ID]', 0)) AS indel")
+        .groupBy("run_id", F.expr("bigint(left(indel, length(indel) - 1)) AS indel_length"))
+        .agg(F.expr("count_if(indel LIKE '%I') AS insertions"), F.expr("count_if(indel LIKE '%D') AS deletions"))
+    )
+
+
 def pair_sizes(alignments: DataFrame) -> DataFrame:
     """``(run_id, size)`` for each pair with both mates on one contig."""
     size = f"abs(greatest(tlen, {-(2**63 - 1)})) AS size"

@@ -8,7 +8,7 @@ over a thousand rows at most, however deep the pile.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.execution import checkpoint
+from readloom.execution import checkpoint, shuffle_tasks
 from readloom.functions.cigar import is_aligned, matched_blocks
 from readloom.functions.dna import count_letters
 from readloom.functions.flags import DUPLICATE, QC_FAILED, SECONDARY, flag_test
@@ -86,15 +86,22 @@ def coverage_by_contig(segments: DataFrame, genome: Genome) -> DataFrame:
     )
 
 
+def positions_by_depth(segments: DataFrame, genome: Genome) -> DataFrame:
+    """Per run and depth above 0: its ``positions``, and the share of the genome that is at least that deep."""
+    genome_length = genome.contigs.agg(F.sum("length")).scalar()
+    at_least = F.expr("sum(positions) OVER (PARTITION BY run_id ORDER BY depth DESC)")
+    histogram = segments.groupBy("run_id", "depth").agg(F.expr("sum(last - first + 1) AS positions"))
+    return histogram.withColumn("share_at_least", at_least / genome_length)
+
+
 def coverage_by_tile(segments: DataFrame, genome: Genome) -> DataFrame:
     """Each run's depth in every tile of the contigs that it covers, also relative to its depth on the contig."""
     covered = checkpoint(_add_up(segments, "tile_no"))
-    tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         covered.groupBy("run_id", "contig_id")
         .agg(F.expr("sum(summed_depth) AS contig_depth"))
         .join(genome.contigs, "contig_id")
-        .repartition(tasks, "run_id", "contig")
+        .repartition(shuffle_tasks(covered), "run_id", "contig")
         .withColumn("tile_no", F.expr(f"explode(sequence(0, (length - 1) div {TILE_SIZE}))"))
         .join(covered, ["run_id", "contig_id", "tile_no"], "left")
         .selectExpr(

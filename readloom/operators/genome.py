@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_if_small, checkpoint
+from readloom.execution import broadcast_if_small, checkpoint, shuffle_tasks
 from readloom.functions.dna import count_letters
 from readloom.operators.ordering import block_of, running_totals
 
@@ -36,7 +36,7 @@ class Genome:
         return self.tiles.withColumn("seq", F.substring("seq", 1, TILE_SIZE + overlap))
 
     def with_stored_tiles(self) -> "Genome":
-        """The same genome with its tiles computed once, for work that reads them several times."""
+        """The same genome with its tiles stored, to be read several times or joined to reads that pile up."""
         return Genome(self.contigs, checkpoint(self.tiles))
 
 
@@ -99,6 +99,7 @@ def parse_genome(lines: DataFrame) -> Genome:
     )
     tiles = (
         pieces.withColumn("tile_no", F.explode(F.expr(reached)))
+        .repartition(shuffle_tasks(lines), "contig_id", "tile_no")
         .groupBy("contig_id", "tile_no")
         .agg(F.expr("sort_array(collect_list(struct(offset, piece))) AS pieces"))
         .selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from readloom.execution import broadcast_if_small
 from readloom.functions.dna import reverse_complement
 from readloom.functions.flags import NOT_PRIMARY, REVERSE, flag_test, mate_number
+from readloom.operators.ordering import number_rows
 
 _DEFECT = """
     CASE WHEN mate NOT IN (1, 2) THEN 'mate is neither 1 nor 2'
@@ -127,9 +128,6 @@ def draw_pairs(pairs: DataFrame, one_in: int, seed: int) -> DataFrame:
     open_places = quota - F.sum("count").over(run.orderBy("bucket")) + F.col("count")
     buckets = lots.groupBy("run_id", "bucket").count().withColumn("open_places", open_places)
     drawn = lots.join(broadcast_if_small(buckets.where("open_places > 0")), ["run_id", "bucket"])
-    last_bucket = (
-        drawn.where("open_places < count")
-        .withColumn("place", F.row_number().over(run.orderBy("lot", "read_name")))
-        .where("place <= open_places")
-    )
+    last_bucket = number_rows(drawn.where("open_places < count"), ["run_id"], ["lot", "read_name"])
+    last_bucket = last_bucket.where("row_no <= open_places")
     return drawn.where("open_places >= count").select(pairs.columns).union(last_bucket.select(pairs.columns))

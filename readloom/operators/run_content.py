@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,9 @@ SKETCH_BITS = 14
 SIGNATURE_BANDS = 256
 BAND_ROWS = 4
 
+# 2^64 over the golden ratio, the usual factor of multiplicative hashing.
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def _sequences(reads: DataFrame) -> DataFrame:
     return reads.where("seq IS NOT NULL").select("run_id", "seq")
@@ -28,14 +32,46 @@ def _by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.R
         yield from zip(runs["run_id"], map(batch.take, rows))
 
 
-def kmer_histogram(reads: DataFrame) -> DataFrame:
-    """How many distinct canonical ``kmers`` of each run have each ``multiplicity``."""
+def _count_kmers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    codes = kmer_codes(letters_of(batch["seq"]), SEED_LENGTH)
+    return np.unique(codes[codes != NO_KMER] >> 1, return_counts=True)
+
+
+def _deal_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each batch's k-mers and deal them by hash into their run's buckets, one row per bucket."""
+    for run_id, batch in _by_run(batches):
+        kmers, counts = _count_kmers(batch)
+        dealt = (kmers.view(np.uint64) * _HASH_FACTOR >> np.uint64(32)).view(np.int64) % batch["buckets"][0].as_py()
+        order = np.argsort(dealt, kind="stable")
+        buckets, starts = np.unique(dealt[order], return_index=True)
+        bounds = np.append(starts, len(order)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(bounds, values[order]) for values in (kmers, counts.astype(np.int32))]
+        yield pa.record_batch([pa.repeat(run_id, len(buckets)), buckets, *lists], ["run_id", "bucket", "kmers", "n"])
+
+
+def _bucket_histogram(rows: pa.Table) -> pa.Table:
+    kmers, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("kmers", "n"))
+    totals = np.bincount(np.unique(kmers, return_inverse=True)[1], counts).astype(np.int64)
+    multiplicities, distinct = np.unique(totals, return_counts=True)
+    run_ids = pa.repeat(rows["run_id"][0], len(distinct))
+    return pa.table({"run_id": run_ids, "multiplicity": multiplicities, "kmers": distinct})
+
+
+def kmer_histogram(reads: DataFrame, bucket_bases: int = 1 << 22) -> DataFrame:
+    """How many distinct canonical ``kmers`` of each run have each ``multiplicity``.
+
+    Each run gets one hash bucket per ``bucket_bases`` of its size, so a bucket always fits a task. K-mers are
+    counted per batch and shuffled as arrays, which costs a fraction of what a row per k-mer does.
+    """
+    sequences = _sequences(reads)
+    sizes = sequences.groupBy("run_id").agg(F.expr(f"sum(octet_length(seq)) div {bucket_bases} + 1 AS buckets"))
     return (
-        explode_kmers(_sequences(reads))
-        .groupBy("run_id", "kmer")
-        .agg(F.expr("count(*) AS multiplicity"))
+        sequences.join(broadcast_if_small(sizes), "run_id")
+        .mapInArrow(_deal_kmers, "run_id string, bucket long, kmers array<long>, n array<int>")
+        .groupBy("run_id", "bucket")
+        .applyInArrow(_bucket_histogram, "run_id string, multiplicity long, kmers long")
         .groupBy("run_id", "multiplicity")
-        .agg(F.expr("count(*) AS kmers"))
+        .agg(F.expr("sum(kmers) AS kmers"))
     )
 
 
@@ -65,8 +101,7 @@ def frequent_kmers(reads: DataFrame, one_in: int = 10_000) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run_id, batch in _by_run(batches):
-            codes = kmer_codes(letters_of(batch["seq"]), SEED_LENGTH)
-            kmers, counts = np.unique(codes[codes != NO_KMER] >> 1, return_counts=True)
+            kmers, counts = _count_kmers(batch)
             frequent = counts * one_in > counts.sum()
             # The batch's total travels under the code that no k-mer has.
             kmers, counts = np.append(kmers[frequent], NO_KMER), np.append(counts[frequent], counts.sum())
@@ -96,34 +131,43 @@ def _minimum_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def similar_runs(reads: DataFrame, min_similarity: float = 0.35) -> DataFrame:
     """Pairs of runs whose sets of sequences have a high Jaccard ``similarity``, estimated by MinHash.
 
-    Only runs that agree on a whole band of their signatures are compared. A pair at 0.5 misses every band
-    less than once in ten million times, while a sequence that all runs share brings none together.
+    Only signatures that agree on a whole band are compared. A pair at 0.5 misses every band less than once in
+    ten million times, while a sequence that all runs share brings none together. Exact copies of a run are
+    compared as one, and are told apart only to be listed.
     """
     digests = reads.where("seq != ''").selectExpr("run_id", "xxhash64(upper(seq)) AS digest")
-    signatures = checkpoint(
+    runs = checkpoint(
         digests.mapInArrow(_minimum_hashes, "run_id string, slot long, least long")
         .groupBy("run_id", "slot")
         .agg(F.expr("min(least) AS least"))
         .groupBy("run_id")
         .agg(F.expr("sort_array(collect_list(struct(slot, least))).least AS signature"))
+        .withColumn("content", F.xxhash64("signature"))
     )
+    contents, names = runs.select("content", "signature").distinct(), runs.select("content", "run_id")
     buckets = f"""
         explode(transform(sequence(0, {SIGNATURE_BANDS - 1}),
                           band -> xxhash64(band, slice(signature, band * {BAND_ROWS} + 1, {BAND_ROWS}))))
     """
-    members = signatures.selectExpr("run_id", buckets)
-    agreeing = "size(filter(zip_with(signature_a, signature_b, (a, b) -> a = b), same -> same))"
-    return (
-        members.toDF("run_a", "bucket")
-        .join(members.toDF("run_b", "bucket").hint("merge"), "bucket")
-        .where("run_a < run_b")
-        .select("run_a", "run_b")
+    members = contents.selectExpr("content", buckets)
+    agreeing = "size(filter(zip_with(signature_a, signature_b, (x, y) -> x = y), same -> same))"
+    similar = (
+        members.toDF("a", "bucket")
+        .join(members.toDF("b", "bucket").hint("merge"), "bucket")
+        .where("a <= b")
+        .select("a", "b")
         .distinct()
-        .join(signatures.toDF("run_a", "signature_a"), "run_a")
-        .join(signatures.toDF("run_b", "signature_b"), "run_b")
-        .selectExpr("run_a", "run_b", f"{agreeing} / size(signature_a) AS similarity")
+        .join(contents.toDF("a", "signature_a"), "a")
+        .join(contents.toDF("b", "signature_b"), "b")
+        .selectExpr("a", "b", f"{agreeing} / size(signature_a) AS similarity")
         .where(F.col("similarity") >= min_similarity)
     )
+    return (
+        similar.join(names.toDF("a", "one"), "a")
+        .join(names.toDF("b", "other"), "b")
+        .where("a != b OR one < other")
+        .selectExpr("least(one, other) AS run_a", "greatest(one, other) AS run_b", "similarity")
+    )
 
 
 def genome_share(reads: DataFrame, index: DataFrame, probes_per_run: int = 10_000) -> DataFrame:

@@ -7,12 +7,14 @@ repeats most sequences. So each distinct sequence is searched once, under a bigi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_if_small, checkpoint, fits_broadcast, spread
+from readloom.execution import BROADCAST_BYTES, broadcast_if_small, checkpoint, measure_bytes, shuffle_tasks, spread
 from readloom.functions.kmers import SEED_LENGTH, explode_kmers
 from readloom.operators.genome import Genome
 
 MAX_OCCURRENCES = 500
 
+_HASHED_BYTES = 128 << 20
+
 
 def genome_kmers(genome: Genome, k: int) -> DataFrame:
     """``(contig_id, pos, kmer, flipped)`` for each k-mer of the genome."""
@@ -21,24 +23,24 @@ def genome_kmers(genome: Genome, k: int) -> DataFrame:
 
 
 def build_seed_index(genome: Genome, max_occurrences: int = MAX_OCCURRENCES) -> DataFrame:
-    """The genome's k-mers with their ``occurrences`` on the forward strand, without the highly repeated.
+    """The genome's k-mers, without those that its forward strand holds more than ``max_occurrences`` times.
 
-    Those are found by a partial aggregation and dropped first, so no satellite ends up in one task.
+    These are found by a partial aggregation, so no satellite ends up in one task.
     """
     kmers = genome_kmers(genome, SEED_LENGTH)
     repeated = kmers.groupBy("kmer", "flipped").count().where(f"count > {max_occurrences}").drop("count")
-    return kmers.join(broadcast_if_small(repeated), ["kmer", "flipped"], "left_anti").selectExpr(
-        *kmers.columns, "count(*) OVER (PARTITION BY kmer, flipped) AS occurrences"
-    )
+    return kmers.join(broadcast_if_small(repeated), ["kmer", "flipped"], "left_anti")
 
 
 def for_lookup(stored_index: DataFrame) -> DataFrame:
-    """Fix how a stored index joins: by broadcast if it is measured to be small, else by sort and merge.
+    """Choose how a stored index joins from its measured size: broadcast, hashed per task, or sorted and merged.
 
     Left to its estimates, Spark would take the reads' k-mers to be no larger than the reads.
     """
-    index = stored_index.select("kmer", "flipped", "contig_id", "pos")
-    return index.hint("broadcast" if fits_broadcast(index) else "merge")
+    size = measure_bytes(stored_index)
+    if size <= BROADCAST_BYTES:
+        return stored_index.hint("broadcast")
+    return stored_index.hint("shuffle_hash" if size <= _HASHED_BYTES * shuffle_tasks(stored_index) else "merge")
 
 
 def distinct_sequences(reads: DataFrame) -> DataFrame:

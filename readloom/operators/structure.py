@@ -32,7 +32,8 @@ def group_repeats(genome: Genome) -> DataFrame:
     def located(df: DataFrame, window_id: str, contig: str, start: str) -> DataFrame:
         names = genome.contigs.selectExpr("bigint(contig_id) AS contig_id", f"contig AS {contig}")
         start_pos = f"({window_id} & {2**32 - 1}) * {REPEAT_WINDOW} + 1 AS {start}"
-        return df.selectExpr("*", f"{window_id} >> 32 AS contig_id", start_pos).join(names, "contig_id").drop("contig_id")
+        unpacked = df.selectExpr("*", f"{window_id} >> 32 AS contig_id", start_pos)
+        return unpacked.join(names, "contig_id").drop("contig_id")
 
     windows = located(members.join(broadcast_if_small(families), "component"), "node", "contig", "start_pos")
     return located(windows, "first", "family_contig", "family_start").select(

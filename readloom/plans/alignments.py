@@ -17,7 +17,6 @@ from readloom.sinks.alignments import CONTIG_ORDER
 from readloom.sinks.commits import write_by_run
 from readloom.sinks.outputs import Outputs
 from readloom.sinks.reports import write_reports
-from readloom.sources.manifest import first_listings, with_label
 from readloom.sources.reports import (
     contig_report_rows,
     flag_report_counts,
@@ -48,6 +47,11 @@ def insert_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment_stats.insert_statistics(_alignments(spark, data_dir))
 
 
+def indel_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each run's insertions and deletions by length, which shows slippage and distance from the genome."""
+    return alignment_stats.indel_lengths(_alignments(spark, data_dir))
+
+
 def approx_insert_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the insert-size percentiles of each run and of the cohort, to see the tails that means hide."""
     return alignment_stats.insert_quantiles(_alignments(spark, data_dir))
@@ -89,20 +93,20 @@ def mark_duplicate_pairs(spark: SparkSession, data_dir: str, out: str | None = N
     alignments = _alignments(spark, data_dir)
     duplicates = find_duplicates(alignments)
     with Outputs.at(spark, out).snapshots("marked_alignments").replace() as folder:
-        write_by_run(with_duplicate_flags(alignments, duplicates), folder)
+        write_by_run(with_duplicate_flags(alignments, duplicates).hint("rebalance", "run_id"), folder)
     return duplicates
 
 
 def mismatch_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the true error rate at each sequencing cycle by comparing mapped reads with the genome."""
-    site = Site(spark, data_dir)
-    return mismatches_by_cycle(spread(site.table("alignments")), load_genome(site))
+    genome = load_genome(Site(spark, data_dir)).with_stored_tiles()
+    return mismatches_by_cycle(spread(_alignments(spark, data_dir)), genome)
 
 
 def base_quality_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn for each run what error rate each reported base quality really stands for."""
-    site = Site(spark, data_dir)
-    return calibrate_qualities(mismatches_by_quality(spread(site.table("alignments")), load_genome(site)))
+    genome = load_genome(Site(spark, data_dir)).with_stored_tiles()
+    return calibrate_qualities(mismatches_by_quality(spread(_alignments(spark, data_dir)), genome))
 
 
 def _with_places(stored: DataFrame) -> DataFrame:
@@ -119,10 +123,9 @@ def store_sorted_alignments(spark: SparkSession, data_dir: str, out: str | None
     """Store each run in genome order, tagged with its read group, and list the records as read back."""
     site, store = Site(spark, data_dir), Outputs.at(spark, out).alignments
     alignments = site.table("alignments")
-    run_ids = alignments.select("run_id").distinct()
-    runs = with_label(run_ids, first_listings(site.manifest(), "sample_name"), "sample_name")
-    store.write(alignments, runs, load_genome(site).contigs)
-    return _with_places(store.records(run_ids)).select(
+    runs, genome = concurrently(spark, lambda: checkpoint(site.runs_of(alignments)), lambda: load_genome(site))
+    store.write(alignments, runs, genome.contigs)
+    return _with_places(store.records(runs)).select(
         "run_id", "place", "read_name", "flag", "contig", "contig_id", "pos", "read_group"
     )
 

@@ -12,7 +12,7 @@ from readloom.models.quality_clusters import cluster_runs
 from readloom.models.run_features import RunSpace
 from readloom.operators.cohort import lowest_mapping_rates, pool_samples, roll_up_batches, study_outliers
 from readloom.sinks.outputs import Outputs
-from readloom.sources.manifest import first_listings, with_label
+from readloom.sources.manifest import first_listings
 from readloom.sources.records import published_records
 from readloom.sources.site import Site
 
@@ -24,8 +24,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_with_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs = first_listings(Site(spark, data_dir).manifest(), "study")
-    return with_label(_records(spark, data_dir).withColumn("run_id", F.col("sample_id")), runs, "study")
+    records = _records(spark, data_dir).withColumn("run_id", F.col("sample_id"))
+    return Site(spark, data_dir).with_label(records, "study")
 
 
 def sample_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,13 @@ def contig_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.coverage_by_contig(segments, genome).drop("contig_id")
 
 
+def depth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each run's distribution of depth, to see how much of the genome is covered deeply enough."""
+    site = Site(spark, data_dir)
+    genome = load_genome(site)
+    return coverage.positions_by_depth(coverage.run_depths(site.table("alignments"), genome), genome)
+
+
 def coverage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each run's coverage track in 1000-base windows, normalised so that runs can be compared."""
     site = Site(spark, data_dir)

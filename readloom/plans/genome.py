@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_if_small, checkpoint, spread
+from readloom.execution import broadcast_if_small, checkpoint
 from readloom.functions.kmers import kmer_text
 from readloom.operators.genome import Genome, describe_contigs, parse_genome
 from readloom.operators.seeding import build_seed_index, for_lookup
@@ -76,7 +76,7 @@ def seed_index(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     """Store the genome's 19-mer index, without ambiguous or highly repeated seeds, and list it as letters."""
     prepared = PreparedGenome(Site(spark, data_dir), Outputs.at(spark, out))
     return (
-        spread(prepared.index)
+        prepared.index.selectExpr("*", "count(*) OVER (PARTITION BY kmer, flipped) AS occurrences")
         .join(prepared.genome.contigs, "contig_id")
         .select("contig", "pos", kmer_text("kmer", F.col("flipped")).alias("kmer"), "occurrences")
     )

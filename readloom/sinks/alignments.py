@@ -11,7 +11,7 @@ from readloom.functions.cigar import alignment_end
 from readloom.schemas import ALIGNMENTS, column_names
 from readloom.sinks.commits import RunStore, run_folder
 
-PLATFORM = "ILLUMINA"
+READ_GROUP_LINE = r"concat('@RG\tID:', run_id, '\tSM:', sample_name, '\tPL:ILLUMINA')"
 STORED = f"{ALIGNMENTS}, score int, edits int, contig_id int, end_pos bigint, read_group string"
 
 # Known contigs in the genome's order, then unknown ones by name, then unplaced records.
@@ -23,8 +23,8 @@ class AlignmentStore(RunStore):
 
     def write(self, records: DataFrame, runs: DataFrame, contigs: DataFrame) -> None:
         """Store and commit ``runs``, given as ``(run_id, sample_name)``, even those without any record."""
-        read_group = rf"concat('@RG\tID:', run_id, '\tSM:', sample_name, '\tPL:{PLATFORM}') AS read_group"
-        labels = broadcast_if_small(runs.select("run_id", F.expr(read_group), run_folder().alias("run")))
+        read_group = F.expr(READ_GROUP_LINE).alias("read_group")
+        labels = broadcast_if_small(runs.select("run_id", read_group, run_folder().alias("run")))
         unscored = {name: F.lit(None).cast("int") for name in ("score", "edits") if name not in records.columns}
         order = ["run", "run_id", *map(F.expr, CONTIG_ORDER), F.asc_nulls_last("pos")]
         # The source partition comes last in the range key, so that a mass of unplaced records is split too.

@@ -30,7 +30,7 @@ def run_folder() -> Column:
 
 
 def write_by_run(df: DataFrame, path: str) -> None:
-    """Write Parquet with one folder per run. Each task writes its own files, so a large run needs no shuffle."""
+    """Write Parquet with one folder per run. Each task writes a file per run, so it should hold few of them."""
     df.withColumn("run", run_folder()).write.partitionBy("run").parquet(path, compression="zstd")
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _FILE_NAME = r"(?s)\A(.+)_([12])\.fastq(?:\.gz)?\z"
+# Records are shuffled in stretches of this many, so that a task holds few runs and writes few files.
+_RECORDS_TOGETHER = 1 << 18
 
 
 def parse_fastq(lines: DataFrame) -> DataFrame:
@@ -15,7 +17,9 @@ def parse_fastq(lines: DataFrame) -> DataFrame:
     parts = ("header", "bases", "separator", "qualities")
     records = (
         lines.where(F.col("file_name").rlike(_FILE_NAME))
-        .groupBy("file_name", F.expr("(line_no + 3) div 4 AS record_no"))
+        .selectExpr("*", "(line_no + 3) div 4 AS record_no", f"record_no div {_RECORDS_TOGETHER} AS stretch")
+        .repartition("file_name", "stretch")
+        .groupBy("file_name", "stretch", "record_no")
         .agg(*(F.expr(f"max(if((line_no - 1) % 4 = {n}, line, NULL)) AS {parts[n]}") for n in range(4)))
     )
     error = """

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_if_small, empty_table
+from readloom.execution import broadcast_if_small, empty_table, stage
 from readloom.paths import exists, list_folder
 from readloom.schemas import TABLES
 
@@ -71,16 +71,19 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> Dat
 def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """``(file_name, line_no, line)`` of a text file, or of the matching files below a folder.
 
-    Files may be gzipped. Plain files are read in parallel splits: one pass counts the lines of each split,
-    and a second adds the lines of the splits before it, so the lines themselves are never shuffled.
+    Files may be gzipped. Plain files are read in parallel splits, and a line's number is its place in its split
+    plus the lines of the splits before, so the lines are never shuffled. They are stored first, because
+    Spark may cut the splits differently in a second scan once executors have come or gone.
     """
     if not exists(spark, path):
         raise FileNotFoundError(path)
-    scanned = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS scan_no",
-        "value AS line",
+    scanned = stage(
+        spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS scan_no",
+            "value AS line",
+        )
     )
     so_far = Window.partitionBy("file_name").orderBy("uri", "split_start")
     splits = (

@@ -59,8 +59,3 @@ def mark_first_listings(manifest: DataFrame) -> DataFrame:
 def limit_listings(manifest: DataFrame, max_samples: int) -> DataFrame:
     """The first ``max_samples`` rows in file order, or all rows if that is 0 or less."""
     return manifest.orderBy("line_no").limit(max_samples) if max_samples > 0 else manifest
-
-
-def with_label(df: DataFrame, runs: DataFrame, label: str) -> DataFrame:
-    """Add a column of ``runs``, which has one row per run. Runs that are not listed get ``UNKNOWN``."""
-    return df.join(runs.select("run_id", label), "run_id", "left").fillna({label: UNKNOWN})

@@ -24,12 +24,9 @@ def parse_records(metric_files: DataFrame) -> DataFrame:
 
     A field that is missing or of the wrong JSON type is null. Works on batches and on streams.
     """
-    # The parser stops after the first value. Only a body that is one whole value lets it reach the digest.
-    enclosed = F.expr("""'[' || body || ',"' || md5(body) || '"]'""")
-    parsed = F.struct(
-        F.from_json(enclosed, "array<string>", _STRICT_JSON).alias("enclosed"),
-        F.from_json("body", _RECORD_SCHEMA, _STRICT_JSON).alias("record"),
-    )
+    # Spark's parser stops after the first value. Only a body that is one whole object lets it reach the digest.
+    enclosed = F.expr("""'[' || body || ',{"digest":' || xxhash64(body) || '}]'""")
+    parsed = F.from_json(enclosed, f"array<struct<{_RECORD_SCHEMA}, digest bigint>>", _STRICT_JSON)
     fields = [
         f"if(schema_of_variant(record.{name}) = 'STRING', string(record.{name}), NULL) AS {name}"
         if kind == "string"
@@ -37,16 +34,15 @@ def parse_records(metric_files: DataFrame) -> DataFrame:
         for name, kind in RECORD_FIELDS.items()
     ]
     rejection = """
-        CASE WHEN NOT (get(enclosed, 1) <=> md5(body) AND startswith(get(enclosed, 0), '{') <=> true)
-                 THEN 'not exactly one JSON object'
+        CASE WHEN digest IS DISTINCT FROM xxhash64(body) THEN 'not exactly one JSON object'
              WHEN sample_id IS NULL OR sample_id = '' THEN 'no sample_id' END AS rejection
     """
     # Going through a generator keeps later filters from being pushed down into further parses of the body.
     return (
         metric_files.where(f"endswith(file_name, '{RECORD_SUFFIX}')")
-        .select("file_name", "modified_at", "body", F.inline(F.array(parsed)))
-        .selectExpr("file_name", "modified_at", "body", "enclosed", *fields)
-        .selectExpr("* EXCEPT (enclosed)", rejection)
+        .withColumn("objects", F.explode(F.array(parsed)))
+        .selectExpr("*", "get(objects, 0) AS record", "get(objects, 1).digest AS digest")
+        .selectExpr("file_name", "modified_at", "body", *fields, rejection)
     )
 
 

@@ -4,12 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readloom.execution import empty_table
+from readloom.execution import empty_table, stage
 from readloom.paths import exists
 from readloom.schemas import TABLES, column_names
 from readloom.sources.fastq import parse_fastq
 from readloom.sources.files import list_files, read_lines, read_text_files
-from readloom.sources.manifest import SAMPLE_FIELD, parse_manifest
+from readloom.sources.manifest import SAMPLE_FIELD, UNKNOWN, first_listings, parse_manifest
 from readloom.sources.qc_archives import read_qc_archives
 from readloom.sources.reports import read_report_files
 from readloom.sources.sam import parse_sam
@@ -51,6 +51,14 @@ class Site:
         """The parsed run table. Raises ``FileNotFoundError`` if the site has none."""
         return parse_manifest(self.table("manifest_lines"), self.sample_field)
 
+    def with_label(self, per_run: DataFrame, label: str = "sample_name") -> DataFrame:
+        """Add a column of each run's first manifest line. Runs that are not listed get ``UNKNOWN``."""
+        return per_run.join(first_listings(self.manifest(), label), "run_id", "left").fillna({label: UNKNOWN})
+
+    def runs_of(self, rows: DataFrame) -> DataFrame:
+        """``(run_id, sample_name)`` for each run among ``rows``."""
+        return self.with_label(rows.select("run_id").distinct())
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
@@ -67,7 +75,7 @@ class Site:
                 return read_lines(self.spark, self._path(GENOME_FILE))
             case "raw_reads":
                 # A broken record stays, as a read without bases, so that it fails its run.
-                return parse_fastq(self._lines(WORK_FOLDER, "*.{fastq,fastq.gz}")).fillna({"read_name": ""})
+                return stage(parse_fastq(self._lines(WORK_FOLDER, "*.{fastq,fastq.gz}")).fillna({"read_name": ""}))
             case "alignments":
                 return parse_sam(self._lines(ALIGNMENT_FOLDER, "*.{sam,sam.gz}")).where("error IS NULL")
             case "delivered_lines":

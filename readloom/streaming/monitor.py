@@ -4,7 +4,9 @@ No job sets a watermark, because nothing here is ever too late to count. State i
 result allows it, so it stays small all the same.
 """
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,29 @@ from readloom.sinks.commits import Snapshots
 
 Step = Callable[[DataFrame], DataFrame]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _unchanged(df: DataFrame) -> DataFrame:
     return df
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, unless the session has chosen a store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 @dataclass(frozen=True)
-class Monitor:
+class Monitor(ABC):
     """A job that follows the rows of ``table`` through the streaming step ``track``.
 
     Starting it again with the same ``out`` resumes from its checkpoint, losing and doubling nothing.
@@ -31,6 +49,7 @@ class Monitor:
 
     table: str
     track: Step
+    has_large_state: bool = False
 
     def watch(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
         """The Parquet files that land in a folder, as this job's input stream."""
@@ -39,14 +58,17 @@ class Monitor:
     def start(self, stream: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
         """Process new rows ``every`` interval, or by default catch up with what has arrived and stop."""
         writer = self._writer(self.track(stream), f"{out}/table").option("checkpointLocation", f"{out}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with _state_on_disk(stream.sparkSession) if self.has_large_state else nullcontext():
+            return writer.start()
 
+    @abstractmethod
     def read(self, spark: SparkSession, out: str) -> DataFrame:
         """The result so far."""
-        raise NotImplementedError
 
+    @abstractmethod
     def _writer(self, tracked: DataFrame, path: str) -> DataStreamWriter:
-        raise NotImplementedError
+        """The sink that keeps the table at ``path``."""
 
     def _of_no_rows(self, spark: SparkSession) -> DataFrame:
         return self.track(empty_table(spark, TABLES[self.table]))

@@ -40,7 +40,7 @@ def read_yield(reads: DataFrame) -> DataFrame:
 def arrived_pairs(reads: DataFrame) -> DataFrame:
     """Each pair as soon as both mates are there, once, however often and however late they are delivered.
 
-    That promise means remembering every read, so this job wants the RocksDB state store, which spills to disk.
+    That promise means remembering every read, so the state is kept on disk.
     """
     first, second = (
         usable_mates(reads)
@@ -55,4 +55,4 @@ def arrived_pairs(reads: DataFrame) -> DataFrame:
 
 MAPPING_RATES = CurrentState("alignments", mapping_rates)
 READ_QUALITY = CurrentState("raw_reads", read_yield)
-PAIRED_MATES = GrowingTable("raw_reads", arrived_pairs)
+PAIRED_MATES = GrowingTable("raw_reads", arrived_pairs, has_large_state=True)

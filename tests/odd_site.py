@@ -218,7 +218,9 @@ STATS_REPORT = (
     "SN\taverage length:\t149\r\nSN\taverage length:\tnote\t 1.5e2 \rSN\taverage length:\tNaN\n"
     "SN\tinsert size average:\t312.\nSN\tinsert size standard deviation:\t71.9\t# note\n sn\taverage length:\t1\n"
 )
-CONTIG_REPORT = "chr1\t5000\t600\t12\r\n\nchr1\tx\t +340 \t\tmore\nshort\t10\t5\nbad\t1\t1.0\t0\rneg\t1\t-4\t0\n*\t0\t0\t40"
+CONTIG_REPORT = (
+    "chr1\t5000\t600\t12\r\n\nchr1\tx\t +340 \t\tmore\nshort\t10\t5\nbad\t1\t1.0\t0\rneg\t1\t-4\t0\n*\t0\t0\t40"
+)
 
 
 def _report_files() -> list[tuple]:
@@ -296,7 +298,8 @@ def _metric_files() -> list[tuple]:
     files = [record_file(record, delay=3600 if n == 5 else draw.choice([5, 3e5])) for n, record in enumerate(records)]
     files += [record_file(record, f"copy{n}.json", 1e6) for n, record in enumerate(records[:8])]
     files += [record_file(record | {"timestamp": 1.8e9}, f"redo{n}.json") for n, record in enumerate(records[3:12])]
-    files += [record_file({"sample_id": "single"}, name) for name in ("single.copy.json", "single.JSON", "a.json.tmp.1")]
+    strays = ("single.copy.json", "single.JSON", "a.json.tmp.1")
+    files += [record_file({"sample_id": "single"}, name) for name in strays]
     body = '{"sample_id": "x"}'
     bodies = ["", "null", body[:-1], body + body, body + ",1", body + "]", f"[{body}]", body.replace('"', "'")]
     bodies += ['{"sample_id": ""}', '{"sample_id": 5}', "{}", json.dumps(body), f"\n {body}\r\n"]
@@ -307,15 +310,17 @@ def _manifest_lines() -> list[tuple]:
     header = manifest_line("Run", "sample")
     runs = "fresh malformed single orphans blank leftover checked bad_zip mapped mapped_too hollow nothing".split()
     runs += ["spots", "bad_spots", "one_mate", "no_bases", "body0", ODD_RUN]
-    lines = [header, "", "\t\t", " " + header, "short\tx", 'quoted\t"a\tb"', manifest_line("\u00a0padded\u2003", " a b ")]
+    lines = [header, "", "\t\t", " " + header, "short\tx", 'quoted\t"a\tb"']
+    lines += [manifest_line("\u00a0padded\u2003", " a b "), manifest_line("a", spot=" 2")]
     lines += [manifest_line(run, f"{run} sample") for run in runs] + [header, manifest_line("fresh", "second")]
-    lines += [manifest_line("zero", " ", spot="0"), manifest_line("wide", total="1" * 19), manifest_line("a", spot=" 2")]
+    lines += [manifest_line("zero", " ", spot="0"), manifest_line("wide", total="1" * 19)]
     lines += [manifest_line(f"done{n}", "leaf" * (n % 3), ["S1", "S1", "S2", ""][n % 4]) for n in range(55)]
     return numbered([*lines, manifest_line("done0", study="S3")], gap=5_000)
 
 
 def _store_files() -> list[tuple]:
-    paths = [f"cram/{run}.cram{index}" for run in ("mapped", "mapped_too", "hollow", "done0") for index in ("", ".crai")]
+    mapped = ("mapped", "mapped_too", "hollow", "done0")
+    paths = [f"cram/{run}.cram{index}" for run in mapped for index in ("", ".crai")]
     paths += ["cram/leftover.cram", "cram/leftover.cram.bak", "cram/fresh.cram.crai", "cram/.cram", "cram/a/b.cram"]
     paths += [f"work/{run}/fastq/{run}_{mate}.fastq" for run in ("fresh", "mapped", ODD_RUN) for mate in (1, 2)]
     paths += ["work/single/fastq/single_1.fastq", "work/single/fastq/fresh_2.fastq", "work/spots/sra/spots/spots.sra"]
@@ -328,12 +333,14 @@ def _failure_log() -> list[tuple]:
     texts = [None, "", "Command failed (-9): fetch x\nlog", "Command failed (1): fetch\ty", "Command failed (01): map"]
     texts += ["Command failed (1234567890): x", "Command failed (1):  x", " Command failed (1): x", "disk é"]
     times = [MAY + timedelta(minutes=30 * draw.randrange(40), microseconds=draw.choice([0, 0, 1])) for _ in range(90)]
-    rows = [(draw.choice(["fresh", "single", "done0", "body0", f"r{n}"]), draw.choice(texts), at) for n, at in enumerate(times)]
+    runs = ["fresh", "single", "done0", "body0"]
+    rows = [(draw.choice([*runs, f"r{n}"]), draw.choice(texts), at) for n, at in enumerate(times)]
     return rows + rows[:9] + [("quiet", "earlier", MAY), ("quiet", None, MAY + timedelta(days=2))]
 
 
 def _gene_models() -> list[tuple]:
-    ranges = [("chrA", 100, 1200), ("chrA", 100, 1200), ("chrA", 1000, 1000), ("chrA", 2900, 2**63 - 1), ("chrB", 1, 9000)]
+    ranges = [("chrA", 100, 1200), ("chrA", 100, 1200), ("chrA", 1000, 1000)]
+    ranges += [("chrA", 2900, 2**63 - 1), ("chrB", 1, 9000)]
     ranges += [("chrA", 50, 10), ("chrA", 0, 10), ("chrA", None, 10), ("chrA", 5, None), (None, 1, 10), ("empty", 1, 1)]
     ranges += [("unknown", 1, 10**8), ("tiny", 12, 13), ("tiny", 13, 14), ("satellite", 1, 50), ("scäf", 990, 1001)]
     return [(n, f"gene{n}", *span, "+") for n, span in enumerate(ranges)]

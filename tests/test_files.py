@@ -39,7 +39,8 @@ def file_site(tmp_path_factory):
     folder, tables = tmp_path_factory.mktemp("plain") / "a site", odd_tables()
     put(folder / "SraRunTable.tsv", lines_of("manifest_lines"))
     put(folder / "genome.fa", lines_of("genome_lines"))
-    for subfolder, table, column in (("logs", "report_files", 3), ("fastqc", "qc_archives", 3), ("metrics/samples", "metric_files", 1)):
+    contents = [("logs", "report_files", 3), ("fastqc", "qc_archives", 3), ("metrics/samples", "metric_files", 1)]
+    for subfolder, table, column in contents:
         for row in tables[table]:
             put(folder / subfolder / safe_file_name(row[0]), row[column])
     for name in {row[0] for row in tables["delivered_lines"]}:
@@ -77,7 +78,12 @@ def test_hand_worked_reports(spark, file_site):
     )
     assert flags == [(1000, 900, 850, 20, 20, False)]
     assert stats == [(150.0, 312.0, None)]
-    assert contigs == [(1, "chr1", 5000, 600, 12), (3, "chr1", None, 340, None), (6, "neg", 1, -4, 0), (7, "*", 0, 0, 40)]
+    assert contigs == [
+        (1, "chr1", 5000, 600, 12),
+        (3, "chr1", None, 340, None),
+        (6, "neg", 1, -4, 0),
+        (7, "*", 0, 0, 40),
+    ]
 
 
 def test_qc_archives(spark, site):
@@ -92,7 +98,8 @@ def test_module_overview(spark, site):
     order, expected = ["PASS", "WARN", "FAIL"], []
     lines = (line for line in archive_lines(site) if line["status"] in order and line["mate"] in (1, 2))
     for module, own in grouped(lines, "qc_module").items():
-        worst = {key: max(order.index(line["status"]) for line in rows) for key, rows in grouped(own, "run_id", "mate").items()}
+        files = grouped(own, "run_id", "mate")
+        worst = {key: max(order.index(line["status"]) for line in rows) for key, rows in files.items()}
         first = {run: rank for (run, mate), rank in worst.items() if mate == 1}
         changes = [worst[run, 2] - rank for run, rank in first.items() if (run, 2) in worst]
         tally = [list(first.values()).count(rank) for rank in range(3)]
@@ -110,11 +117,13 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, tiny_splits):
 
 def test_a_gzipped_genome(spark, odd_site, empty_site, tmp_path):
     path = put(tmp_path / "genome.fa.gz", lines_of("genome_lines"))
-    assert_same_rows(rows_of(genome.prepare_genome(spark, empty_site, genome_path=path)), stated("prepare_genome", odd_site))
+    contigs = genome.prepare_genome(spark, empty_site, genome_path=path)
+    assert_same_rows(rows_of(contigs), stated("prepare_genome", odd_site))
 
 
 def test_a_manifest_file_with_another_sample_field(spark, empty_site, tmp_path):
-    lines = ["Run\tx\tSample", " R2 \tx\t root\r", "R4\tx", "\tx\tleaf", " Run\tx\tSample", 'R5\t"a\tb"\tc', "R2\tx\tstem"]
+    lines = ["Run\tx\tSample", " R2 \tx\t root\r", "R4\tx", "\tx\tleaf", " Run\tx\tSample"]
+    lines += ['R5\t"a\tb"\tc', "R2\tx\tstem"]
     manifest = runs.load_manifest(spark, empty_site, put(tmp_path / "runs.tsv", lines), sample_field=2)
     assert sorted(manifest.drop("study", "instrument").collect()) == [
         (2, "R2", "root", True),
@@ -144,7 +153,8 @@ def test_extracted_reads_round_trip_and_are_written_once(spark, site, out, uncoa
 
 def test_exported_reads_round_trip_with_single_reads_apart(spark, site, out, uncoalesced):
     formats.export_aligned_reads(spark, site, out)
-    folder, expected = Outputs(spark, out).snapshots("exported_reads").current(), grouped(stated("export_aligned_reads", site), "target")
+    folder = Outputs(spark, out).snapshots("exported_reads").current()
+    expected = grouped(stated("export_aligned_reads", site), "target")
     records = fastq_records(spark, folder)
     assert_same_rows(records, picked(expected["paired"], *records[0]))
     assert read_lines(spark, folder).where("file_name LIKE '%single.fastq'").count() == 4 * len(expected["single"])
@@ -160,6 +170,18 @@ def test_deliveries_are_split_into_a_table_and_a_quarantine(spark, file_site, ou
     assert spark.read.parquet(f"{out}/quarantine/{table}").dropna().count() == broken
 
 
+def test_an_exported_sam_file_has_its_header_and_is_sorted(spark, odd_site, out, uncoalesced):
+    formats.export_sam_files(spark, odd_site, out)
+    folder = Path(Outputs(spark, out).snapshots("exported_alignments").current(), "file=mapped.sam")
+    text = "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))
+    contigs = [f"@SQ\tSN:{name}\tLN:{len(seq)}" for name, seq in CONTIGS.items()]
+    header = ["@HD\tVN:1.6\tSO:coordinate", *contigs, "@RG\tID:mapped\tSM:mapped sample\tPL:ILLUMINA"]
+    assert text.splitlines()[: len(header)] == header
+    records = [line.split("\t") for line in text.splitlines()[len(header) :]]
+    places = [(list(CONTIGS).index(fields[2]), int(fields[3])) for fields in records]
+    assert places and places == sorted(places)
+
+
 def test_reports_are_complete_and_in_genome_order(spark, odd_site, out):
     write_alignment_reports(spark, odd_site, out)
     # This run is one secondary record, delivered twice.
@@ -174,18 +196,21 @@ def test_the_csv_summary_is_one_file_with_the_same_rows(spark, file_site, out):
     (path,) = Path(Outputs(spark, out).snapshots(summary.SUMMARY_STORE).current(), summary.SUMMARY_CSV).glob("*.csv")
     parsers = {"string": str, "bigint": int, "double": float}
     with path.open(encoding="utf-8", newline="") as file:
-        rows = [{name: text and parsers[RECORD_FIELDS[name]](text) for name, text in row.items()} for row in csv.DictReader(file)]
+        lines = list(csv.DictReader(file))
+    rows = [{name: text and parsers[RECORD_FIELDS[name]](text) for name, text in line.items()} for line in lines]
     assert_same_rows(rows, [{name: "" if value is None else value for name, value in row.items()} for row in records])
     quarantined = spark.read.parquet(f"{out}/quarantine/records").collect()
     assert {file.file_name for file in quarantined} == {f"body{n}.json" for n in range(12)}
 
 
 def test_the_command_line_runs_a_folder_of_files_in_place(spark, tmp_path, caplog):
-    put(tmp_path / "SraRunTable.tsv", [f"{run}\t{run} sample" for run in ("fresh", "mapped", "cut", "cram_only", "beyond")])
+    listed = ("fresh", "mapped", "cut", "cram_only", "beyond")
+    put(tmp_path / "SraRunTable.tsv", [f"{run}\t{run} sample" for run in listed])
     put(tmp_path / "genome.fa", fasta_lines(CONTIGS))
     for run in ("fresh", "cut", "beyond"):
         for mate, seq in enumerate(simulated_pair(CONTIGS["chrA"], 100, 300), start=1):
-            put(tmp_path / f"work/{run}/fastq/{run}_{mate}.fastq.gz", [f"@r/{mate}", seq, "+", "I" * 70][: 2 if run == "cut" else 4])
+            record = [f"@r/{mate}", seq, "+", "I" * 70]
+            put(tmp_path / f"work/{run}/fastq/{run}_{mate}.fastq.gz", record[:2] if run == "cut" else record)
     put(tmp_path / "cram/mapped.sam", ["r\t0\tchrA\t5\t60\t4M\t*\t0\t0\tACGT\tIIII"])
     for name in ("cram_only.cram", "cram_only.cram.crai"):
         put(tmp_path / "cram" / name, b"")

@@ -31,7 +31,8 @@ def reads_in_windows(draw):
     alphabet = draw(st.sampled_from(["ACGT", "ACAC", "AAAC"]))
     window = bases(draw(st.integers()), draw(st.integers(0, 160))).translate(str.maketrans("ACGT", alphabet))
     read, at = "", 0
-    for skipped, kept, stray in draw(st.lists(st.tuples(st.integers(0, 9), st.integers(5, 50), st.text("ACGTNé", max_size=4)))):
+    stretches = st.tuples(st.integers(0, 9), st.integers(5, 50), st.text("ACGTNé", max_size=4))
+    for skipped, kept, stray in draw(st.lists(stretches)):
         read, at = read + window[at + skipped : at + skipped + kept] + stray, at + skipped + kept
     return read, window
 
@@ -47,7 +48,8 @@ def test_alignments_are_optimal_and_earn_their_score(cases):
             assert found is None
         else:
             assert found["score"] == score
-            assert replay(read, window, found["window_from"], found["cigar"]) == (score, found["edits"], found["window_to"])
+            earned = replay(read, window, found["window_from"], found["cigar"])
+            assert earned == (score, found["edits"], found["window_to"])
 
 
 @pytest.mark.parametrize(

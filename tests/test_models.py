@@ -98,7 +98,8 @@ def test_clusters_are_settled_and_as_good_as_ten_restarts(spark, cohort_site):
 
 
 @pytest.mark.parametrize(
-    "job, least", [(cohort.run_anomaly_distance, 2), (cohort.run_metric_components, 3), (cohort.run_quality_clusters, 5)]
+    "job, least",
+    [(cohort.run_anomaly_distance, 2), (cohort.run_metric_components, 3), (cohort.run_quality_clusters, 5)],
 )
 def test_too_few_runs_give_no_rows(spark, tmp_path, job, least):
     assert job(spark, site_of_records(tmp_path / "few", least - 1)).collect() == []
@@ -124,7 +125,8 @@ def test_low_mapping_is_predicted_at_least_as_well_as_by_a_line(spark, large_sit
     records = [record for record in stated("published_records", large_site) if None not in map(record.get, needed)]
     records.sort(key=lambda record: record["sample_id"])
     *predictors, times, rates = np.array([[record[name] for name in needed] for record in records]).T
-    design, is_low, is_later = np.column_stack([*predictors, np.ones(len(records))]), rates < 0.9, times >= MAY.timestamp()
+    design = np.column_stack([*predictors, np.ones(len(records))])
+    is_low, is_later = rates < 0.9, times >= MAY.timestamp()
     line = (design[is_later] @ np.linalg.lstsq(design[~is_later], is_low[~is_later])[0]).clip(0, 1)
 
     later = [record for record, keep in zip(records, is_later) if keep]

@@ -43,7 +43,7 @@ def test_overlaps_are_found_once_whatever_the_lengths(spark):
 
     def ranges(longest: int) -> list[tuple]:
         starts = [draw.randint(1, 10 ** draw.randint(1, 9)) for _ in range(120)]
-        return [(n, "c", start, start + draw.randrange(10 ** draw.randint(0, longest))) for n, start in enumerate(starts)]
+        return [(n, "c", at, at + draw.randrange(10 ** draw.randint(0, longest))) for n, at in enumerate(starts)]
 
     rows, features = ranges(5), ranges(17)
     joined = overlap_join(

@@ -1,5 +1,6 @@
 """What is committed stays and is reused; what a stopped job leaves behind is never read."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -52,7 +53,8 @@ def test_alignments_are_stored_in_order_found_by_region_and_rewritten_by_run(spa
     store, site = Outputs(spark, out).alignments, Site(spark, odd_site)
     locations = dict(store.locations().collect())
     for folder in locations.values():
-        records = [row for part in sorted(Path(folder).glob("*.parquet")) for row in pq.ParquetFile(part).read().to_pylist()]
+        parts = sorted(Path(folder).glob("*.parquet"))
+        records = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
         keys = [[(record[key] is None, record[key]) for key in ("contig_id", "contig", "pos")] for record in records]
         assert keys and keys == sorted(keys)
 
@@ -90,7 +92,8 @@ def test_checked_runs_are_not_checked_again(spark, odd_site, out):
     store = Outputs(spark, out).by_run("quality")
     read_qc_verdicts(spark, odd_site, out)
     commits = sorted(store.committed().collect())
-    assert_same_rows(rows_of(spark.read.parquet(f"{commits[0].folder}/base_quality")), stated("qc_base_quality", odd_site))
+    profile = spark.read.parquet(f"{commits[0].folder}/base_quality")
+    assert_same_rows(rows_of(profile), stated("qc_base_quality", odd_site))
     assert len(list(Path(commits[0].folder).iterdir())) == 12
 
     assert_same_rows(rows_of(read_qc_verdicts(spark, odd_site, out)), stated("read_qc_verdicts", odd_site))
@@ -107,7 +110,7 @@ def test_a_function_fails_only_its_own_run(spark, site, out, runs_at_once):
     lines = {row["line_no"]: row["line"].split("\t") for row in table_rows(site, "manifest_lines")}
     unfinished, expected = grouped(stated("run_stage_plan", site), "run_id"), []
     for run in (run for run in stated("load_manifest", site) if run["is_first"]):
-        figures = [int(text) for text in lines[run["line_no"]][2:4] if text.isascii() and text.isdigit() and len(text) < 19]
+        figures = [int(text) for text in lines[run["line_no"]][2:4] if re.fullmatch("[0-9]{1,18}", text)]
         if run["run_id"] not in unfinished:
             expected.append((run["run_id"], "skipped", None))
         elif len(figures) == 2 and figures[0]:
