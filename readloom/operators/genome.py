@@ -6,6 +6,7 @@ No row and no task ever holds a whole chromosome.
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -36,9 +37,14 @@ class Genome:
         return self.tiles.withColumn("seq", F.substring("seq", 1, TILE_SIZE + overlap))
 
     def with_stored_tiles(self) -> "Genome":
-        """The same genome with its tiles stored, to be read several times or joined to reads that pile up."""
+        """The same genome with its tiles stored, for work that reads them several times."""
         return Genome(self.contigs, checkpoint(self.tiles))
 
+    @cached_property
+    def tile_lookup(self) -> DataFrame:
+        """The tiles as a join side for reads, any number of which may pile up on one tile."""
+        return broadcast_if_small(self.tiles.withColumnsRenamed({"start_pos": "tile_start", "seq": "tile"}))
+
 
 def _contig_lines(lines: DataFrame) -> DataFrame:
     """Each FASTA line of a contig, with its ``letters`` and how many letters of the file came ``before``.
@@ -157,10 +163,9 @@ def with_genome_pieces(ranges: DataFrame, genome: Genome, first: str, last: str)
     first_tile = f"({first} - 1) div {TILE_SIZE}"
     last_tile = f"greatest({first_tile}, ({last} - {TILE_OVERLAP} - 1) div {TILE_SIZE})"
     piece_end = f"if(tile_no = {last_tile}, {last}, tile_start + {TILE_SIZE - 1})"
-    tiles = genome.tiles.withColumnsRenamed({"start_pos": "tile_start", "seq": "tile"})
     return (
         ranges.withColumn("tile_no", F.expr(f"explode(sequence({first_tile}, {last_tile}))"))
-        .join(tiles, ["contig_id", "tile_no"])
+        .join(genome.tile_lookup, ["contig_id", "tile_no"])
         .selectExpr(
             *ranges.columns,
             f"greatest({first}, tile_start) AS piece_pos",

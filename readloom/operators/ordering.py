@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from readloom.execution import broadcast_if_small, checkpoint
 
-BLOCK_BITS = 16
+BLOCK_BITS = 14
 
 
 def block_of(integer: str) -> str:
-    """SQL for a block number that at most 65,536 different values of an integer column share."""
+    """SQL for a block number that at most 16,384 different values of an integer column share."""
     return f"shiftright({integer}, {BLOCK_BITS})"
 
 
