@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readloom import plans
 from readloom.plans.invocation import process_manifest_runs
+from readloom.plans.summary import read_summary
+from readloom.sinks.outputs import Outputs
+from readloom.sources.files import watch_text_files
 from readloom.sources.manifest import SAMPLE_FIELD
 from readloom.streaming import operations, records, sequencing
 
@@ -42,8 +45,11 @@ def _session() -> SparkSession:
 
 
 def _run(**arguments) -> None:
-    outcomes = process_manifest_runs(_session(), **arguments)
+    spark = _session()
+    outcomes = process_manifest_runs(spark, **arguments)
     outcomes.groupBy("status", "source").count().orderBy("status", "source").show()
+    if arguments["compile_summary"]:
+        read_summary(Outputs(spark, arguments["out"])).show(truncate=False)
 
 
 def _job(name: str, data_dir: str, out: str | None, save: str | None) -> None:
@@ -56,9 +62,10 @@ def _job(name: str, data_dir: str, out: str | None, save: str | None) -> None:
         result.show(truncate=60)
 
 
-def _follow(name: str, landing: str, out: str, every: str | None) -> None:
+def _follow(name: str, landing: str, out: str, every: str | None, json_files: bool) -> None:
     monitor = MONITORS[name]
-    monitor.start(monitor.watch(_session(), landing), out, every).awaitTermination()
+    watch = watch_text_files if json_files else monitor.watch
+    monitor.start(watch(_session(), landing), out, every).awaitTermination()
 
 
 def _list() -> None:
@@ -94,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("landing", help="the folder to watch")
     follow.add_argument("out", help="the folder for the monitor's table and checkpoint")
     follow.add_argument("--every", help="an interval such as '1 minute'; by default catch up and stop")
+    follow.add_argument("--json-files", action="store_true", help="for monitors of records: watch RUN.json files")
     follow.set_defaults(command=_follow)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)

@@ -188,7 +188,7 @@ def genome_share(reads: DataFrame, index: DataFrame, probes_per_run: int = 10_00
     )
     matched = (
         explode_kmers(spread(probes.select("probe_id", "seq")))
-        .join(index, "kmer", "left_semi")
+        .join(index.where("contig_id IS NOT NULL"), "kmer", "left_semi")
         .selectExpr("probe_id", "true AS matches")
         .distinct()
     )

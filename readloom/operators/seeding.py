@@ -23,13 +23,13 @@ def genome_kmers(genome: Genome, k: int) -> DataFrame:
 
 
 def build_seed_index(genome: Genome, max_occurrences: int = MAX_OCCURRENCES) -> DataFrame:
-    """The genome's k-mers, without those that its forward strand holds more than ``max_occurrences`` times.
+    """The places of the genome's k-mers. One that occurs more than ``max_occurrences`` times has a single null place.
 
-    These are found by a partial aggregation, so no satellite ends up in one task.
+    Those are found by a partial aggregation, so no satellite ends up in one task.
     """
-    kmers = genome_kmers(genome, SEED_LENGTH)
-    repeated = kmers.groupBy("kmer", "flipped").count().where(f"count > {max_occurrences}").drop("count")
-    return kmers.join(broadcast_if_small(repeated), ["kmer", "flipped"], "left_anti")
+    kmers, key = genome_kmers(genome, SEED_LENGTH), ["kmer", "flipped"]
+    repeated = broadcast_if_small(kmers.groupBy(key).count().where(f"count > {max_occurrences}").select(key))
+    return kmers.join(repeated, key, "left_anti").unionByName(repeated, allowMissingColumns=True)
 
 
 def for_lookup(stored_index: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def find_candidates(sequences: DataFrame, index: DataFrame, step: int = 1, margi
     """Exact seed matches on both strands, grouped by the ``diagonal``: the start position that they imply.
 
     ``first_offset`` and ``last_offset`` count along the oriented read. ``step`` and ``margin`` choose which
-    of a read's k-mers are looked up; by default all are.
+    of a read's k-mers are looked up; by default all are. Seeds without a place are counted under a null contig.
     """
     probes = explode_kmers(sequences.withColumn("read_length", F.length("seq")), SEED_LENGTH, step, margin)
     return (

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readloom.execution import checkpoint, concurrently, spread, stage
+from readloom.execution import checkpoint, concurrently, spread
 from readloom.models.abundance import share_multimapped
 from readloom.models.run_fits import calibrate_qualities, fit_insert_mixtures
 from readloom.operators import alignment_stats
 from readloom.operators.mismatches import mismatches_by_cycle, mismatches_by_quality
-from readloom.operators.ordering import block_of, running_totals
 from readloom.operators.pairs import find_duplicates, judge_pairs, with_duplicate_flags
 from readloom.operators.run_records import RunStatistics
 from readloom.operators.structure import cluster_discordant_pairs
 from readloom.plans.genome import load_genome
-from readloom.sinks.alignments import CONTIG_ORDER
 from readloom.sinks.commits import write_by_run
 from readloom.sinks.outputs import Outputs
 from readloom.sinks.reports import write_reports
@@ -109,23 +107,13 @@ def base_quality_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate_qualities(mismatches_by_quality(spread(_alignments(spark, data_dir)), genome))
 
 
-def _with_places(stored: DataFrame) -> DataFrame:
-    """Add each record's ``place`` in its run's genome order. Records at one position share theirs."""
-    order = ", ".join(f"{key} AS key_{n}" for n, key in enumerate((*CONTIG_ORDER, "pos IS NULL", block_of("pos"))))
-    keyed = stored.selectExpr("*", f"struct({order}) AS stretch", "coalesce(pos, 0) AS at")
-    position = ["run_id", "stretch", "at"]
-    piles = checkpoint(keyed.groupBy(position).count())
-    places = running_totals(piles, ["run_id"], "stretch", ["at"], sums={"upto": "count"})
-    return keyed.join(stage(places.selectExpr(*position, "upto - count + 1 AS place")), position)
-
-
 def store_sorted_alignments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each run in genome order, tagged with its read group, and list the records as read back."""
     site, store = Site(spark, data_dir), Outputs.at(spark, out).alignments
     alignments = site.table("alignments")
     runs, genome = concurrently(spark, lambda: checkpoint(site.runs_of(alignments)), lambda: load_genome(site))
     store.write(alignments, runs, genome.contigs)
-    return _with_places(store.records(runs)).select(
+    return store.records_with_places(runs).select(
         "run_id", "place", "read_name", "flag", "contig", "contig_id", "pos", "read_group"
     )
 

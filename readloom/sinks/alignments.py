@@ -6,7 +6,7 @@ Files are cut by ranges of that order, so Parquet's own statistics serve as the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_if_small, empty_table
+from readloom.execution import broadcast_if_small, empty_table, stage
 from readloom.functions.cigar import alignment_end
 from readloom.schemas import ALIGNMENTS, column_names
 from readloom.sinks.commits import RunStore, run_folder
@@ -49,6 +49,21 @@ class AlignmentStore(RunStore):
         """The committed records of all runs, or of the given ones."""
         return self.read("records", STORED, runs)
 
+    def records_with_places(self, runs: DataFrame | None = None) -> DataFrame:
+        """The records with their ``place`` in their run's order, from 1. Those at one position share the first.
+
+        The files are sorted already, so a record's number follows from its row and the sizes of earlier files.
+        """
+        rows = self.scan("records", STORED, runs)
+        files = rows.groupBy("run_id", "file").agg(F.expr("count(*) AS records"), F.expr("max(row) AS last_row"))
+        shift = "sum(records) OVER (PARTITION BY run_id ORDER BY file) - last_row AS shift"
+        numbered = rows.join(broadcast_if_small(files.selectExpr("run_id", "file", shift)), ["run_id", "file"])
+        numbered = numbered.selectExpr("*", "shift + row AS number", "struct(run_id, contig, pos) AS position")
+        piles = numbered.groupBy("position").agg(F.expr("min(number) AS first"), F.expr("count(*) AS height"))
+        return numbered.join(stage(piles.where("height > 1")), "position", "left").selectExpr(
+            *column_names(STORED), "coalesce(first, number) AS place"
+        )
+
     def region(self, run_id: str, contig: str, first: int, last: int) -> DataFrame:
         """One run's records that touch a region. Other runs are not opened, and other row groups not read."""
         is_run = F.col("run_id") == run_id

@@ -108,18 +108,28 @@ class RunStore:
             return df
         return df.join(broadcast_if_small(self.committed().select("run_id")), "run_id", "left_anti")
 
-    def read(self, table: str, schema: str, runs: DataFrame | None = None) -> DataFrame:
-        """The committed rows of a Parquet table that every batch holds in its subfolder ``table``.
-
-        Given ``runs``, only their rows are returned, and only the batches that hold them are opened.
-        """
+    def scan(self, table: str, schema: str, runs: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, with the ``file`` that holds each row and its ``row`` number there."""
+        nothing = empty_table(self.spark, f"{schema}, file string, row bigint")
         if not self._batches():
-            return empty_table(self.spark, schema)
+            return nothing
         commits = self.committed().drop("folder")
         wanted = broadcast_if_small(commits if runs is None else commits.join(runs, "run_id", "left_semi"))
         folders = [f"{self.path}/batches/{name}/{table}" for name in wanted.agg(F.collect_set("batch")).first()[0]]
         if not folders:
-            return empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-        batch = F.expr("substring_index(substring_index(_metadata.file_path, '/batches/', -1), '/', 1)")
-        return rows.withColumn("batch", batch).join(wanted, ["run_id", "batch"], "left_semi").select(rows.columns)
+            return nothing
+        batch = "substring_index(substring_index(_metadata.file_path, '/batches/', -1), '/', 1) AS batch"
+        return (
+            self.spark.read.schema(schema)
+            .parquet(*folders, recursiveFileLookup=True)
+            .selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index AS row", batch)
+            .join(wanted, ["run_id", "batch"], "left_semi")
+            .select(nothing.columns)
+        )
+
+    def read(self, table: str, schema: str, runs: DataFrame | None = None) -> DataFrame:
+        """The committed rows of a Parquet table that every batch holds in its subfolder ``table``.
+
+        Given ``runs``, only their rows are returned, and only the batches that hold them are opened.
+        """
+        return self.scan(table, schema, runs).drop("file", "row")

@@ -11,6 +11,9 @@ from readloom.execution import broadcast_if_small, empty_table, stage
 from readloom.paths import exists, list_folder
 from readloom.schemas import TABLES
 
+# By default a stream would pass over a file that lands with a time more than a week behind the newest.
+ANY_FILE_AGE = "36500d"
+
 _WHOLE_FILES = "file_name string, content binary, modified_at timestamp"
 
 
@@ -23,6 +26,15 @@ def _file_name(uri: str) -> Column:
     return name
 
 
+def _named(binary_files: DataFrame) -> DataFrame:
+    name = _file_name("_metadata.file_path").alias("file_name")
+    return binary_files.select(name, "content", F.col("modificationTime").alias("modified_at"))
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_name", "make_valid_utf8(string(content)) AS body", "modified_at")
+
+
 def list_files(spark: SparkSession, root: str, *folders: str) -> DataFrame:
     """``(file_path, size_bytes, modified_at)`` of all files below some folders; paths start at ``root``."""
     found = {
@@ -48,11 +60,7 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     }
     if not entries:
         return empty_table(spark, _WHOLE_FILES)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).select(
-        _file_name("_metadata.file_path").alias("file_name"),
-        "content",
-        F.col("modificationTime").alias("modified_at"),
-    )
+    files = _named(spark.read.load(folder, "binaryFile", pathGlobFilter=pattern))
     # Spark's scans pass over empty files, but here an empty file still says something about its run.
     empty = [(unquote(name), entry.mtime) for name, entry in entries.items() if entry.size == 0]
     if not empty:
@@ -64,8 +72,13 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``(file_name, body, modified_at)`` of the matching UTF-8 files of a folder."""
-    files = read_whole_files(spark, folder, pattern)
-    return files.selectExpr("file_name", "make_valid_utf8(string(content)) AS body", "modified_at")
+    return _as_text(read_whole_files(spark, folder, pattern))
+
+
+def watch_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_text_files`, as a stream of the files that land. Empty ones are not noticed."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _as_text(_named(spark.readStream.load(folder, "binaryFile", schema, maxFileAge=ANY_FILE_AGE)))
 
 
 def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:

@@ -16,6 +16,7 @@ from readloom.execution import empty_table
 from readloom.paths import exists
 from readloom.schemas import TABLES
 from readloom.sinks.commits import Snapshots
+from readloom.sources.files import ANY_FILE_AGE
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -53,7 +54,7 @@ class Monitor(ABC):
 
     def watch(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
         """The Parquet files that land in a folder, as this job's input stream."""
-        return spark.readStream.schema(TABLES[self.table]).options(**options).parquet(folder)
+        return spark.readStream.schema(TABLES[self.table]).options(maxFileAge=ANY_FILE_AGE, **options).parquet(folder)
 
     def start(self, stream: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
         """Process new rows ``every`` interval, or by default catch up with what has arrived and stop."""

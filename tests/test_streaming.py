@@ -1,12 +1,15 @@
 """Monitors give the batch result however rows arrive, and survive a stop in the middle of a batch."""
 
+import json
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from readloom.cli import MONITORS
+from readloom.cli import MONITORS, main
 from readloom.sources.site import Site
 from readloom.streaming.monitor import CurrentState
 from readloom.streaming.operations import FAILURE_BURSTS
@@ -46,6 +49,16 @@ def test_the_streamed_summary_holds_accepted_records_and_quarantines_the_rest(sp
     assert METRICS_SUMMARY.read(spark, str(tmp_path)).where("part = 'quarantine' AND body IS NOT NULL").count() == 12
 
 
+def test_json_files_are_followed_however_old_they_are_when_they_land(spark, tmp_path, out):
+    landing = tmp_path / "records"
+    landing.mkdir()
+    for run, written_at in (("recent", time.time()), ("old", 0)):
+        (landing / f"{run}.json").write_text(json.dumps({"sample_id": run}, indent=2))
+        os.utime(landing / f"{run}.json", (written_at, written_at))
+        assert main(["follow", "metrics_summary", str(landing), out, "--json-files"]) == 0
+    assert sorted(row.sample_id for row in current_summary(spark, out).collect()) == ["old", "recent"]
+
+
 def test_a_late_failure_merges_two_bursts(spark, tmp_path):
     site = write_site(tmp_path / "site", failure_log=[("run", None, MAY + timedelta(minutes=n)) for n in (7, 67, 37)])
     failures, sizes = pq.read_table(f"{site}/failure_log.parquet"), []
