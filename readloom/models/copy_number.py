@@ -1,8 +1,9 @@
 """Copy-number calls per gene and run, from read counts in the gene and in the windows beside it.
 
 A window's expected count is the run's density on the contig times a bias that is learned from all other
-runs, which absorbs GC content, repeats and assembly gaps. Counts are negative binomial about that. A hidden
-Markov chain through the windows lets flanks that share a gene's loss or gain add to the evidence.
+runs, which absorbs GC content, repeats and assembly gaps. Counts are negative binomial about that, and
+weigh less in a run whose records come in clumps, as mates and unmarked duplicates do. A hidden Markov chain
+through the windows lets flanks that share a gene's loss or gain add to the evidence.
 
 Two copies are normal. Densities are per contig, so the loss or gain of a whole contig is not seen.
 """
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.execution import checkpoint, stage
+from readloom.execution import broadcast_if_small, checkpoint, stage
 from readloom.operators.coverage import counted_records
 from readloom.operators.genes import genes_on_genome
 from readloom.operators.genome import Genome
@@ -25,13 +26,16 @@ FLANK_WINDOW_SIZE = 500
 
 # The prior chance of 0 to 6 copies, and the chance that a window simply keeps its neighbour's number.
 _PRIOR = np.array([0.005, 0.005, 0.976, 0.005, 0.005, 0.002, 0.002])
-_PERSISTENCE = 0.8
+_PERSISTENCE = 0.5
 # The share of its normal count that a lost window still gets, from misplaced reads.
 _STRAY_SHARE = 0.02
 # A bias is shrunk towards 1 as if this many records had fallen as expected.
 _PRIOR_RECORDS = 5
-_LEAST_DISPERSION = 0.005
+# The squared relative scatter of a bias from run to run.
+_BIAS_DISPERSION = 0.005
+_MEDIAN_CHI_SQUARED = 0.455
 _WINDOWS = 2 * FLANK_WINDOWS + 1
+_EVIDENCE = ("observed", "expected", "shape", "clumping")
 
 
 def _gene_windows(gene_models: DataFrame, genome: Genome) -> DataFrame:
@@ -50,7 +54,7 @@ def _gene_windows(gene_models: DataFrame, genome: Genome) -> DataFrame:
 
 
 def _window_counts(alignments: DataFrame, gene_models: DataFrame, genome: Genome) -> DataFrame:
-    """Per run and window: the ``observed`` and ``expected`` records, and the ``support`` behind the bias."""
+    """Per run and window: the ``observed`` and ``expected`` records, and the ``shape`` of their distribution."""
     window = ["gene_id", "window_no"]
     windows = checkpoint(_gene_windows(gene_models, genome))
     starts = counted_records(alignments, genome).select("run_id", "contig_id", "pos")
@@ -72,16 +76,17 @@ def _window_counts(alignments: DataFrame, gene_models: DataFrame, genome: Genome
             "run_id",
             "observed",
             f"all_observed - observed + {_PRIOR_RECORDS} AS support",
+            f"1 / (1 / support + {_BIAS_DISPERSION}D) AS shape",
             f"own * share * support / ((everyone - own) * share + {_PRIOR_RECORDS}) AS expected",
         )
     )
 
 
-def _shared_dispersion(counts: DataFrame) -> float:
-    """How much more counts vary than chance explains, by moments, leaving out plain losses and gains."""
-    ordinary = counts.where("abs(observed - expected) < 4 * sqrt(expected) + 0.35 * expected")
-    excess = "sum(pow(observed - expected, 2) / expected - 1 - expected / support) / sum(expected)"
-    return max(ordinary.selectExpr(excess).first()[0] or 0.0, _LEAST_DISPERSION)
+def _with_clumping(counts: DataFrame) -> DataFrame:
+    """Add how many records of a run are worth one independent draw, from its median squared residual."""
+    squared_residual = "pow(observed - expected, 2) / (expected + expected * expected / shape)"
+    clumping = f"greatest(approx_percentile({squared_residual}, 0.5) / {_MEDIAN_CHI_SQUARED}D, 1) AS clumping"
+    return counts.join(broadcast_if_small(counts.groupBy("run_id").agg(F.expr(clumping))), "run_id")
 
 
 def _posterior(windows: pa.Array) -> pa.Array:
@@ -89,9 +94,9 @@ def _posterior(windows: pa.Array) -> pa.Array:
     cells = windows.flatten()
     rows = np.repeat(np.arange(len(windows)), windows.value_lengths().to_numpy())
     slots = cells.field("window_no").to_numpy() + FLANK_WINDOWS
-    observed, expected, shape = (cells.field(name).to_numpy()[:, None] for name in ("observed", "expected", "shape"))
+    observed, expected, shape, clumping = (cells.field(name).to_numpy()[:, None] for name in _EVIDENCE)
     means = expected * np.maximum(np.arange(len(_PRIOR)) / NORMAL_COPIES, _STRAY_SHARE)
-    log_likelihood = observed * np.log(means) - (observed + shape) * np.log(shape + means)
+    log_likelihood = (observed * np.log(means) - (observed + shape) * np.log(shape + means)) / clumping
     evidence = np.ones((_WINDOWS, len(windows), len(_PRIOR)))
     evidence[slots, rows] = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
 
@@ -107,8 +112,7 @@ def _posterior(windows: pa.Array) -> pa.Array:
 
 def call_copy_numbers(alignments: DataFrame, gene_models: DataFrame, genome: Genome) -> DataFrame:
     """Per gene and run on its contig: ``observed``, ``expected``, ``copy_number``, ``confidence``, ``verdict``."""
-    counts = stage(_window_counts(alignments, gene_models, genome))
-    shape = f"1 / (1 / support + {_shared_dispersion(counts)}D) AS shape"
+    counts = _with_clumping(stage(_window_counts(alignments, gene_models, genome)))
     call = F.arrow_udf(_posterior, "copy_number int, confidence double")
     verdict = f"if(copy_number = {NORMAL_COPIES}, 'normal', if(copy_number < {NORMAL_COPIES}, 'loss', 'gain'))"
     return (
@@ -116,7 +120,7 @@ def call_copy_numbers(alignments: DataFrame, gene_models: DataFrame, genome: Gen
         .agg(
             F.expr("sum(observed) FILTER (WHERE window_no = 0) AS observed"),
             F.expr("sum(expected) FILTER (WHERE window_no = 0) AS expected"),
-            F.expr(f"collect_list(struct(window_no, observed, expected, {shape})) AS windows"),
+            F.expr(f"collect_list(struct(window_no, {', '.join(_EVIDENCE)})) AS windows"),
         )
         .select("gene_id", "run_id", "observed", "expected", F.inline(F.array(call("windows"))))
         .withColumn("verdict", F.expr(verdict))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readloom.execution import checkpoint, concurrently, spread
+from readloom.execution import checkpoint, concurrently, spread, stage
 from readloom.operators.reads import (
     complete_pairs,
     draw_pairs,
@@ -46,7 +46,7 @@ def pair_mates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downsample_read_pairs(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 42) -> DataFrame:
     """Draw a repeatable share of each run's pairs, mates together, for trial mapping."""
-    return draw_pairs(checkpoint(complete_pairs(_raw_reads(spark, data_dir))), one_in, seed)
+    return draw_pairs(stage(complete_pairs(_raw_reads(spark, data_dir))), one_in, seed)
 
 
 def kmer_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
