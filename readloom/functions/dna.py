@@ -23,6 +23,13 @@ def count_letters(seq: Column | str, letters: str) -> Column:
     return F.length(seq) - F.length(rest)
 
 
+def tandem_share(seq: str, word: int = 12) -> Column:
+    """The share of a sequence's consecutive words that recur within it, as those of a tandem repeat do."""
+    words = f"regexp_extract_all({seq}, '.{{{word}}}', 0)"
+    recurring = f"filter({words}, word -> locate(word, {seq}, instr({seq}, word) + 1) > 0)"
+    return F.expr(f"size({recurring}) / greatest(length({seq}) div {word}, 1)")
+
+
 @F.arrow_udf(LongType())
 def quality_sum(qual: pa.Array) -> pa.Array:
     """The sum of the base qualities in a quality string; 0 for a null one."""

@@ -68,7 +68,7 @@ def _window_counts(alignments: DataFrame, gene_models: DataFrame, genome: Genome
         observed.groupBy(*window).agg(F.expr("sum(observed) AS all_observed")), window, "left"
     )
     return (
-        report_grid(on_contig, cohort, "gene_id", within=["contig_id"])
+        report_grid(on_contig, cohort, "gene_id", within="contig_id")
         .join(observed, [*window, "run_id"], "left")
         .fillna(0, ["observed", "all_observed"])
         .selectExpr(

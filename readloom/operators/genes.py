@@ -55,7 +55,7 @@ def coverage_by_gene(alignments: DataFrame, gene_models: DataFrame, genome: Geno
     )
     runs = coverage_by_contig(segments, genome).selectExpr("run_id", "contig_id", "mean_depth AS contig_depth")
     return (
-        report_grid(runs, genes, "gene_id", within=["contig_id"])
+        report_grid(runs, genes, "gene_id", within="contig_id")
         .join(covered, ["gene_id", "run_id"], "left")
         .selectExpr(
             "gene_id",
@@ -86,7 +86,7 @@ def depth_anomalies(alignments: DataFrame, gene_models: DataFrame, genome: Genom
     cohort = genes.join(on_contig.groupBy("contig_id").agg(F.expr("sum(own) AS all_on_contig")), "contig_id")
     cohort = cohort.join(in_gene.groupBy("gene_id").agg(F.expr("sum(count) AS all_in_gene")), "gene_id", "left")
     return (
-        report_grid(on_contig.where("covers"), cohort, "gene_id", within=["contig_id"])
+        report_grid(on_contig.where("covers"), cohort, "gene_id", within="contig_id")
         .join(in_gene, ["gene_id", "run_id"], "left")
         .selectExpr(
             "gene_id",

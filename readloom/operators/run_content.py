@@ -76,7 +76,7 @@ def kmer_histogram(reads: DataFrame, bucket_bases: int = 1 << 22) -> DataFrame:
 
 
 def library_complexity(reads: DataFrame) -> DataFrame:
-    """Each run's distinct sequences and k-mers, from theta sketches: exact up to 16,384, then within 1%.
+    """Each run's distinct sequences and k-mers, from theta sketches: exact up to 16,384, then off by about 1%.
 
     Only the sketches are shuffled. Their estimates do not depend on the order or repetition of rows.
     """
@@ -137,7 +137,8 @@ def similar_runs(reads: DataFrame, min_similarity: float = 0.35) -> DataFrame:
     """
     digests = reads.where("seq != ''").selectExpr("run_id", "xxhash64(upper(seq)) AS digest")
     runs = checkpoint(
-        digests.mapInArrow(_minimum_hashes, "run_id string, slot long, least long")
+        digests.sortWithinPartitions("run_id")
+        .mapInArrow(_minimum_hashes, "run_id string, slot long, least long")
         .groupBy("run_id", "slot")
         .agg(F.expr("min(least) AS least"))
         .groupBy("run_id")
@@ -170,30 +171,29 @@ def similar_runs(reads: DataFrame, min_similarity: float = 0.35) -> DataFrame:
     )
 
 
-def genome_share(reads: DataFrame, index: DataFrame, probes_per_run: int = 10_000) -> DataFrame:
-    """Estimate the share of each run's reads that have a seed in the genome, by threshold sampling.
+def genome_share(reads: DataFrame, index: DataFrame, sample_size: int | None = None) -> DataFrame:
+    """The share of each run's reads that have a seed in the genome.
 
-    Every distinct sequence is probed with a chance in proportion to its copies, and then counts for the
-    inverse of that chance. The standard error is at most half a point, and small runs are probed in full.
+    Most reads show one among three or four seeds, so only the others look up all of theirs. That gives the exact
+    share. With ``sample_size``, about that many sequences stand for a run instead: each is drawn with a chance
+    in proportion to its copies and counts for the inverse of that chance.
     """
-    sequences = _sequences(reads)
-    totals = broadcast_if_small(sequences.groupBy("run_id").agg(F.expr("count(*) AS read_count")))
-    probes = checkpoint(
-        sequences.groupBy("run_id", F.expr("upper(seq) AS seq"))
-        .count()
-        .join(totals, "run_id")
-        .withColumn("weight", F.expr(f"greatest(count, read_count div {probes_per_run})"))
-        .where("pmod(xxhash64(run_id, seq), weight) < count")
-        .selectExpr("monotonically_increasing_id() AS probe_id", "run_id", "read_count", "weight", "seq")
-    )
-    matched = (
-        explode_kmers(spread(probes.select("probe_id", "seq")))
-        .join(index.where("contig_id IS NOT NULL"), "kmer", "left_semi")
-        .selectExpr("probe_id", "true AS matches")
-        .distinct()
-    )
+    totals = _sequences(reads).groupBy("run_id").agg(F.expr("count(*) AS read_count"))
+    sequences = _sequences(reads).groupBy("run_id", F.expr("upper(seq) AS seq")).agg(F.expr("count(*) AS copies"))
+    if sample_size:
+        sequences = (
+            sequences.join(broadcast_if_small(totals), "run_id")
+            .withColumn("weight", F.expr(f"greatest(copies, read_count div {sample_size})"))
+            .where("pmod(xxhash64(run_id, seq), weight) < copies")
+            .selectExpr("run_id", "seq", "weight AS copies")
+        )
+    probes = unmatched = checkpoint(sequences.withColumn("probe_id", F.monotonically_increasing_id()))
+    for step in (2 * SEED_LENGTH, 1):
+        seeds = explode_kmers(spread(unmatched.select("probe_id", "seq")), step=step)
+        matched = seeds.join(index.where("contig_id IS NOT NULL"), "kmer", "left_semi").select("probe_id").distinct()
+        unmatched = checkpoint(unmatched.join(matched, "probe_id", "left_anti"))
     return (
-        probes.join(matched, "probe_id", "left")
-        .groupBy("run_id", "read_count")
-        .agg(F.expr("sum(if(matches, weight, 0)) / sum(weight) AS matched_share"))
+        totals.join(probes.groupBy("run_id").agg(F.expr("sum(copies) AS probed")), "run_id")
+        .join(unmatched.groupBy("run_id").agg(F.expr("sum(copies) AS foreign")), "run_id", "left")
+        .selectExpr("run_id", "read_count", "(probed - coalesce(foreign, 0)) / probed AS matched_share")
     )

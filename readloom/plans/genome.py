@@ -24,7 +24,7 @@ def load_genome(site: Site) -> Genome:
 def load_searchable_genome(site: Site) -> tuple[Genome, DataFrame]:
     """The site's genome and its seed index, kept only for the present job."""
     genome = load_genome(site).with_stored_tiles()
-    return genome, for_lookup(checkpoint(build_seed_index(genome).drop("occurrences")))
+    return genome, for_lookup(checkpoint(build_seed_index(genome)))
 
 
 @dataclass(frozen=True)

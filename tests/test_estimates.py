@@ -98,7 +98,7 @@ def test_a_sampled_screen_weighs_a_mass_of_copies_rightly(spark, tmp_path):
     rows = [("run", "r", 1, seq, "") for seq in sequences + [contig[:40]] * 10_000]
     site = Site(spark, write_site(tmp_path, genome_lines=numbered(fasta_lines({"c": contig})), raw_reads=rows))
     table, (_, index) = site.table("raw_reads"), load_searchable_genome(site)
-    first, second = (genome_share(df, index, probes_per_run=3_000).first() for df in (table, table.repartition(5)))
+    first, second = (genome_share(df, index, sample_size=3_000).first() for df in (table, table.repartition(5)))
     assert first == second and first.read_count == 30_000
     assert first.matched_share == pytest.approx(0.6, abs=0.03)
 

@@ -1,4 +1,4 @@
-"""The two-level running totals, row numbers and medians, and the binned overlap join."""
+"""The two-level running totals, row numbers and medians, the binned overlap join and report grids."""
 
 import random
 import statistics
@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
+from readloom.operators.grids import report_grid
 from readloom.operators.intervals import overlap_join
 from readloom.operators.ordering import block_of, exact_medians, number_rows, running_totals
 
@@ -55,3 +56,12 @@ def test_overlaps_are_found_once_whatever_the_lengths(spark):
     )
     expected = [(r, f) for r, _, a, b in rows for f, _, start, end in features if a <= end and b >= start]
     assert sorted(joined.select("row", "feature").collect()) == expected
+
+
+def test_a_grid_of_several_bands_has_each_cell_once(spark):
+    runs = spark.range(6).selectExpr("id AS run", "id % 3 AS contig")
+    genes = spark.range(2_000).selectExpr("id AS gene", "if(id < 5, 0, 1) AS contig")
+    everywhere = report_grid(runs.drop("contig"), genes, "gene").select("run", "gene")
+    assert sorted(everywhere.collect()) == [(run, gene) for run in range(6) for gene in range(2_000)]
+    on_contig = report_grid(runs, genes, "gene", within="contig").select("run", "gene")
+    assert sorted(on_contig.collect()) == [(r, g) for r in range(6) for g in range(2_000) if r % 3 == (g >= 5)]
