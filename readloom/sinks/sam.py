@@ -15,8 +15,11 @@ _RECORD_LINE = r"""
               coalesce(seq, '*'), coalesce(qual, '*'), 'RG:Z:' || run_id)
 """
 
-# SAM has no escapes: a name that opens with '@' would read as a header, and a tab or line end would split a field.
-FITS_SAM = r"concat_ws('', read_name, contig, cigar, mate_contig, seq, qual, run_id) NOT RLIKE r'\A@|[\t\n]'"
+# SAM has no escapes: a leading '@' means a header, '=' means the same contig, and tabs and line ends split fields.
+FITS_SAM = r"""(
+    concat_ws('', read_name, contig, cigar, mate_contig, seq, qual, run_id) NOT RLIKE r'\A@|[\t\n]'
+    AND mate_contig IS DISTINCT FROM '=' AND run_id != ''
+)"""
 
 
 def write_sam(records: DataFrame, runs: DataFrame, contigs: DataFrame, folder: str) -> None:
