@@ -32,6 +32,12 @@ def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest.rstrip('/')}")
 
 
+def make_folder(uri: str) -> None:
+    """Create the folder at a qualified path, and its parents, unless it is there."""
+    files, location = open_uri(uri)
+    files.create_dir(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = open_uri(qualify(spark, path))

@@ -7,7 +7,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from readloom.paths import open_uri, qualify, safe_file_name, write_atomically
+from readloom.paths import make_folder, open_uri, qualify, safe_file_name, write_atomically
 
 
 def write_files(texts: DataFrame, folder: str, keep_existing: bool = False) -> None:
@@ -17,10 +17,10 @@ def write_files(texts: DataFrame, folder: str, keep_existing: bool = False) -> N
     the same files again, so the loss of an executor does no harm.
     """
     uri = qualify(texts.sparkSession, folder)
+    make_folder(uri)
 
     def write_partition(rows: Iterator[Row]) -> None:
         files, location = open_uri(uri)
-        files.create_dir(location)
         for file_name, pieces in groupby(rows, key=lambda row: row.file_name):
             name = safe_file_name(file_name)
             if not keep_existing or files.get_file_info(f"{location}/{name}").type == fs.FileType.NotFound:

@@ -24,14 +24,13 @@ FITS_SAM = r"""(
 
 def write_sam(records: DataFrame, runs: DataFrame, contigs: DataFrame, folder: str) -> None:
     """Write ``RUN.sam``, with its header, for ``(run_id, sample_name)`` runs and their ``records``."""
+    # The source partition comes last in the order, so that a mass of unplaced records is split too.
+    body = records.selectExpr("run_id", "contig", "pos", "spark_partition_id() AS source", f"{_RECORD_LINE} AS line")
     sections = [
         runs.selectExpr("run_id", r"'@HD\tVN:1.6\tSO:coordinate' AS line"),
         report_grid(runs, contigs, "contig_id").selectExpr("*", r"'@SQ\tSN:' || contig || '\tLN:' || length AS line"),
         runs.selectExpr("run_id", f"{READ_GROUP_LINE} AS line"),
-        # The source partition comes last in the order, so that a mass of unplaced records is split too.
-        records.selectExpr("run_id", "contig", "pos", "spark_partition_id() AS source", f"{_RECORD_LINE} AS line").join(
-            contigs, "contig", "left"
-        ),
+        body.join(contigs, "contig", "left"),
     ]
     numbered = (rows.withColumn("section", F.lit(n)) for n, rows in enumerate(sections))
     lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)

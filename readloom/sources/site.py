@@ -68,6 +68,8 @@ class Site:
         return read_lines(self.spark, self._path(folder), pattern)
 
     def _from_files(self, name: str) -> DataFrame:
+        if not exists(self.spark, self.folder):
+            raise FileNotFoundError(self.folder)
         match name:
             case "manifest_lines":
                 return read_lines(self.spark, self._path(MANIFEST_FILE))
@@ -77,6 +79,7 @@ class Site:
                 # A broken record stays, as a read without bases, so that it fails its run.
                 return stage(parse_fastq(self._lines(WORK_FOLDER, "*.{fastq,fastq.gz}")).fillna({"read_name": ""}))
             case "alignments":
+                # Unusable lines are passed over here. Loading a file as a delivery quarantines them.
                 return parse_sam(self._lines(ALIGNMENT_FOLDER, "*.{sam,sam.gz}")).where("error IS NULL")
             case "delivered_lines":
                 return self._lines(DELIVERY_FOLDER, "*")

@@ -232,6 +232,12 @@ def test_a_missing_manifest_ends_with_an_error(spark, tmp_path, out, capsys):
     assert "SraRunTable.tsv" in capsys.readouterr().err and not Path(out).exists()
 
 
+def test_a_mistyped_data_folder_is_not_taken_for_an_empty_site(spark, tmp_path):
+    assert cli.main(["job", "flag_counts", str(tmp_path / "mistyped")]) == 1
+    (tmp_path / "cram").mkdir()
+    assert cli.main(["job", "flag_counts", str(tmp_path)]) == 0
+
+
 def test_any_job_can_be_listed_and_saved(spark, odd_site, out, capsys):
     assert cli.main(["list"]) == 0 and "flag_counts" in capsys.readouterr().out
     assert cli.main(["job", "flag_counts", odd_site, "--save", out]) == 0

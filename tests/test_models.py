@@ -17,7 +17,7 @@ from readloom.plans.coverage import gene_copy_number_model
 from readloom.plans.genome import load_genome
 from readloom.sinks.outputs import Outputs
 from readloom.sources.site import Site
-from tests.brute_force import contig_bases, grouped, stated
+from tests.brute_force import contig_bases, grouped, picked, stated
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_site import MAY, bases, fasta_lines, made_up_record, numbered, record_file, write_site
 
@@ -120,6 +120,13 @@ def test_the_forest_ranks_planted_anomalies_above_both_kinds_of_normal_run(spark
     assert all(row.isolating_metric in planted[int(row.sample_id[3:])] for row in rows[:3])
 
 
+def test_every_published_record_is_ranked_however_odd_and_always_alike(spark, odd_site):
+    first, second = (rows_of(cohort.run_anomaly_ranking(spark, odd_site)) for _ in range(2))
+    assert_same_rows(first, second)
+    assert_same_rows(picked(first, "sample_id"), picked(stated("published_records", odd_site), "sample_id"))
+    assert {row["sample_id"] for row in first if row["anomaly_rank"] <= 4} == {"done1", "done2", "done3", "done4"}
+
+
 def test_low_mapping_is_predicted_at_least_as_well_as_by_a_line(spark, large_site, out):
     needed = [*PREDICTORS, "timestamp", "mapping_rate"]
     records = [record for record in stated("published_records", large_site) if None not in map(record.get, needed)]
@@ -140,6 +147,18 @@ def test_low_mapping_is_predicted_at_least_as_well_as_by_a_line(spark, large_sit
     assert with_probability(unmapped_run, stored).first().probability == pytest.approx(probabilities[0])
 
 
+def test_predictions_leave_out_incomplete_records_and_ignore_later_labels(spark, tmp_path):
+    def predictions(later_rate: float) -> dict[str, float]:
+        later = {"timestamp": MAY.timestamp(), "mapping_rate": later_rate}
+        odd = {0: later, 1: later | {"fastqc_fail": None}, 2: {"timestamp": None}, 3: later | {"mapping_rate": "low"}}
+        site = site_of_records(tmp_path / str(later_rate), 60, lambda n: odd.get(n, {}))
+        return dict(cohort.predict_low_mapping(spark, site).drop("is_low").collect())
+
+    poor, good = predictions(0.1), predictions(0.99)
+    assert poor == pytest.approx(good) and all(0 <= probability <= 1 for probability in poor.values())
+    assert {"run0", "run1", "run2", "run3"} & set(poor) == {"run0"}
+
+
 def test_a_history_without_poor_runs_predicts_none(spark, tmp_path):
     site = site_of_records(tmp_path, 30, lambda n: {"mapping_rate": 0.99})
     assert {row.probability for row in cohort.predict_low_mapping(spark, site).collect()} == {0.0}
@@ -211,3 +230,11 @@ def test_copy_numbers_are_recovered_despite_a_bias_that_all_runs_share(spark, tm
     changed = {(list(genes)[call.gene_id], call.run_id): call.copy_number for call in calls if call.verdict != "normal"}
     assert changed == {("lost", "run0"): 0, ("doubled", "run1"): 4, ("short", "run2"): 0}
     assert len(calls) == 48 and all(0.5 < call.confidence <= 1 for call in calls)
+
+
+def test_every_measurable_gene_gets_a_call_from_its_own_records(spark, site):
+    calls = grouped(rows_of(gene_copy_number_model(spark, site)), "gene_id", "run_id")
+    for key, (counted,) in grouped(stated("gene_depth_anomalies", site), "gene_id", "run_id").items():
+        (call,) = calls[key]
+        assert call["observed"] == counted["observed"] and call["expected"] > 0
+        assert 0 <= call["copy_number"] <= 6 and 1 / 7 <= call["confidence"] <= 1

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from readloom.execution import shared_folder
+from readloom.execution import checkpoint, shared_folder, stage
 from readloom.plans.alignments import mark_duplicate_pairs, store_sorted_alignments
 from readloom.plans.genome import load_genome, prepare_genome
 from readloom.plans.quality import read_qc_verdicts
@@ -29,6 +29,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_scratch_data_goes_where_the_session_says(spark, tmp_path):
+    before = spark.conf.get("spark.checkpoint.dir")
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set("spark.checkpoint.dir", tmp_path.as_uri())
+    try:
+        assert checkpoint(spark.range(3)).count() == stage(spark.range(3)).count() == 3
+    finally:
+        spark.conf.set("spark.checkpoint.dir", before)
+    assert len(list(tmp_path.glob("*/rdd-*"))) == len(list(tmp_path.glob("stage-*"))) == 1
+
+
 def test_a_stop_leaves_the_old_snapshot_whole(spark, out):
     table = Outputs(spark, out).snapshots("table")
     table.write(spark.range(3))
