@@ -26,7 +26,7 @@ def count_letters(seq: Column | str, letters: str) -> Column:
 def tandem_share(seq: str, word: int = 12) -> Column:
     """The share of a sequence's consecutive words that recur within it, as those of a tandem repeat do."""
     words = f"regexp_extract_all({seq}, '.{{{word}}}', 0)"
-    recurring = f"filter({words}, word -> locate(word, {seq}, instr({seq}, word) + 1) > 0)"
+    recurring = f"filter({words}, word -> contains(substring({seq}, instr({seq}, word) + 1), word))"
     return F.expr(f"size({recurring}) / greatest(length({seq}) div {word}, 1)")
 
 

@@ -42,6 +42,12 @@ def test_a_restarted_monitor_ends_at_the_batch_result(spark, odd_site, tmp_path,
     assert_same_rows(rows_of(monitor.read(spark, str(tmp_path))), rows_of(expected))
 
 
+def test_large_state_goes_to_disk_without_changing_the_session(spark, odd_site, tmp_path):
+    before = spark.conf.getAll
+    deliver(spark, MONITORS["pair_mates"], pq.read_table(f"{odd_site}/raw_reads.parquet"), tmp_path)
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text() and spark.conf.getAll == before
+
+
 def test_the_streamed_summary_holds_accepted_records_and_quarantines_the_rest(spark, odd_site, tmp_path):
     deliver(spark, METRICS_SUMMARY, pq.read_table(f"{odd_site}/metric_files.parquet"), tmp_path)
     summary = current_summary(spark, str(tmp_path))
