@@ -62,10 +62,10 @@ def _job(name: str, data_dir: str, out: str | None, save: str | None) -> None:
         result.show(truncate=60)
 
 
-def _follow(name: str, landing: str, out: str, every: str | None, json_files: bool) -> None:
+def _follow(name: str, landing: str, out: str, json_files: bool, **options) -> None:
     monitor = MONITORS[name]
     watch = watch_text_files if json_files else monitor.watch
-    monitor.start(watch(_session(), landing), out, every).awaitTermination()
+    monitor.start(watch(_session(), landing), out, **options).awaitTermination()
 
 
 def _list() -> None:
@@ -101,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("landing", help="the folder to watch")
     follow.add_argument("out", help="the folder for the monitor's table and checkpoint")
     follow.add_argument("--every", help="an interval such as '1 minute'; by default catch up and stop")
+    follow.add_argument("--state-partitions", type=int, help="fixed at the first start; by default as for shuffles")
     follow.add_argument("--json-files", action="store_true", help="for monitors of records: watch RUN.json files")
     follow.set_defaults(command=_follow)
 

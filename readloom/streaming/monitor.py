@@ -5,8 +5,8 @@ result allows it, so it stays small all the same.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +33,19 @@ def _unchanged(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, unless the session says otherwise."""
-    unset = [key for key in _ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _ON_DISK[key])
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A query that starts in it keeps its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
@@ -60,12 +63,21 @@ class Monitor(ABC):
         """The Parquet files that land in a folder, as this job's input stream."""
         return spark.readStream.schema(TABLES[self.table]).options(maxFileAge=ANY_FILE_AGE, **options).parquet(folder)
 
-    def start(self, stream: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
-        """Process new rows ``every`` interval, or by default catch up with what has arrived and stop."""
+    def start(
+        self, stream: DataFrame, out: str, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process new rows ``every`` interval, or by default catch up with what has arrived and stop.
+
+        Every batch commits each of the ``state_partitions``, and the first start fixes their number for good.
+        By default it is the session's number of shuffle partitions.
+        """
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _ON_DISK.items() if self.has_large_state}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self._writer(self.track(stream), f"{out}/table").option("checkpointLocation", f"{out}/checkpoint")
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_on_disk(stream.sparkSession) if self.has_large_state else nullcontext():
-            return writer.start()
+        with _session_settings(spark, settings):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     @abstractmethod
     def read(self, spark: SparkSession, out: str) -> DataFrame:

@@ -19,11 +19,12 @@ from tests.compare import assert_same_rows, rows_of
 from tests.odd_site import MAY, write_site
 
 
-def deliver(spark, monitor, rows, folder: Path) -> None:
+def deliver(spark, monitor, rows, folder: Path, **options) -> None:
     landing = folder / "landing"
     landing.mkdir(exist_ok=True)
     pq.write_table(rows, landing / f"{len(list(landing.iterdir()))}.parquet")
-    monitor.start(monitor.watch(spark, str(landing), maxFilesPerTrigger="1"), str(folder)).awaitTermination()
+    stream = monitor.watch(spark, str(landing), maxFilesPerTrigger="1")
+    monitor.start(stream, str(folder), **options).awaitTermination()
 
 
 @pytest.mark.parametrize("name", MONITORS)
@@ -44,7 +45,8 @@ def test_a_restarted_monitor_ends_at_the_batch_result(spark, odd_site, tmp_path,
 
 def test_large_state_goes_to_disk_without_changing_the_session(spark, odd_site, tmp_path):
     before = spark.conf.getAll
-    deliver(spark, MONITORS["pair_mates"], pq.read_table(f"{odd_site}/raw_reads.parquet"), tmp_path)
+    deliver(spark, MONITORS["pair_mates"], pq.read_table(f"{odd_site}/raw_reads.parquet"), tmp_path, state_partitions=2)
+    assert {path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")} == {"0", "1"}
     assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text() and spark.conf.getAll == before
 
 
