@@ -12,7 +12,7 @@ from readloom.operators.pairs import find_duplicates, judge_pairs, with_duplicat
 from readloom.operators.run_records import RunStatistics
 from readloom.operators.structure import cluster_discordant_pairs
 from readloom.plans.genome import load_genome
-from readloom.sinks.commits import write_by_run
+from readloom.sinks.commits import gather_runs, write_by_run
 from readloom.sinks.outputs import Outputs
 from readloom.sinks.reports import write_reports
 from readloom.sources.reports import (
@@ -91,7 +91,7 @@ def mark_duplicate_pairs(spark: SparkSession, data_dir: str, out: str | None = N
     alignments = _alignments(spark, data_dir)
     duplicates = find_duplicates(alignments)
     with Outputs.at(spark, out).snapshots("marked_alignments").replace() as folder:
-        write_by_run(with_duplicate_flags(alignments, duplicates).hint("rebalance", "run_id"), folder)
+        write_by_run(gather_runs(with_duplicate_flags(alignments, duplicates)), folder)
     return duplicates
 
 

@@ -17,6 +17,7 @@ from readloom.execution import broadcast_if_small, empty_table
 from readloom.paths import exists, list_folder, open_uri, qualify, write_atomically
 
 _POINTER = "CURRENT"
+_SALTS = 8
 
 
 def _version_name() -> str:
@@ -29,6 +30,12 @@ def run_folder() -> Column:
     return F.expr(r"if(run_id RLIKE r'\A[A-Za-z0-9._-]{1,100}\z', run_id, md5(run_id))")
 
 
+def gather_runs(df: DataFrame) -> DataFrame:
+    """Bring scattered runs together for writing. Each is salted, and split further by Spark if still large."""
+    salted = df.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.hint("rebalance", "run_id", "_salt").drop("_salt")
+
+
 def write_by_run(df: DataFrame, path: str) -> None:
     """Write Parquet with one folder per run. Each task writes a file per run, so it should hold few of them."""
     df.withColumn("run", run_folder()).write.partitionBy("run").parquet(path, compression="zstd")
