@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from itertools import groupby
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.paths import make_folder, open_uri, qualify, safe_file_name, write_atomically
@@ -19,14 +20,17 @@ def write_files(texts: DataFrame, folder: str, keep_existing: bool = False) -> N
     uri = qualify(texts.sparkSession, folder)
     make_folder(uri)
 
-    def write_partition(rows: Iterator[Row]) -> None:
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, location = open_uri(uri)
-        for file_name, pieces in groupby(rows, key=lambda row: row.file_name):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for file_name, pieces in groupby(rows, key=lambda row: row["file_name"]):
             name = safe_file_name(file_name)
             if not keep_existing or files.get_file_info(f"{location}/{name}").type == fs.FileType.NotFound:
-                write_atomically(files, location, name, (piece.body for piece in pieces))
+                write_atomically(files, location, name, (piece["body"] for piece in pieces))
+        return iter(())
 
-    texts.select("file_name", "body").foreachPartition(write_partition)
+    writes = texts.select("file_name", "body").mapInArrow(write_partition, "file_name string")
+    writes.write.format("noop").mode("append").save()
 
 
 def write_ordered_parts(df: DataFrame, folder: str, file_name: Column, text: Column, order: list[str]) -> None:

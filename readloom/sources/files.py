@@ -1,14 +1,17 @@
 """Folders of files as tables: their listing, their whole contents, or their numbered lines."""
 
+from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_if_small, empty_table, stage
-from readloom.paths import exists, list_folder
+from readloom.execution import broadcast_if_small, checkpoint, empty_table, shuffle_tasks, stage
+from readloom.paths import exists, list_folder, open_uri, qualify
 from readloom.schemas import TABLES
 
 # By default a stream would pass over a file that lands with a time more than a week behind the newest.
@@ -35,20 +38,35 @@ def _as_text(files: DataFrame) -> DataFrame:
     return files.selectExpr("file_name", "make_valid_utf8(string(content)) AS body", "modified_at")
 
 
+def _entries_of(folders: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
+    """What lies in the folders named by ``file_path``, as rows of ``store_files`` with ``is_file``."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_uri(root_uri)
+        paths = (f"{root}/{path}" for batch in batches for path in batch["file_path"].to_pylist())
+        selectors = (fs.FileSelector(path, allow_not_found=True, recursive=recursive) for path in paths)
+        for entries in batched((entry for selector in selectors for entry in files.get_file_info(selector)), 10_000):
+            columns = {
+                "file_path": [entry.path[len(root) + 1 :] for entry in entries],
+                "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+                "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
+                "is_file": [entry.is_file for entry in entries],
+            }
+            yield pa.record_batch(columns)
+
+    return folders.select("file_path").mapInArrow(list_folders, f"{TABLES['store_files']}, is_file boolean")
+
+
 def list_files(spark: SparkSession, root: str, *folders: str) -> DataFrame:
-    """``(file_path, size_bytes, modified_at)`` of all files below some folders; paths start at ``root``."""
-    found = {
-        f"{folder}/{path}": entry
-        for folder in folders
-        for path, entry in list_folder(spark, f"{root}/{folder}", recursive=True).items()
-        if entry.is_file
-    }
-    listing = {
-        "file_path": pa.array(list(found), pa.string()),
-        "size_bytes": pa.array([entry.size for entry in found.values()], pa.int64()),
-        "modified_at": pa.array([entry.mtime for entry in found.values()], pa.timestamp("us", "UTC")),
-    }
-    return spark.createDataFrame(pa.table(listing), TABLES["store_files"])
+    """``(file_path, size_bytes, modified_at)`` of all files below some folders; paths start at ``root``.
+
+    The executors walk the subfolders, of which every run has one, in parallel. The listing is stored, so that
+    all its readers see the same moment.
+    """
+    uri, named = qualify(spark, root), spark.createDataFrame(pa.table({"file_path": folders}))
+    top = checkpoint(_entries_of(named, uri, recursive=False))
+    below = _entries_of(top.where("NOT is_file").repartition(shuffle_tasks(top), "file_path"), uri, recursive=True)
+    return checkpoint(top.union(below).where("is_file").drop("is_file"))
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
