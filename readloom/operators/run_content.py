@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_if_small, checkpoint, spread
+from readloom.execution import broadcast_if_small, checkpoint, shuffle_tasks, spread
 from readloom.functions.kmers import NO_KMER, SEED_LENGTH, explode_kmers, kmer_codes, kmer_text
 from readloom.functions.letters import letters_of, slices
 from readloom.functions.tallies import group_rows
@@ -16,6 +16,7 @@ from readloom.functions.tallies import group_rows
 SKETCH_BITS = 14
 SIGNATURE_BANDS = 256
 BAND_ROWS = 4
+BLOCK_MEMBERS = 256
 
 # 2^64 over the golden ratio, the usual factor of multiplicative hashing.
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -128,12 +129,48 @@ def _minimum_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"run_id": pa.repeat(run_id, slots), "slot": np.arange(slots), "least": least})
 
 
-def similar_runs(reads: DataFrame, min_similarity: float = 0.35) -> DataFrame:
+def _telling_bands(contents: DataFrame, min_similarity: float) -> DataFrame:
+    """``(content, bucket)`` for the bands of each signature that can point to a similar one.
+
+    A signature's most widespread values, up to the share ``min_similarity``, cannot make a pair similar by
+    themselves (prefix filtering, Chaudhuri et al. 2006). Bands of only those are left out, so an organelle or
+    contaminant that many runs carry fills no bucket. So are bands with a value that no other signature has.
+    """
+    values = contents.selectExpr("content", "posexplode(signature) AS (slot, least)")
+    shared = broadcast_if_small(values.groupBy("slot", "least").count().where("count > 1"))
+    spread_rank = "row_number() OVER (PARTITION BY content ORDER BY count DESC, slot)"
+    return (
+        values.join(shared, ["slot", "least"])
+        .selectExpr("*", f"{spread_rank} >= {int(min_similarity * SIGNATURE_BANDS * BAND_ROWS)} AS is_rare")
+        .groupBy("content", F.expr(f"slot div {BAND_ROWS}"))
+        .agg(
+            F.expr("bit_xor(xxhash64(slot, least)) AS bucket"),
+            F.expr(f"count(*) = {BAND_ROWS} AND bool_or(is_rare) AS is_telling"),
+        )
+        .where("is_telling")
+        .select("content", "bucket")
+    )
+
+
+def _candidates(members: DataFrame, block_members: int) -> DataFrame:
+    """The contents ``a`` below ``b`` that share a bucket. A full bucket is split into blocks, two to a task."""
+    sizes = members.groupBy("bucket").count().where("count > 1")
+    sized = members.join(sizes, "bucket").selectExpr("content", "bucket", f"count div {block_members} + 1 AS blocks")
+
+    def side(name: str, own: str, other: str) -> DataFrame:
+        visits = (f"pmod(content, blocks) AS {own}", f"explode(sequence(0, blocks - 1)) AS {other}")
+        return sized.selectExpr(f"content AS {name}", "bucket", *visits).repartition(shuffle_tasks(members), *cell)
+
+    cell = ["bucket", "x", "y"]
+    met = side("a", "x", "y").join(side("b", "y", "x").hint("merge"), cell)
+    return met.where("a < b").select("a", "b").distinct()
+
+
+def similar_runs(reads: DataFrame, min_similarity: float = 0.35, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """Pairs of runs whose sets of sequences have a high Jaccard ``similarity``, estimated by MinHash.
 
-    Only signatures that agree on a whole band are compared. A pair at 0.5 misses every band less than once in
-    ten million times, while a sequence that all runs share brings none together. Exact copies of a run are
-    compared as one, and are told apart only to be listed.
+    Only signatures that agree on a whole band are compared; a pair at 0.5 misses every band less than once in
+    100,000 times. Exact copies of a run are compared as one, and are told apart only to be listed.
     """
     digests = reads.where("seq != ''").selectExpr("run_id", "xxhash64(upper(seq)) AS digest")
     runs = checkpoint(
@@ -146,18 +183,10 @@ def similar_runs(reads: DataFrame, min_similarity: float = 0.35) -> DataFrame:
         .withColumn("content", F.xxhash64("signature"))
     )
     contents, names = runs.select("content", "signature").distinct(), runs.select("content", "run_id")
-    buckets = f"""
-        explode(transform(sequence(0, {SIGNATURE_BANDS - 1}),
-                          band -> xxhash64(band, slice(signature, band * {BAND_ROWS} + 1, {BAND_ROWS}))))
-    """
-    members = contents.selectExpr("content", buckets)
     agreeing = "size(filter(zip_with(signature_a, signature_b, (x, y) -> x = y), same -> same))"
     similar = (
-        members.toDF("a", "bucket")
-        .join(members.toDF("b", "bucket").hint("merge"), "bucket")
-        .where("a <= b")
-        .select("a", "b")
-        .distinct()
+        _candidates(checkpoint(_telling_bands(contents, min_similarity)), block_members)
+        .union(names.selectExpr("content AS a", "content AS b").distinct())
         .join(contents.toDF("a", "signature_a"), "a")
         .join(contents.toDF("b", "signature_b"), "b")
         .selectExpr("a", "b", f"{agreeing} / size(signature_a) AS similarity")

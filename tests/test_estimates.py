@@ -7,7 +7,8 @@ from itertools import combinations
 
 import pytest
 
-from readloom.operators.run_content import genome_share
+from readloom.operators import run_content
+from readloom.operators.run_content import genome_share, similar_runs
 from readloom.plans import reads
 from readloom.plans.alignments import approx_insert_quantiles
 from readloom.plans.genome import load_searchable_genome
@@ -83,6 +84,24 @@ def test_resubmitted_runs_at_every_degree_of_overlap(spark, tmp_path):
     assert_resubmissions_found(spark, write_site(tmp_path, raw_reads=rows))
 
 
+def test_a_full_bucket_of_near_copies_is_split_without_losing_a_pair(spark, tmp_path):
+    rows = [(f"run{run:02}", "r", 1, bases(n, 30), None) for run in range(30) for n in range(60) if n != run]
+    table = Site(spark, write_site(tmp_path, raw_reads=rows)).table("raw_reads")
+    found = similar_runs(table, block_members=4).collect()
+    assert sorted(row[:2] for row in found) == list(combinations(sorted({row[0] for row in rows}), 2))
+
+
+def test_a_contaminant_of_all_runs_brings_none_together(spark, tmp_path, monkeypatch):
+    contaminant = [bases(n, 30) for n in range(25)]
+    own = {f"run{run:02}": [bases((run, n), 30) for n in range(75)] for run in range(60)}
+    own["again"] = own["run00"][:60]
+    rows = [(run, "r", 1, seq, None) for run, sequences in own.items() for seq in sequences + contaminant]
+    compared, find = [], run_content._candidates
+    monkeypatch.setattr(run_content, "_candidates", lambda *given: compared.append(find(*given)) or compared[0])
+    assert_resubmissions_found(spark, write_site(tmp_path, raw_reads=rows))
+    assert compared[0].count() == 1
+
+
 def test_mapping_screen(spark, site):
     seeds = {canonical_kmers(row["kmer"])[0] for row in stated("seed_index", site)}
     exact = {
