@@ -57,15 +57,19 @@ def measure_bytes(stored: DataFrame) -> int:
     return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Checkpoint a join side and broadcast it if its measured size allows.
+def broadcast_stored(stored: DataFrame) -> DataFrame:
+    """Broadcast a stored join side if its measured size allows.
 
     Otherwise it joins by a plain shuffle, in which adaptive execution can split the other side's hot keys.
     """
-    stored = checkpoint(df)
     return F.broadcast(stored) if measure_bytes(stored) <= BROADCAST_BYTES else stored
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """:func:`broadcast_stored` for a join side that has yet to be computed."""
+    return broadcast_stored(checkpoint(df))
+
+
 def shuffle_tasks(df: DataFrame) -> int:
     """The session's number of shuffle partitions. Naming it keeps small but costly input from being coalesced."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_if_small, checkpoint
+from readloom.execution import broadcast_stored, checkpoint, concurrently
 from readloom.functions.kmers import kmer_text
 from readloom.operators.genome import Genome, describe_contigs, parse_genome
 from readloom.operators.seeding import build_seed_index, for_lookup
@@ -45,7 +45,7 @@ class PreparedGenome:
     @cached_property
     def genome(self) -> Genome:
         """The stored catalogue and tiles."""
-        contigs = broadcast_if_small(self._part("contigs", lambda: self._parsed.contigs))
+        contigs = broadcast_stored(self._part("contigs", lambda: self._parsed.contigs))
         return Genome(contigs, self._part("tiles", lambda: self._parsed.tiles))
 
     @cached_property
@@ -53,6 +53,13 @@ class PreparedGenome:
         """The stored seed index."""
         return self._part("seeds", lambda: build_seed_index(self.genome))
 
+    @cached_property
+    def searchable(self) -> tuple[Genome, DataFrame]:
+        """The genome and its index, both measured and ready to be joined with reads."""
+        genome = self.genome
+        index, _ = concurrently(self.site.spark, lambda: for_lookup(self.index), lambda: genome.tile_lookup)
+        return genome, index
+
 
 def prepare_genome(
     spark: SparkSession, data_dir: str, out: str | None = None, genome_path: str | None = None
