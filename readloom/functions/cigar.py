@@ -9,6 +9,10 @@ _WELL_FORMED = r"cigar RLIKE r'\A(?:[0-9]{1,9}+[MIDNSHP=X])++\z'"
 # Most records are one unbroken match, which needs no walk over the operations.
 _UNBROKEN = r"cigar RLIKE r'\A[0-9]{1,9}M\z'"
 _UNBROKEN_LENGTH = "bigint(substring_index(cigar, 'M', 1))"
+_OPERATIONS = """
+    transform(regexp_extract_all(cigar, '[0-9]+.', 0),
+              op -> struct(bigint(left(op, length(op) - 1)) AS n, right(op, 1) AS kind))
+"""
 
 
 def _summed_lengths(cigar: str, operations: str) -> str:
@@ -55,8 +59,7 @@ def matched_blocks() -> Column:
         if({_UNBROKEN},
            array(struct(pos AS block_pos, 1L AS read_pos, {_UNBROKEN_LENGTH} AS block_length)),
            aggregate(
-               transform(regexp_extract_all(cigar, '[0-9]+.', 0),
-                         op -> struct(bigint(left(op, length(op) - 1)) AS n, right(op, 1) AS kind)),
+               {_OPERATIONS},
                struct(pos AS on_genome, 1L AS on_read, CAST(array() AS
                    array<struct<block_pos: bigint, read_pos: bigint, block_length: bigint>>) AS blocks),
                (walk, op) -> struct(
@@ -68,3 +71,22 @@ def matched_blocks() -> Column:
                       walk.blocks) AS blocks),
                walk -> walk.blocks))
     """)
+
+
+def gaps() -> Column:
+    """The insertions and deletions of an aligned record.
+
+    An array of ``(kind, gap_length, bases_before)``; the last counts the read's bases left of the gap.
+    """
+    return F.expr(f"""
+        aggregate(
+            {_OPERATIONS},
+            struct(0L AS on_read, CAST(array() AS
+                array<struct<kind: string, gap_length: bigint, bases_before: bigint>>) AS gaps),
+            (walk, op) -> struct(
+                walk.on_read + if(contains('MIS=X', op.kind), op.n, 0) AS on_read,
+                if(contains('ID', op.kind) AND op.n > 0,
+                   array_append(walk.gaps, struct(op.kind AS kind, op.n AS gap_length, walk.on_read AS bases_before)),
+                   walk.gaps) AS gaps),
+            walk -> walk.gaps)
+    """)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readloom.functions.cigar import cigar_length, is_aligned
+from readloom.functions.cigar import cigar_length, gaps, is_aligned
 from readloom.functions.dna import quality_sum
 from readloom.functions.flags import (
     DUPLICATE,
@@ -22,6 +22,7 @@ from readloom.functions.flags import (
     SUPPLEMENTARY,
     UNMAPPED,
     flag_test,
+    mate_number,
 )
 from readloom.operators.grids import report_grid
 
@@ -42,6 +43,14 @@ _BOTH_MAPPED = flag_test(PAIRED, NOT_PRIMARY | UNMAPPED | MATE_UNMAPPED)
 _OTHER_CONTIG = f"{_BOTH_MAPPED} AND contig != mate_contig"
 # Mate 1 stands for its pair, so that the mate's own record is not needed.
 _STANDS_FOR_PAIR = f"{_BOTH_MAPPED} AND {flag_test(FIRST_MATE)} AND contig = mate_contig"
+_PAIR_SIZE = f"abs(greatest(tlen, {-(2**63 - 1)}))"
+_OPPOSED = f"{flag_test(REVERSE)} != {flag_test(MATE_REVERSE)}"
+_FACES_INWARD = f"if({flag_test(REVERSE)}, mate_pos <= pos, pos <= mate_pos)"
+_ORIENTATION_COUNTS = (
+    f"count_if({_STANDS_FOR_PAIR} AND {_OPPOSED} AND {_FACES_INWARD}) AS inward_pairs",
+    f"count_if({_STANDS_FOR_PAIR} AND {_OPPOSED} AND NOT {_FACES_INWARD}) AS outward_pairs",
+    f"count_if({_STANDS_FOR_PAIR} AND NOT {_OPPOSED}) AS same_strand_pairs",
+)
 
 # The categories of a flag report, in the order and with the labels of its lines.
 FLAG_CATEGORIES = {
@@ -89,9 +98,7 @@ def flag_totals(alignments: DataFrame) -> DataFrame:
 
 def summarise_reads(alignments: DataFrame) -> DataFrame:
     """Lengths, bases, mean quality, ambiguous placements and pair orientations of each run's primary records."""
-    mapped, reverse = flag_test(lacks=UNMAPPED), flag_test(REVERSE)
-    opposed = f"{reverse} != {flag_test(MATE_REVERSE)}"
-    faces_inward = f"if({reverse}, mate_pos <= pos, pos <= mate_pos)"
+    mapped = flag_test(lacks=UNMAPPED)
     figures = (
         "count(*) AS read_count",
         "coalesce(sum(length(seq)), 0) AS total_bases",
@@ -101,9 +108,7 @@ def summarise_reads(alignments: DataFrame) -> DataFrame:
         "bround(sum(length(seq)) / nullif(count(seq), 0)) AS average_read_length",
         "try_divide(sum(quality), sum(length(qual))) AS mean_quality",
         f"count_if({mapped} AND mapq = 0) AS mapq0_reads",
-        f"count_if({_STANDS_FOR_PAIR} AND {opposed} AND {faces_inward}) AS inward_pairs",
-        f"count_if({_STANDS_FOR_PAIR} AND {opposed} AND NOT {faces_inward}) AS outward_pairs",
-        f"count_if({_STANDS_FOR_PAIR} AND NOT {opposed}) AS same_strand_pairs",
+        *_ORIENTATION_COUNTS,
     )
     return (
         alignments.where(flag_test(lacks=NOT_PRIMARY))
@@ -113,20 +118,55 @@ def summarise_reads(alignments: DataFrame) -> DataFrame:
     )
 
 
-def indel_lengths(alignments: DataFrame) -> DataFrame:
-    """The ``insertions`` and ``deletions`` of each ``indel_length`` in a run's aligned primary records."""
+def confidence_histogram(alignments: DataFrame) -> DataFrame:
+    """A run's mapped primary records per ``mapq``, and the share of them that a filter at that value keeps."""
+    run = "PARTITION BY run_id"
+    kept = f"sum(read_count) OVER ({run} ORDER BY mapq DESC) / sum(read_count) OVER ({run}) AS share_at_least"
+    return (
+        alignments.where(flag_test(lacks=NOT_PRIMARY | UNMAPPED))
+        .groupBy("run_id", "mapq")
+        .agg(F.expr("count(*) AS read_count"))
+        .selectExpr("*", kept)
+    )
+
+
+def _count_indels(alignments: DataFrame, *keys: Column) -> DataFrame:
+    """The ``insertions`` and ``deletions`` in a run's aligned primary records, per ``keys``."""
     return (
-        alignments.where(F.expr(flag_test(lacks=NOT_PRIMARY)) & is_aligned())
-        .selectExpr("run_id", "explode(regexp_extract_all(cigar, '[1-9][0-9]*+[ID]', 0)) AS indel")
-        .groupBy("run_id", F.expr("bigint(left(indel, length(indel) - 1)) AS indel_length"))
-        .agg(F.expr("count_if(indel LIKE '%I') AS insertions"), F.expr("count_if(indel LIKE '%D') AS deletions"))
+        alignments.where(F.expr(f"{flag_test(lacks=NOT_PRIMARY)} AND cigar RLIKE '[ID]'") & is_aligned())
+        .select("run_id", "flag", cigar_length("MIS=X").alias("read_length"), F.inline(gaps()))
+        .groupBy("run_id", *keys)
+        .agg(F.expr("count_if(kind = 'I') AS insertions"), F.expr("count_if(kind = 'D') AS deletions"))
     )
 
 
+def indel_lengths(alignments: DataFrame) -> DataFrame:
+    """Each run's insertions and deletions per ``indel_length``."""
+    return _count_indels(alignments, F.col("gap_length").alias("indel_length"))
+
+
+def indel_cycles(alignments: DataFrame) -> DataFrame:
+    """Each run's insertions and deletions per ``mate`` and ``base_pos`` in the read as it was sequenced.
+
+    An insertion counts at its first base, and a deletion at the base that was read next.
+    """
+    bases_after = "read_length - bases_before - if(kind = 'I', gap_length, 0)"
+    base_pos = F.expr(f"if({flag_test(REVERSE)}, {bases_after}, bases_before) + 1 AS base_pos")
+    return _count_indels(alignments, mate_number().alias("mate"), base_pos)
+
+
 def pair_sizes(alignments: DataFrame) -> DataFrame:
     """``(run_id, size)`` for each pair with both mates on one contig."""
-    size = f"abs(greatest(tlen, {-(2**63 - 1)})) AS size"
-    return alignments.where(_STANDS_FOR_PAIR).selectExpr("run_id", size)
+    return alignments.where(_STANDS_FOR_PAIR).selectExpr("run_id", f"{_PAIR_SIZE} AS size")
+
+
+def orientations_by_size(alignments: DataFrame) -> DataFrame:
+    """Per run and capped ``insert_size``: the ``pairs`` on one contig, and how their mates face each other."""
+    return (
+        alignments.where(_STANDS_FOR_PAIR)
+        .groupBy("run_id", F.expr(f"least({_PAIR_SIZE}, {INSERT_CAP}) AS insert_size"))
+        .agg(F.expr("count(*) AS pairs"), *map(F.expr, _ORIENTATION_COUNTS))
+    )
 
 
 def insert_histogram(alignments: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from readloom.execution import checkpoint, concurrently, spread
 from readloom.models.abundance import share_multimapped
 from readloom.models.run_fits import calibrate_qualities, fit_insert_mixtures
 from readloom.operators import alignment_stats
+from readloom.operators.alignment_checks import pair_breaches, record_breaches
 from readloom.operators.mismatches import mismatches_by_cycle, mismatches_by_quality
 from readloom.operators.pairs import find_duplicates, judge_pairs, with_duplicate_flags
 from readloom.operators.run_records import RunStatistics
@@ -50,6 +51,28 @@ def indel_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment_stats.indel_lengths(_alignments(spark, data_dir))
 
 
+def indels_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each run's insertions and deletions by sequencing cycle; a peak is the instrument's, not the plant's."""
+    return alignment_stats.indel_cycles(_alignments(spark, data_dir))
+
+
+def mapq_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each run's distribution of mapping quality, and what a filter at each value would keep."""
+    return alignment_stats.confidence_histogram(_alignments(spark, data_dir))
+
+
+def insert_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each run's pairs by insert size and orientation, which shows read-through and mate-pair libraries."""
+    return alignment_stats.orientations_by_size(_alignments(spark, data_dir))
+
+
+def audit_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check stored alignments before they are reused, to find cut-off or doubled runs and those of another genome."""
+    site = Site(spark, data_dir)
+    alignments = site.table("alignments")
+    return record_breaches(alignments, load_genome(site).contigs).union(pair_breaches(alignments))
+
+
 def approx_insert_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the insert-size percentiles of each run and of the cohort, to see the tails that means hide."""
     return alignment_stats.insert_quantiles(_alignments(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readloom.execution import checkpoint
 from readloom.operators.ordering import block_of, running_totals
 from readloom.operators.per_run import apply_to_runs
-from readloom.operators.progress import failures_by_cause, needed_stages, reconcile, unresolved_failures
+from readloom.operators.progress import failures_by_cause, needed_stages, reconcile, unresolved_failures, work_folders
 from readloom.sinks.outputs import Outputs
 from readloom.sources.manifest import SAMPLE_FIELD, first_listings, limit_listings, mark_first_listings
 from readloom.sources.records import finished_runs, published_records
@@ -104,3 +104,10 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which commands and exit codes cause failures, and how many of the runs they hit are still open."""
     site = Site(spark, data_dir)
     return failures_by_cause(site.table("failure_log"), finished_runs(site.table("metric_files")))
+
+
+def work_folder_usage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Show the space that each run's downloads and read files take, and which of them are no longer needed."""
+    site = Site(spark, data_dir)
+    finished = finished_runs(Outputs.at(spark, out).with_published(site.table("metric_files")))
+    return work_folders(site.table("store_files"), finished)

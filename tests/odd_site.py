@@ -325,6 +325,7 @@ def _store_files() -> list[tuple]:
     paths += [f"work/{run}/fastq/{run}_{mate}.fastq" for run in ("fresh", "mapped", ODD_RUN) for mate in (1, 2)]
     paths += ["work/single/fastq/single_1.fastq", "work/single/fastq/fresh_2.fastq", "work/spots/sra/spots/spots.sra"]
     paths += ["work/single/sra/single", "work/blank/sra/blank/part/1", "work/short/sra/shorter/short.sra"]
+    paths += ["work/done0/tmp/sort.0001", "work//stray", "work/stray"]
     return [(path, n or None, MAY + timedelta(hours=n * 7 % 11)) for n, path in enumerate(paths)]
 
 
