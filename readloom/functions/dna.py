@@ -1,11 +1,13 @@
 """Expressions over base sequences and their quality strings."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DoubleType, LongType
 
-from readloom.functions.letters import letters_of
+from readloom.functions.kmers import packed_windows
+from readloom.functions.letters import CACHED_BYTES, Letters, letters_of, slices
 
 PHRED_OFFSET = 33
 
@@ -24,10 +26,26 @@ def count_letters(seq: Column | str, letters: str) -> Column:
 
 
 def tandem_share(seq: str, word: int = 12) -> Column:
-    """The share of a sequence's consecutive words that recur within it, as those of a tandem repeat do."""
-    words = f"regexp_extract_all({seq}, '.{{{word}}}', 0)"
-    recurring = f"filter({words}, word -> contains(substring({seq}, instr({seq}, word) + 1), word))"
-    return F.expr(f"size({recurring}) / greatest(length({seq}) div {word}, 1)")
+    """The share of a sequence's consecutive words that recur within it, as those of a tandem repeat do.
+
+    Letters that are no base count as A.
+    """
+
+    def shares(letters: Letters) -> np.ndarray:
+        owners, offsets = letters.per_letter(np.arange(len(letters.lengths))), letters.offsets()
+        bases = np.concatenate((letters.base_numbers(), np.zeros(word, np.uint8)))
+        words = (owners << 2 * word) | packed_windows(bases & 3, word)[:-1]
+        fits = offsets <= letters.per_letter(letters.lengths - word)
+        ordered = np.append(np.sort(words[fits]), -1)
+        consecutive = np.flatnonzero(fits & (offsets % word == 0))
+        recurs = ordered[np.searchsorted(ordered[:-1], words[consecutive]) + 1] == words[consecutive]
+        return np.bincount(owners[consecutive], recurs, len(letters.lengths)) / np.maximum(letters.lengths // word, 1)
+
+    @F.arrow_udf(DoubleType())
+    def recurring_share(strings: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([shares(letters_of(piece)) for piece in slices(strings, CACHED_BYTES)]))
+
+    return recurring_share(seq)
 
 
 @F.arrow_udf(LongType())

@@ -10,16 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from readloom.functions.letters import NOT_A_BASE, Letters, letters_of, slices
+from readloom.functions.letters import CACHED_BYTES, NOT_A_BASE, Letters, letters_of, slices
 
 SEED_LENGTH = 19
 MAX_KMER_LENGTH = 31
 NO_KMER = -1
 
-_CACHED_BYTES = 1 << 17
 
-
-def _packed_windows(bases: np.ndarray, k: int) -> np.ndarray:
+def packed_windows(bases: np.ndarray, k: int) -> np.ndarray:
     """Pack every ``k`` consecutive two-bit values, doubling the packed width at each step."""
     packed, width = bases, 1
     while width < k:
@@ -33,8 +31,8 @@ def _packed_windows(bases: np.ndarray, k: int) -> np.ndarray:
 def kmer_codes(letters: Letters, k: int) -> np.ndarray:
     """For each letter, ``2 * canonical + flipped`` of the k-mer that starts there, or ``NO_KMER``."""
     bases = np.concatenate((letters.base_numbers(), np.full(k, NOT_A_BASE, np.uint8)))
-    forward = _packed_windows(bases & 3, k)[:-1]
-    backward = _packed_windows(~bases[::-1] & 3, k)[:0:-1]
+    forward = packed_windows(bases & 3, k)[:-1]
+    backward = packed_windows(~bases[::-1] & 3, k)[:0:-1]
     codes = np.minimum(2 * forward, 2 * backward + 1)
     others = np.cumsum(np.concatenate(([False], bases[:-1] == NOT_A_BASE)), dtype=np.int32)
     overhangs = letters.offsets() > letters.per_letter(letters.lengths - k)
@@ -59,7 +57,7 @@ def explode_kmers(df: DataFrame, k: int = SEED_LENGTH, step: int = 1, margin: in
 
     @F.arrow_udf(ArrayType(LongType()))
     def packed_kmers(strings: pa.Array) -> pa.Array:
-        return pa.concat_arrays([code_lists(piece) for piece in slices(strings, _CACHED_BYTES)])
+        return pa.concat_arrays([code_lists(piece) for piece in slices(strings, CACHED_BYTES)])
 
     kept = [name for name in df.columns if name != "seq"]
     # The outer form keeps the optimizer from running the kernel again for a not-empty filter.

@@ -6,6 +6,9 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 
+# Slices of this size keep their per-letter arrays in the processor's cache.
+CACHED_BYTES = 1 << 17
+
 NOT_A_BASE = 4
 _BASE_NUMBERS = np.full(256, NOT_A_BASE, np.uint8)
 _BASE_NUMBERS[list(b"ACGT")] = _BASE_NUMBERS[list(b"acgt")] = range(4)

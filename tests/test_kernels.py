@@ -1,10 +1,13 @@
 """The NumPy kernels against letter-by-letter versions."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from readloom.functions.dna import tandem_share
 from readloom.functions.kmers import NO_KMER, kmer_codes
 from readloom.functions.letters import letters_of, slices
 from readloom.functions.local_alignment import align_arrays
@@ -92,3 +95,30 @@ def test_letters_of_slices_are_their_code_points(texts):
     views = [letters_of(piece) for piece in slices(pa.array(texts, pa.string()), max_bytes=20)]
     sums = [total for view in views for total in view.sums(view.codes).tolist()]
     assert sums == [sum(map(ord, text or "")) for text in texts]
+
+
+@pytest.mark.parametrize("alphabet", ["ACGT", "AC", "AAAAAAAC", "ACGT" * 9 + "N"])
+def test_near_matches_are_settled_only_when_nothing_scores_better(alphabet):
+    draw, cases = random.Random(alphabet), []
+    for _ in range(400):
+        unit = "".join(draw.choices(alphabet, k=draw.choice([3, 11, 24, 130])))
+        window = mutated((unit * 50)[: draw.randint(60, 130)], *draw.sample(range(130), 3))
+        start = draw.randint(0, 25)
+        read = mutated(window[start : start + draw.randint(30, 90)], *draw.sample(range(90), draw.randint(0, 4)))
+        cut = draw.randrange(len(read))
+        cases.append((read[:cut] + draw.choice(["", "", "", "T"]) + read[cut + draw.choice([0, 0, 0, 2]) :], window))
+    for (read, window), found in zip(cases, align_arrays(*map(pa.array, zip(*cases))).to_pylist()):
+        best = best_score(read, window)
+        assert (found is None) == (best < 30)
+        if found:
+            score, first, last, edits, cigar = found.values()
+            assert score == best and replay(read, window, first, cigar) == (best, edits, last)
+
+
+def test_the_tandem_share_counts_the_words_that_recur(spark):
+    sequences = [None, "", "ACGT", "A" * 12, "A" * 13, "N" * 40]
+    sequences += [bases(n, n % 70) + bases(-n, 1 + n % 20) * (n % 7) for n in range(3_000)]
+    table = spark.createDataFrame(pa.table({"seq": sequences})).coalesce(1)
+    for seq, share in table.select("seq", tandem_share("seq")).collect():
+        words = [seq[at : at + 12] for at in range(0, len(seq or "") - 11, 12)]
+        assert share == sum(seq.find(word) != seq.rfind(word) for word in words) / max(len(words), 1)
