@@ -13,6 +13,7 @@ from readloom.sinks.outputs import Outputs
 from readloom.sources.site import Site
 from tests.brute_force import stated
 from tests.compare import assert_same_rows, rows_of
+from tests.odd_site import bases, fasta_lines, mutated, numbered, simulated_pair, write_site
 
 JOBS = all_jobs()
 
@@ -51,6 +52,21 @@ def test_jobs_work_without_any_broadcast(spark, odd_site, nothing_is_small, caps
     assert "Broadcast" not in plan_of(result, capsys)
 
 
+def test_every_copy_of_a_pair_gets_its_lost_mate_without_any_broadcast(spark, tmp_path, nothing_is_small):
+    contig = bases("amplified", 2_000)
+    first, second = simulated_pair(contig, 700, 350, 100)
+    mates = {"seedless": mutated(second, *range(12, 100, 16)), "foreign": bases("foreign", 100)}
+    rows = [
+        (run, f"copy{n}", mate, seq, "I" * 100)
+        for run, lost in mates.items()
+        for n in range(300)
+        for mate, seq in ((1, first), (2, lost))
+    ]
+    site = write_site(tmp_path, genome_lines=numbered(fasta_lines({"c": contig})), raw_reads=rows)
+    found = JOBS["map_paired_reads"](spark, site).where("mate = 2").groupBy("run_id", "flag", "pos").count()
+    assert sorted(found.collect()) == [("foreign", 133, 700, 300), ("seedless", 147, 950, 300)]
+
+
 def test_kmers_count_alike_in_many_buckets(spark, odd_site):
     reads = Site(spark, odd_site).table("raw_reads").repartition(3)
     assert_same_rows(rows_of(kmer_histogram(reads, bucket_bases=300)), stated("kmer_spectrum", odd_site))
