@@ -5,7 +5,8 @@ WITH sequenced AS (
     WHERE is_aligned AND flag & 2304 = 0
 )
 SELECT run_id, mate,
-       1 + coalesce(list_sum([o.n FOR o IN steps[:i - 1] IF o.kind IN ('M', 'I', 'S', '=', 'X')]), 0)::BIGINT AS base_pos,
+       1 + coalesce(list_sum([o.n FOR o IN steps[:i - 1] IF o.kind IN ('M', 'I', 'S', '=', 'X')]), 0)::BIGINT
+           AS base_pos,
        count(*) FILTER (steps[i].kind = 'I') AS insertions, count(*) FILTER (steps[i].kind = 'D') AS deletions
 FROM sequenced
 WHERE steps[i].kind IN ('I', 'D') AND steps[i].n > 0
