@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
             context.setCheckpointDir(configured)
         return configured
     if in_use is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="readloom-"))
     return context.getCheckpointDir()
@@ -50,6 +51,17 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_and_release(df: DataFrame) -> DataFrame:
+    """:func:`stage`, after which Spark drops the shuffle files behind the table at once, not at some later time."""
+    conf = df.sparkSession.conf
+    before = conf.get(_RELEASE_SHUFFLES)
+    conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stage(df)
+    finally:
+        conf.set(_RELEASE_SHUFFLES, before)
+
+
 def measure_bytes(stored: DataFrame) -> int:
     """The size in memory of a stored table of flat columns, counted rather than estimated."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in stored.dtypes if kind == "string"]

@@ -1,11 +1,12 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor 2020).
 
-In each pass every node merges into its neighbour of least hash. That shrinks the graph by a constant
-factor, so even a long chain needs only logarithmically many passes.
+In each pass every task first replaces its share of the edges by stars, and then every node merges into its
+neighbour of least priority. That shrinks the graph by a constant factor, so even a long chain needs only
+logarithmically many passes.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,47 +14,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.execution import stage
+from readloom.functions.hashing import scramble
+from readloom.operators.skew import salted_join
 
-ONE_TASK_EDGES = 1_000_000
+EDGES_PER_TASK = 500_000
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack((batch["a"].to_numpy(), batch["b"].to_numpy())) for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-    edges, root = places.reshape(2, -1), np.arange(len(nodes))
-    while (root[edges[0]] != root[edges[1]]).any():
-        np.minimum.at(root, root[edges].max(axis=0), root[edges].min(axis=0))
+def lowest_connected(edges: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes ``0 .. nodes - 1``, the lowest node that the 2 x n ``edges`` connect it to."""
+    root = np.arange(nodes)
+    while (edges := edges[:, edges[0] != edges[1]]).size:
+        np.minimum.at(root, edges.max(axis=0), edges.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+        edges = root[edges]
+    return root
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _stars(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie each node of a task's edges to the node of least priority that these edges connect it to."""
+    ends = [np.stack((batch["a"].to_numpy(), batch["b"].to_numpy())) for batch in batches]
+    if not ends:
+        return
+    ends = np.hstack(ends).ravel()
+    shuffled = scramble(scramble(ends.view(np.uint64)) + np.uint64(seed)).view(np.int64)
+    priorities, firsts, places = np.unique(shuffled, return_index=True, return_inverse=True)
+    nodes, root = ends[firsts], lowest_connected(places.reshape(2, -1), len(firsts))
+    yield pa.record_batch({"node": nodes, "centre": nodes[root], "priority": priorities[root]})
 
 
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, component)`` for the bigint nodes of the edges ``(a, b)``. A component is named by a member.
 
-    Contraction goes on until a count shows that at most ``one_task_edges`` are left, which one task labels.
+    Edges from a node to itself are ignored.
     """
-    edges, merges = _simple(edges), []
-    for seed in count():
-        if edges.count() <= one_task_edges:
-            break
-        neighbours = edges.selectExpr(
-            "explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS neighbour"
-        )
-        merge = stage(neighbours.groupBy("node").agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS root")))
-        merges.append(merge)
-        moved = edges.join(merge.toDF("a", "root_a"), "a").join(merge.toDF("b", "root_b"), "b")
-        edges = _simple(moved.selectExpr("root_a AS a", "root_b AS b"))
-
-    labels = stage(edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long"))
+    edges, merges = stage(edges.where("a != b").selectExpr("bigint(a) AS a", "bigint(b) AS b")), []
+    while size := edges.count():
+        shares = edges.repartition(-(-size // edges_per_task))
+        stars = stage(shares.mapInArrow(partial(_stars, len(merges)), "node long, centre long, priority long"))
+        merges.append(stage(stars.groupBy("node").agg(F.expr("min_by(centre, priority) AS root"))))
+        # A node is in each task's stars once, and the distinct step leaves a centre one row per neighbouring root.
+        links = stars.join(merges[-1], "node").selectExpr("root AS a", "centre AS node").distinct()
+        moved = links.join(merges[-1], "node").where("a != root")
+        edges = stage(moved.selectExpr("least(a, root) AS a", "greatest(a, root) AS b").distinct())
+
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
-        followed = merge.join(labels.toDF("root", "component"), "root", "left")
+        followed = salted_join(merge, labels.toDF("root", "component"), ["root"], "left")
         # A root that was left without edges is a whole component by itself.
         labels = stage(followed.selectExpr("node", "coalesce(component, root) AS component"))
     return labels

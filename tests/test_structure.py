@@ -13,8 +13,8 @@ from tests.compare import rows_of
 from tests.odd_site import write_site
 
 
-@pytest.mark.parametrize("one_task_edges", [0, 40, 10**6])
-def test_components_of_a_chain_a_star_and_scattered_edges(spark, one_task_edges):
+@pytest.mark.parametrize("edges_per_task", [40, 200, 10**6])
+def test_components_of_a_chain_a_star_and_scattered_edges(spark, edges_per_task):
     draw = random.Random(0)
     edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(1, 200)]
     edges += [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(180)]
@@ -23,7 +23,7 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, one_task_edges)
         if a != b:
             neighbours[a].add(b)
             neighbours[b].add(a)
-    labels = rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"), one_task_edges))
+    labels = rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"), edges_per_task))
     found = [sorted(row["node"] for row in own) for own in grouped(labels, "component").values()]
     assert sorted(found) == sorted(map(sorted, connected_sets(neighbours, neighbours.get)))
 
