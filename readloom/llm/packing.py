@@ -107,22 +107,25 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, order: Sequence[str] =
     Pieces of equal length are placed in ``order``, so the result does not depend on partitioning, and repeated rows
     each get a place. A length that is null or outside ``1 .. window`` is a ``ValueError``. No rows give no rows.
     """
-    stored = stage(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    stored = stage(whole.withColumn("piece_no", F.monotonically_increasing_id()))
     sort_keys = {f"key_{place}": F.col("piece")[name] for place, name in enumerate(order)}
-    stored = stored.withColumns({"length": F.col("piece.length").cast("long"), **sort_keys})
-    lengths = stored.groupBy(F.when(F.col("length").between(1, window), F.col("length"))).count()
+    # Only lengths are ranked, so that the ids of a piece are moved once.
+    narrow = stored.withColumns({"length": F.col("piece.length").cast("long"), **sort_keys}).drop("piece")
+    lengths = narrow.groupBy(F.when(F.col("length").between(1, window), F.col("length"))).count()
     histogram = dict(map(tuple, lengths.collect()))
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {window}")
 
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(histogram, window)))
-    placed = number_rows(stored, ["length"], list(sort_keys)).join(slots, "length")
-    placed = placed.withColumn("slot", F.expr("element_at(filter(slots, slot -> slot.first_rank <= row_no), -1)"))
-    return placed.selectExpr(
-        "piece.*",
+    ranked = number_rows(narrow, ["length"], list(sort_keys)).join(slots, "length")
+    slotted = ranked.withColumn("slot", F.expr("element_at(filter(slots, slot -> slot.first_rank <= row_no), -1)"))
+    places = slotted.selectExpr(
+        "piece_no",
         "slot.first_sequence + (row_no - slot.first_rank) div slot.per_sequence AS sequence_id",
         "slot.first_offset + (row_no - slot.first_rank) % slot.per_sequence * length AS offset",
     )
+    return stored.join(places, "piece_no").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
