@@ -1,11 +1,14 @@
 """Each corpus operator applied to the tables of a data folder, with texts and ids reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readloom.llm import bpe, packing, simhash, substrings
+from readloom.llm import bpe, language, packing, quality_rules, secret_scan, simhash, substrings, top_k, toxicity
 from readloom.llm.tables import read_table
 from readloom.llm.texts import words_of
+from readloom.llm.training import held_out
+
+QUERY_STRIDE = 20
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +22,50 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets of every document; report the count per pattern, a digest of those spans, and all spans."""
+    matched = F.filter("spans", lambda span: span.kind != secret_scan.RANDOM)
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(_listed(matched), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the corpus's languages outside the held-out fold and predict the language of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    guesses = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out())))
+    return guesses.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels outside the held-out fold and score every document."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels.where(~held_out())))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, find among all others the 20 of highest quantised inner product."""
+    vectors = top_k.quantise(read_table(spark, data_dir, "embeddings"))
+    return top_k.top_inner_products(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality rules from the labels outside the held-out fold; report every document's counts and verdict."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    judged = quality_rules.judge_quality(docs, quality_rules.fit_quality_rules(docs, labels.where(~held_out())))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 50-word passage that an earlier document has; report the words lost and a digest of the rest."""
     cleaned = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
