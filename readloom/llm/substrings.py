@@ -66,7 +66,9 @@ def _cut_blocks(min_words: int, anchor_words: int, texts: pa.Array) -> pa.Array:
     window_counts = np.maximum(np.diff(first_words) - min_words + 1, 0)
     windows, rows = ranges(first_words[:-1], window_counts), owners(window_counts)
     anchors = least[windows].view(np.int64)
-    opening = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(anchors, prepend=0) != 0))
+    # A window that is its own anchor is a block by itself, even beside an equal one.
+    continues = (np.diff(rows, prepend=-1) == 0) & (np.diff(anchors, prepend=0) == 0) & (anchor_words < min_words)
+    opening = np.flatnonzero(~continues)
     firsts, rows = windows[opening], rows[opening]
     lengths = np.diff(opening, append=len(windows)) + min_words - 1
     stretches = map(hashes.__getitem__, map(slice, firsts.tolist(), (firsts + lengths).tolist()))
