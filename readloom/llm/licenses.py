@@ -104,9 +104,9 @@ def _nearest_license_files(judged: DataFrame) -> DataFrame:
     best = F.expr(f"min(struct({rank}, license, path, similarity)) AS above")
     governing = judged.where("governs").groupBy(F.col("directory").alias("ancestor")).agg(best)
     directories = judged.select("directory").dropna().distinct()
+    upwards = "transform(sequence(0, size(parts)), depth -> array_join(slice(parts, 1, depth), '/'))"
     ancestors = directories.withColumn("parts", F.expr("array_remove(split(directory, '/'), '')")).selectExpr(
-        "directory",
-        "posexplode(transform(sequence(0, size(parts)), n -> array_join(slice(parts, 1, n), '/'))) AS (depth, ancestor)",
+        "directory", f"posexplode({upwards}) AS (depth, ancestor)"
     )
     candidates = salted_join(stage(ancestors), governing, ["ancestor"])
     return candidates.groupBy("directory").agg(F.expr("max_by(above, depth) AS above"))
