@@ -3,17 +3,14 @@
 Reads with the same candidate contigs behave alike, so the iterations run over those classes, not over reads.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_if_small, checkpoint, stage
+from readloom.execution import checkpoint, stage
 from readloom.functions.cigar import is_aligned
 from readloom.functions.flags import QC_FAILED, SUPPLEMENTARY, flag_test, mate_number
 
 ITERATIONS = 20
-ONE_TASK_ROWS = 1_000_000
 
 
 def _class_members(alignments: DataFrame, contigs: DataFrame) -> DataFrame:
@@ -31,43 +28,18 @@ def _class_members(alignments: DataFrame, contigs: DataFrame) -> DataFrame:
     return members.join(contigs, "contig_id")
 
 
-def _share_in_tasks(members: DataFrame, iterations: int) -> DataFrame:
-    def iterate(rows: pa.Table) -> pa.Table:
-        contig, group = (np.unique(rows[key].to_numpy(), return_inverse=True)[1] for key in ("contig_id", "class_id"))
-        reads, lengths = rows["reads"].to_numpy(), rows["length"].to_numpy()
-        shares = reads / rows["candidates"].to_numpy()
-        for _ in range(iterations):
-            densities = np.bincount(contig, shares)[contig] / lengths
-            shares = reads * (densities / np.bincount(group, densities)[group])
-        return rows.append_column("share", [shares])
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*members.dtypes, ("share", "double")])
-    return members.groupBy("run_id").applyInArrow(iterate, schema)
-
+def share_multimapped(alignments: DataFrame, contigs: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """Per run and contig: its ``unique_reads``, its ``shared_reads``, and the ``estimated_reads`` that are its.
 
-def _share_by_joins(members: DataFrame, iterations: int) -> DataFrame:
+    Each iteration is one join and one aggregation over the classes of all runs, so no run has to fit a task.
+    """
+    members = stage(_class_members(alignments, contigs))
     shared = members.withColumn("share", F.expr("reads / candidates"))
     for _ in range(iterations):
         densities = stage(shared.groupBy("run_id", "contig_id").agg(F.expr("sum(share / length) AS density")))
         shared = members.join(densities, ["run_id", "contig_id"]).selectExpr(
             *members.columns, "reads * (density / sum(density) OVER (PARTITION BY class_id)) AS share"
         )
-    return shared
-
-
-def share_multimapped(
-    alignments: DataFrame, contigs: DataFrame, iterations: int = ITERATIONS, one_task_rows: int = ONE_TASK_ROWS
-) -> DataFrame:
-    """Per run and contig: its ``unique_reads``, its ``shared_reads``, and the ``estimated_reads`` that are its.
-
-    A run whose classes are counted to fill at most ``one_task_rows`` is iterated within one task. Larger runs
-    are iterated by joins, one pass per iteration.
-    """
-    members = _class_members(alignments, contigs)
-    large = broadcast_if_small(members.groupBy("run_id").count().where(F.col("count") > one_task_rows))
-    shared = _share_in_tasks(members.join(large, "run_id", "left_anti"), iterations)
-    if not large.isEmpty():
-        shared = shared.unionByName(_share_by_joins(stage(members.join(large, "run_id", "left_semi")), iterations))
     return shared.groupBy("run_id", "contig").agg(
         F.expr("sum(if(candidates = 1, reads, 0)) AS unique_reads"),
         F.expr("sum(if(candidates > 1, reads, 0)) AS shared_reads"),

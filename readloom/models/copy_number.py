@@ -1,11 +1,14 @@
 """Copy-number calls per gene and run, from read counts in the gene and in the windows beside it.
 
-A window's expected count is the run's density on the contig times a bias that is learned from all other
-runs, which absorbs GC content, repeats and assembly gaps. Counts are negative binomial about that, and
-weigh less in a run whose records come in clumps, as mates and unmarked duplicates do. A hidden Markov chain
-through the windows lets flanks that share a gene's loss or gain add to the evidence.
+A window's expected count is the run's usual density over the whole genome times a bias that is learned from the
+other runs, which absorbs GC content, repeats and assembly gaps. Both are means over just the counts that lie near
+their median, so neither a changed stretch nor a changed run distorts them.
 
-Two copies are normal. Densities are per contig, so the loss or gain of a whole contig is not seen.
+Counts are negative binomial about that, and weigh less in a run whose records come in clumps, as mates and unmarked
+duplicates do. A hidden Markov chain through the windows lets flanks that share a gene's loss or gain add to the
+evidence.
+
+Two copies are normal, and there is no upper limit.
 """
 
 import numpy as np
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from readloom.execution import broadcast_if_small, checkpoint, stage
 from readloom.operators.coverage import counted_records
 from readloom.operators.genes import genes_on_genome
-from readloom.operators.genome import Genome
+from readloom.operators.genome import TILE_SIZE, Genome
 from readloom.operators.grids import report_grid
 from readloom.operators.intervals import overlap_join
 
@@ -24,22 +27,23 @@ NORMAL_COPIES = 2
 FLANK_WINDOWS = 3
 FLANK_WINDOW_SIZE = 500
 
-# The prior chance of 0 to 6 copies, and the chance that a window simply keeps its neighbour's number.
+# The prior chance of 0 to 5 copies and of more, and the chance that a window simply keeps its neighbour's number.
 _PRIOR = np.array([0.005, 0.005, 0.976, 0.005, 0.005, 0.002, 0.002])
 _PERSISTENCE = 0.5
 # The share of its normal count that a lost window still gets, from misplaced reads.
 _STRAY_SHARE = 0.02
-# A bias is shrunk towards 1 as if this many records had fallen as expected.
+# A bias is shrunk towards its median as if this many records had fallen as expected.
 _PRIOR_RECORDS = 5
 # The squared relative scatter of a bias from run to run.
 _BIAS_DISPERSION = 0.005
+_NEAR_SHARE = 0.25
 _MEDIAN_CHI_SQUARED = 0.455
 _WINDOWS = 2 * FLANK_WINDOWS + 1
 _EVIDENCE = ("observed", "expected", "shape", "clumping")
 
 
 def _gene_windows(gene_models: DataFrame, genome: Genome) -> DataFrame:
-    """Each gene as window 0 between its numbered flanks, with each window's ``share`` of the contig."""
+    """Each gene as window 0 between its numbered flanks."""
     size = FLANK_WINDOW_SIZE
     first = f"if(window_no > 0, end_pos + (window_no - 1) * {size} + 1, start_pos + window_no * {size})"
     last = f"if(window_no < 0, start_pos + (window_no + 1) * {size} - 1, end_pos + window_no * {size})"
@@ -49,7 +53,38 @@ def _gene_windows(gene_models: DataFrame, genome: Genome) -> DataFrame:
         .withColumn("window_no", F.expr(f"explode(sequence({-FLANK_WINDOWS}, {FLANK_WINDOWS}))"))
         .withColumns({"start_pos": F.expr(f"greatest({first}, 1)"), "end_pos": F.expr(f"least({last}, length)")})
         .where("start_pos <= end_pos")
-        .selectExpr("* EXCEPT (contig, length)", "(end_pos - start_pos + 1) / length AS share")
+        .drop("contig", "length")
+    )
+
+
+def _is_near(count: str, median: str) -> str:
+    """SQL for whether a count is as close to the median as chance and a moderate bias explain."""
+    return f"abs({count} - {median}) <= {_NEAR_SHARE}D * {median} + 3 * sqrt({median} + 1)"
+
+
+def _usual_densities(starts: DataFrame, genome: Genome) -> DataFrame:
+    """Per run, the ``density`` of record starts over those tiles of the genome that have about its median count."""
+    genome_bases = genome.contigs.agg(F.sum("length")).first()[0] or 0
+    covered = (
+        starts.groupBy("run_id", "contig_id", "length", F.expr(f"(pos - 1) div {TILE_SIZE} AS tile_no"))
+        .count()
+        .selectExpr("*", f"least(length - tile_no * {TILE_SIZE}, {TILE_SIZE}) AS bases")
+        .groupBy("run_id", F.expr(f"count * {TILE_SIZE} div bases AS rate"))
+        .agg(F.expr("sum(count) AS records"), F.expr("sum(bases) AS bases"))
+    )
+    # Counting from the top leaves the tiles without any record implicit.
+    in_upper_half = f"2 * sum(bases) OVER (PARTITION BY run_id ORDER BY rate DESC) >= {genome_bases} AS reaches_half"
+    unusual = f"FILTER (WHERE NOT {_is_near('rate', 'median')})"
+    empty_bases = f"if({_is_near('0', 'max(median)')}, {genome_bases} - sum(bases), 0)"
+    return (
+        covered.selectExpr("*", in_upper_half)
+        .selectExpr("*", "max(if(reaches_half, rate, 0)) OVER (PARTITION BY run_id) AS median")
+        .groupBy("run_id")
+        .agg(
+            F.expr(f"sum(records) - coalesce(sum(records) {unusual}, 0) AS records"),
+            F.expr(f"sum(bases) - coalesce(sum(bases) {unusual}, 0) + {empty_bases} AS bases"),
+        )
+        .selectExpr("run_id", "greatest(records, 1) / bases AS density")
     )
 
 
@@ -57,28 +92,23 @@ def _window_counts(alignments: DataFrame, gene_models: DataFrame, genome: Genome
     """Per run and window: the ``observed`` and ``expected`` records, and the ``shape`` of their distribution."""
     window = ["gene_id", "window_no"]
     windows = checkpoint(_gene_windows(gene_models, genome))
-    starts = counted_records(alignments, genome).select("run_id", "contig_id", "pos")
-    on_contig = checkpoint(starts.groupBy("run_id", "contig_id").agg(F.expr("count(*) AS own")))
-    observed = checkpoint(
-        overlap_join(starts, "pos", "pos", windows, on="contig_id")
-        .groupBy(*window, "run_id")
-        .agg(F.expr("count(*) AS observed"))
-    )
-    cohort = windows.join(on_contig.groupBy("contig_id").agg(F.expr("sum(own) AS everyone")), "contig_id").join(
-        observed.groupBy(*window).agg(F.expr("sum(observed) AS all_observed")), window, "left"
-    )
-    return (
-        report_grid(on_contig, cohort, "gene_id", within="contig_id")
+    starts = counted_records(alignments, genome).where("pos <= length").select("run_id", "contig_id", "length", "pos")
+    observed = overlap_join(starts, "pos", "pos", windows, on="contig_id").groupBy(*window, "run_id").count()
+    counts = stage(
+        report_grid(checkpoint(_usual_densities(starts, genome)), windows, "gene_id")
         .join(observed, [*window, "run_id"], "left")
-        .fillna(0, ["observed", "all_observed"])
-        .selectExpr(
-            *window,
-            "run_id",
-            "observed",
-            f"all_observed - observed + {_PRIOR_RECORDS} AS support",
-            f"1 / (1 / support + {_BIAS_DISPERSION}D) AS shape",
-            f"own * share * support / ((everyone - own) * share + {_PRIOR_RECORDS}) AS expected",
-        )
+        .selectExpr(*window, "run_id", "coalesce(count, 0) AS observed", "density * (end_pos - start_pos + 1) AS even")
+    )
+    medians = counts.groupBy(*window).agg(F.expr("approx_percentile((observed + 1) / (even + 1), 0.5) AS median"))
+    judged = counts.join(medians, window).withColumn("usual", F.expr(f"int({_is_near('observed', 'median * even')})"))
+    cohort = judged.groupBy(*window).agg(*(F.expr(f"sum(usual * {n}) AS all_{n}") for n in ("observed", "even")))
+    return judged.join(cohort, window).selectExpr(
+        *window,
+        "run_id",
+        "observed",
+        f"all_observed - usual * observed + {_PRIOR_RECORDS} AS support",
+        f"1 / (1 / support + {_BIAS_DISPERSION}D) AS shape",
+        f"even * support / (all_even - usual * even + {_PRIOR_RECORDS} / median) AS expected",
     )
 
 
@@ -95,7 +125,10 @@ def _posterior(windows: pa.Array) -> pa.Array:
     rows = np.repeat(np.arange(len(windows)), windows.value_lengths().to_numpy())
     slots = cells.field("window_no").to_numpy() + FLANK_WINDOWS
     observed, expected, shape, clumping = (cells.field(name).to_numpy()[:, None] for name in _EVIDENCE)
-    means = expected * np.maximum(np.arange(len(_PRIOR)) / NORMAL_COPIES, _STRAY_SHARE)
+    # The last state stands for whichever higher number fits the gene itself best.
+    copies, own = np.tile(np.arange(len(_PRIOR)), (len(windows), 1)), slots == FLANK_WINDOWS
+    copies[rows[own], -1] = np.maximum(np.rint(NORMAL_COPIES * observed / expected)[own, 0], len(_PRIOR) - 1)
+    means = expected * np.maximum(copies[rows] / NORMAL_COPIES, _STRAY_SHARE)
     log_likelihood = (observed * np.log(means) - (observed + shape) * np.log(shape + means)) / clumping
     evidence = np.ones((_WINDOWS, len(windows), len(_PRIOR)))
     evidence[slots, rows] = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
@@ -106,12 +139,13 @@ def _posterior(windows: pa.Array) -> pa.Array:
         for window in flank:
             message = _PERSISTENCE * message * window + (1 - _PERSISTENCE) * (message * window) @ _PRIOR[:, None]
         belief = belief * message
-    called = [belief.argmax(axis=1).astype(np.int32), belief.max(axis=1) / belief.sum(axis=1)]
+    likeliest = copies[np.arange(len(windows)), belief.argmax(axis=1)]
+    called = [likeliest.astype(np.int32), belief.max(axis=1) / belief.sum(axis=1)]
     return pa.StructArray.from_arrays(called, ["copy_number", "confidence"])
 
 
 def call_copy_numbers(alignments: DataFrame, gene_models: DataFrame, genome: Genome) -> DataFrame:
-    """Per gene and run on its contig: ``observed``, ``expected``, ``copy_number``, ``confidence``, ``verdict``."""
+    """Per gene and mapped run: ``observed``, ``expected``, ``copy_number``, ``confidence``, ``verdict``."""
     counts = _with_clumping(stage(_window_counts(alignments, gene_models, genome)))
     call = F.arrow_udf(_posterior, "copy_number int, confidence double")
     verdict = f"if(copy_number = {NORMAL_COPIES}, 'normal', if(copy_number < {NORMAL_COPIES}, 'loss', 'gain'))"

@@ -1,18 +1,18 @@
 """An isolation forest (Liu, Ting and Zhou 2008) over all metrics of a run.
 
 Random cuts single out an unusual run sooner than one in any dense crowd, so the score assumes no
-distribution and allows for several kinds of normal run. Each tree is grown by one task, from the small
-subsample that the method prescribes.
-
-A rare anomaly is in few subsamples, and a plain tree would treat it like the nearest run that it saw. So a
-run outside a node's bounding box is cut off there with the chance that it would have had as a member.
+distribution and allows for several kinds of normal run. All trees grow together on all runs, one level per
+pass: the executors send back the size and bounding box of each node, from which the next cuts are drawn. So the
+forest has seen even the rarest anomaly, and its size is bounded by its depth whatever the cohort.
 """
 
-import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.execution import checkpoint, spread
@@ -20,8 +20,7 @@ from readloom.models.run_features import FEATURES
 from readloom.operators.ordering import number_rows
 
 TREES = 100
-TREE_DEPTH = 8
-SUBSAMPLE = 2**TREE_DEPTH
+TREE_DEPTH = 10
 
 # Raw counts mostly repeat a run's size, so they enter as their rates and as one logarithm.
 METRICS = {
@@ -30,68 +29,86 @@ METRICS = {
     "idxstats_total_mapped": "try_divide(idxstats_total_mapped, mapped_reads)",
 }
 
-_NODES = "tree long, node long, size long, low array<double>, high array<double>, metric long, cut double, child long"
+_BOXES = "slot long, size long, low array<double>, high array<double>"
 _LEAF = -1
-# The mean depth of a point in a random tree that is grown to the end on 0, 1, 2, ... points.
-_MEAN_DEPTH = np.append(0, 2 * (np.cumsum(1 / np.arange(1, SUBSAMPLE + 1)) - 1))
+
+
+class _Forest:
+    """Per tree and node: its size and its cut. Node 1 is the root, and points above n's cut go from n to 2n + 1."""
+
+    def __init__(self):
+        shape = (TREES, 2 ** (TREE_DEPTH + 1))
+        self.size, self.metric, self.cut = np.zeros(shape, np.int64), np.full(shape, _LEAF, np.int8), np.zeros(shape)
+
+    def descend(self, tree: int, points: np.ndarray) -> Iterator[np.ndarray]:
+        """The node of each point, level by level. A point stays in its leaf."""
+        rows, at = np.arange(len(points)), np.ones(len(points), np.int64)
+        yield at
+        while (is_cut := self.metric[tree, at] != _LEAF).any():
+            at = np.where(is_cut, 2 * at + (points[rows, self.metric[tree, at]] > self.cut[tree, at]), at)
+            yield at
 
 
 def _matrix(metrics: pa.Array) -> np.ndarray:
     return metrics.flatten().to_numpy().reshape(-1, len(METRICS))
 
 
-def _grow(rows: pa.Table) -> pa.Table:
-    """One row per node of a tree. Points above a node's ``cut`` go to the node after its ``child``."""
-    tree = rows["tree"][0].as_py()
-    random, nodes, members = np.random.default_rng(tree), [], [(0, _matrix(rows["metrics"].combine_chunks()))]
-    for depth, points in members:
-        low, high = points.min(axis=0), points.max(axis=0)
-        metric, cut, child = _LEAF, 0.0, len(members)
-        if depth < TREE_DEPTH and (varying := np.flatnonzero(low < high)).size:
-            metric = varying[random.integers(varying.size)]
-            cut = min(random.uniform(low[metric], high[metric]), np.nextafter(high[metric], low[metric]))
-            members += [(depth + 1, points[(points[:, metric] > cut) == above]) for above in (False, True)]
-        nodes.append((tree, len(nodes), len(points), low, high, metric, cut, child))
-    return pa.table(list(zip(*nodes)), ["tree", "node", "size", "low", "high", "metric", "cut", "child"])
-
-
-def _fit(points: DataFrame) -> pa.Table:
-    """The nodes of all trees. Their number is bounded by the constants above, whatever the cohort."""
-    # Each run is offered to just enough trees for all of them to fill their subsample.
-    offers = min(TREES, math.ceil(2 * TREES * SUBSAMPLE / max(points.count(), 1)))
-    draw = Window.partitionBy("tree").orderBy(F.xxhash64("tree", "sample_id"))
-    return (
-        points.withColumn("offer", F.expr(f"explode(sequence(1, {offers}))"))
-        .withColumn("tree", F.expr(f"pmod(bigint(hash(sample_id)) + offer, {TREES})"))
-        .withColumn("draw_no", F.row_number().over(draw))
-        .where(f"draw_no <= {SUBSAMPLE}")
-        .groupBy("tree")
-        .applyInArrow(_grow, _NODES)
-        .toArrow()
-        .sort_by([("tree", "ascending"), ("node", "ascending")])
-    )
-
-
-def _score(forest: pa.Table, points: np.ndarray) -> pa.Array:
-    node, size, metric, cut, child = (forest[name].to_numpy() for name in ("node", "size", "metric", "cut", "child"))
-    low, high = (_matrix(forest[name].combine_chunks()) for name in ("low", "high"))
-    rows, roots = np.arange(len(points)), np.flatnonzero(node == 0)
-    relative_depths, shed = np.zeros(len(points)), np.zeros(points.shape)
-    for root in roots:
-        at, attached, depths = np.full(len(points), root), np.ones(len(points)), np.zeros(len(points))
-        while attached.any():
-            beyond = np.maximum(low[at] - points, points - high[at]).clip(0)
-            widths = high[at] - low[at] + beyond
-            cut_off = beyond / np.where(widths > 0, widths * (widths > 0).sum(axis=1, keepdims=True), 1)
-            shed += cut_off * (attached * np.log1p(size[at]))[:, None]
-            is_leaf = metric[at] == _LEAF
-            depths += attached * np.where(is_leaf, _MEAN_DEPTH[size[at]], 1)
-            attached *= ~is_leaf * (1 - cut_off.sum(axis=1))
-            below = np.where(is_leaf, at, root + child[at] + (points[rows, metric[at]] > cut[at]))
-            shed[rows, metric[at]] += attached * np.log(size[at] / size[below])
-            at = below
-        relative_depths += depths / _MEAN_DEPTH[size[root]] if size[root] > 1 else 1
-    columns = [2 ** (-relative_depths / len(roots)), pa.array(list(METRICS)).take(shed.argmax(axis=1))]
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * len(METRICS), matrix.ravel())
+
+
+def _boxes(forest: _Forest, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for points in (_matrix(batch["metrics"]) for batch in batches):
+        for tree in range(TREES):
+            *_, at = forest.descend(tree, points)
+            order = np.argsort(at)[np.count_nonzero(at < 2**depth) :]
+            nodes, firsts, sizes = np.unique(at[order], return_index=True, return_counts=True)
+            low, high = (_lists(extreme.reduceat(points[order], firsts)) for extreme in (np.minimum, np.maximum))
+            yield pa.record_batch({"slot": nodes * TREES + tree, "size": sizes, "low": low, "high": high})
+
+
+def _fit(points: DataFrame) -> _Forest:
+    forest, random = _Forest(), np.random.default_rng(0)
+    spreads = points.select(*(F.stddev_pop(F.col("metrics")[n]) for n in range(len(METRICS)))).first()
+    deviations = np.array([deviation or 1 for deviation in spreads])
+    extremes = [
+        F.expr(f"array({', '.join(f'{extreme}({name}[{n}])' for n in range(len(METRICS)))}) AS {name}")
+        for name, extreme in (("low", "min"), ("high", "max"))
+    ]
+    for depth in range(TREE_DEPTH + 1):
+        parts = points.select("metrics").mapInArrow(partial(_boxes, forest, depth), _BOXES)
+        boxes = parts.groupBy("slot").agg(F.sum("size").alias("size"), *extremes).toArrow().sort_by("slot")
+        nodes, trees = np.divmod(boxes["slot"].to_numpy(), TREES)
+        low, high = (_matrix(boxes[name].combine_chunks()) for name in ("low", "high"))
+        forest.size[trees, nodes] = boxes["size"].to_numpy()
+        if depth == TREE_DEPTH or not (low < high).any():
+            break
+        # A metric is drawn by its squared extent in deviations, so that a run far out in just one is cut off soon.
+        extents = np.square((high - low) / deviations)
+        metric = np.where(low < high, extents / random.exponential(size=low.shape), -1).argmax(axis=1)
+        low, high = (bounds[np.arange(len(metric)), metric] for bounds in (low, high))
+        forest.metric[trees, nodes] = np.where(low < high, metric, _LEAF)
+        share = random.random(len(metric))
+        forest.cut[trees, nodes] = (low * (1 - share) + high * share).clip(low, np.nextafter(high, low))
+    return forest
+
+
+def _mean_depth(sizes: np.ndarray) -> np.ndarray:
+    """The mean depth of a point in a random tree that is grown to the end on so many points."""
+    harmonic = np.log(sizes) + np.euler_gamma + 0.5 / sizes - 1 / 12 / sizes / sizes
+    return np.where(sizes > 1, 2 * (harmonic - 1), 0)
+
+
+def _score(forest: _Forest, points: np.ndarray) -> pa.Array:
+    rows, depths, shed = np.arange(len(points)), np.zeros(len(points)), np.zeros(points.shape)
+    for tree, sizes in enumerate(forest.size):
+        path = list(forest.descend(tree, points))
+        for at, below in pairwise(path):
+            shed[rows, forest.metric[tree, at]] += np.log(sizes[at] / sizes[below])
+        depths += np.floor(np.log2(path[-1])) + _mean_depth(sizes[path[-1]])
+    usual = TREES * _mean_depth(forest.size[0, 1])
+    relative_depths = depths / usual if usual else np.ones(len(points))
+    columns = [2**-relative_depths, pa.array(list(METRICS)).take(shed.argmax(axis=1))]
     return pa.StructArray.from_arrays(columns, ["anomaly_score", "isolating_metric"])
 
 

@@ -1,58 +1,73 @@
 """K-means over the runs' standardised metrics.
 
-A few far-out runs give k-means many poor optima, and a restart on the whole cohort costs dozens of passes.
-So restarts are tried on a weighted coreset of fixed size (Bachem, Lucic and Krause 2018), and only the best
-of them is iterated on all runs.
+A few far-out runs give k-means many poor optima, so it needs many restarts. All of them share each pass over the
+cohort: the executors assign every run under every restart and send back one sum per restart and cluster.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readloom.functions.hashing import scramble
 from readloom.models.run_features import FEATURES, RunSpace, double_sql
 
-CORESET_SIZE = 2048
 RESTARTS = 40
+MIN_ITERATIONS = 8
 MAX_ITERATIONS = 100
-# The fit is done when at most this share of the runs would still change cluster.
-SETTLED_SHARE = 0.002
-
-
-def _coreset(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of the distinct points that favours far ones, and weights that undo the favour."""
-    squared_length = " + ".join(f"{name} * {name}" for name in FEATURES)
-    drawn = (
-        points.groupBy(*FEATURES)
-        .count()
-        .selectExpr(
-            "*",
-            f"count * (1 + ({squared_length}) / {len(FEATURES)}) AS importance",
-            f"importance * {2**32} / (pmod(xxhash64({', '.join(f'float({name})' for name in FEATURES)}), {2**32}) + 1)"
-            " AS priority",
-        )
-        .orderBy(F.desc("priority"))
-        .head(CORESET_SIZE + 1)
-    )
-    rows = np.array(drawn, float).reshape(-1, len(FEATURES) + 3)
-    threshold = rows[CORESET_SIZE:, -1].sum()
-    *_, copies, importance, _ = rows[:CORESET_SIZE].T
-    return rows[:CORESET_SIZE, : len(FEATURES)], copies * np.maximum(1, threshold / importance)
-
-
-def _restart(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one weighted fit from a k-means++ start."""
-    random, centres, pull = np.random.default_rng(seed), np.empty((k, sample.shape[1])), weights
-    for n in range(k):
-        centres[n] = random.choice(sample, p=pull / pull.sum())
-        pull = weights * ((sample[:, None] - centres[: n + 1]) ** 2).sum(axis=2).min(axis=1)
-    for _ in range(MAX_ITERATIONS):
-        nearest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
-        members = (nearest == np.arange(k)[:, None]) * weights
-        masses = members.sum(axis=1, keepdims=True)
-        previous, centres = centres, np.divide(members @ sample, masses, out=centres.copy(), where=masses > 0)
-        if np.array_equal(previous, centres):
-            break
-    return weights @ ((sample - centres[nearest]) ** 2).sum(axis=1), centres
+# A fit is settled when a pass lowers its cost by less than this share.
+SETTLED_SHARE = 1e-6
+
+
+class _Pass(NamedTuple):
+    """Per restart: the sizes and means of its clusters, its cost, and a run drawn by its squared distance."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    costs: np.ndarray
+    drawn: np.ndarray
+
+
+def _assign_batches(centres: np.ndarray, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points, rows = np.column_stack([batch[name].to_numpy() for name in FEATURES]), []
+        for restart, own in enumerate(centres):
+            distances = ((points[:, None] - own) ** 2).sum(axis=2)
+            members, nearest = distances.argmin(axis=1) == np.arange(len(own))[:, None], distances.min(axis=1)
+            # The greatest weight over an exponential variate is a draw in proportion to the weights.
+            lots = scramble(batch["lot"].to_numpy().view(np.uint64) + np.uint64(seed * RESTARTS + restart))
+            race = (nearest if seed else 1) / -np.log(((lots >> np.uint64(12)) + 0.5) / 2**52)
+            sums = np.append(members @ np.column_stack((np.ones(len(points)), points)), nearest.sum())
+            rows.append((restart, sums, race.max(), points[race.argmax()]))
+        yield pa.record_batch(list(map(pa.array, zip(*rows))), ["restart", "sums", "race", "drawn"])
+
+
+def _one_pass(points: DataFrame, centres: np.ndarray, seed: int) -> _Pass:
+    """Assign all runs to the centres of every restart. The pass with seed 0 draws evenly."""
+    width = centres.shape[1] * (len(FEATURES) + 1) + 1
+    schema = "restart long, sums array<double>, race double, drawn array<double>"
+    total = F.expr(f"array({', '.join(f'sum(sums[{n}])' for n in range(width))})")
+    parts = points.mapInArrow(partial(_assign_batches, centres, seed), schema)
+    restarts = parts.groupBy("restart").agg(total, F.max_by("drawn", "race")).collect()
+    _, sums, drawn = map(np.array, zip(*sorted(restarts)))
+    clusters = sums[:, :-1].reshape(RESTARTS, centres.shape[1], -1)
+    sizes = clusters[:, :, 0]
+    return _Pass(sizes, clusters[:, :, 1:] / np.maximum(sizes, 1)[:, :, None], sums[:, -1], drawn[:, None])
+
+
+def _start(points: DataFrame, k: int) -> np.ndarray | None:
+    """A k-means++ start for every restart, or None if fewer than ``k`` runs differ."""
+    centres = _one_pass(points, np.zeros((RESTARTS, 1, len(FEATURES))), seed=0).drawn
+    for seed in range(1, k):
+        assigned = _one_pass(points, centres, seed)
+        if not assigned.costs.all():
+            return None
+        centres = np.hstack((centres, assigned.drawn))
+    return centres
 
 
 def _distances(centres: np.ndarray) -> str:
@@ -61,45 +76,25 @@ def _distances(centres: np.ndarray) -> str:
     return f"array({', '.join(sums)})"
 
 
-def _assign(points: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
-    return points.withColumn("distances", F.expr(_distances(centres))).withColumn(name, nearest)
-
-
-def _iterate(points: DataFrame, previous: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, int, bool]:
-    """One Lloyd pass: the next centres, the runs that changed cluster, and whether every cluster has runs.
-
-    An empty cluster restarts at the run that lies farthest from its centre.
-    """
-    point = f"array({', '.join(FEATURES)})"
-    clusters = (
-        _assign(_assign(points, previous, "was"), centres, "cluster_no")
-        .groupBy("cluster_no")
-        .agg(
-            F.expr(f"array({', '.join(f'avg({name})' for name in FEATURES)}) AS mean"),
-            F.expr("count_if(was != cluster_no) AS moved"),
-            F.expr(f"max(struct(array_min(distances), {point})) AS farthest"),
-        )
-        .collect()
-    )
-    following = np.tile(max(cluster.farthest for cluster in clusters)[1], (len(centres), 1))
-    for cluster in clusters:
-        following[cluster.cluster_no] = cluster.mean
-    return following, sum(cluster.moved for cluster in clusters), len(clusters) == len(centres)
-
-
 def cluster_runs(space: RunSpace, k: int) -> DataFrame:
     """``(sample_id, cluster_no, squared_distance)``, or no rows if fewer than ``k`` runs differ."""
-    sample, weights = _coreset(space.points)
-    if len(sample) < k:
+    points = space.points.select(F.xxhash64("sample_id").alias("lot"), *FEATURES)
+    following = _start(points, k) if space.size else None
+    if following is None:
         return space.points.limit(0).selectExpr("sample_id", "0 AS cluster_no", "0D AS squared_distance")
-    _, assigning = min((_restart(sample, weights, k, seed) for seed in range(RESTARTS)), key=lambda fit: fit[0])
-    means, _, all_used = _iterate(space.points, assigning, assigning)
-    for _ in range(MAX_ITERATIONS):
-        following, moved, next_all_used = _iterate(space.points, assigning, means)
-        if all_used and moved <= SETTLED_SHARE * space.size:
+    costs = np.full(RESTARTS, np.inf)
+    for iteration in range(MAX_ITERATIONS):
+        centres, assigned = following, _one_pass(points, following, seed=k + iteration)
+        settled = (assigned.costs >= costs * (1 - SETTLED_SHARE)) & assigned.sizes.all(axis=1)
+        costs = assigned.costs
+        # Restarts that reach the same optimum tie but for rounding, and the first of them is taken.
+        best = np.isclose(costs, costs.min(), rtol=1e-9).argmax()
+        if settled.all() or (settled[best] and iteration >= MIN_ITERATIONS):
             break
-        assigning, means, all_used = means, following, next_all_used
-    return _assign(space.points, assigning, "cluster_no").selectExpr(
-        "sample_id", "cluster_no", f"{_distances(means)}[cluster_no] AS squared_distance"
+        following = np.where(assigned.sizes[:, :, None] > 0, assigned.means, assigned.drawn)
+    nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
+    return (
+        space.points.withColumn("distances", F.expr(_distances(centres[best])))
+        .withColumn("cluster_no", nearest)
+        .selectExpr("sample_id", "cluster_no", f"{_distances(assigned.means[best])}[cluster_no] AS squared_distance")
     )

@@ -3,20 +3,18 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from readloom.models.abundance import share_multimapped
 from readloom.models.low_mapping import PREDICTORS, with_probability
 from readloom.models.run_features import FEATURES
 from readloom.plans import cohort
 from readloom.plans.alignments import insert_size_mixture, multimapped_contig_counts
 from readloom.plans.coverage import gene_copy_number_model
-from readloom.plans.genome import load_genome
 from readloom.sinks.outputs import Outputs
-from readloom.sources.site import Site
 from tests.brute_force import contig_bases, grouped, picked, stated
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_site import MAY, bases, fasta_lines, made_up_record, numbered, record_file, write_site
@@ -204,12 +202,6 @@ def test_multimapped_reads_are_shared_by_abundance(spark, site):
     assert_same_rows(rows_of(multimapped_contig_counts(spark, site)), shared_read_by_read(site, 20))
 
 
-def test_runs_too_large_for_one_task_are_shared_alike(spark, odd_site):
-    site = Site(spark, odd_site)
-    shared = share_multimapped(site.table("alignments"), load_genome(site).contigs, iterations=3, one_task_rows=3)
-    assert_same_rows(rows_of(shared), shared_read_by_read(odd_site, 3))
-
-
 def test_copy_numbers_are_recovered_despite_a_bias_that_all_runs_share(spark, tmp_path):
     genes = {"lost": (5_001, 7_000), "doubled": (15_001, 17_000), "biased": (25_001, 27_000), "short": (35_001, 35_020)}
     changes = {("run0", 4_000, 8_000): 0, ("run1", 14_000, 18_000): 2, ("run2", 33_000, 37_000): 0}
@@ -232,9 +224,30 @@ def test_copy_numbers_are_recovered_despite_a_bias_that_all_runs_share(spark, tm
     assert len(calls) == 48 and all(0.5 < call.confidence <= 1 for call in calls)
 
 
+def test_one_amplified_run_leaves_the_others_normal_and_whole_scaffolds_are_called(spark, tmp_path):
+    lengths = {"c": 40_000, "doubled": 2_000, "lost": 2_000}
+    genes = {"c": (10_001, 12_000), "doubled": (501, 1_500), "lost": (501, 1_500)}
+    draw, records = random.Random(0), []
+    for run, (contig, length) in product(range(8), lengths.items()):
+        for pos in range(1, length):
+            factor = {(0, "c"): 10 if 9_000 < pos < 13_000 else 1, (1, "doubled"): 2, (2, "lost"): 0}
+            if draw.random() < 0.09 * factor.get((run, contig), 1):
+                records.append((f"run{run}", "r", 0, contig, pos, 60, "50M", None, None, 0, None, None))
+    site = write_site(
+        tmp_path,
+        genome_lines=numbered(fasta_lines({name: bases(name, length) for name, length in lengths.items()})),
+        gene_models=[(n, name, name, *span, "+") for n, (name, span) in enumerate(genes.items())],
+        alignments=records,
+    )
+    calls = gene_copy_number_model(spark, site).collect()
+    changed = {(list(genes)[call.gene_id], call.run_id): call.copy_number for call in calls if call.verdict != "normal"}
+    assert len(calls) == 24
+    assert changed == {("c", "run0"): pytest.approx(20, abs=2), ("doubled", "run1"): 4, ("lost", "run2"): 0}
+
+
 def test_every_measurable_gene_gets_a_call_from_its_own_records(spark, site):
     calls = grouped(rows_of(gene_copy_number_model(spark, site)), "gene_id", "run_id")
     for key, (counted,) in grouped(stated("gene_depth_anomalies", site), "gene_id", "run_id").items():
         (call,) = calls[key]
         assert call["observed"] == counted["observed"] and call["expected"] > 0
-        assert 0 <= call["copy_number"] <= 6 and 1 / 7 <= call["confidence"] <= 1
+        assert call["copy_number"] >= 0 and 1 / 7 <= call["confidence"] <= 1
