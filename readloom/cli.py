@@ -52,10 +52,12 @@ def _run(**arguments) -> None:
         read_summary(Outputs(spark, arguments["out"])).show(truncate=False)
 
 
-def _job(name: str, data_dir: str, out: str | None, save: str | None) -> None:
+def _job(name: str, data_dir: str, save: str | None, **options) -> None:
     job = all_jobs()[name]
-    stores = {"out": out} if "out" in inspect.signature(job).parameters else {}
-    result = job(_session(), data_dir, **stores)
+    accepted = inspect.signature(job).parameters
+    if options["runs"] and "runs" not in accepted:
+        sys.exit(f"readloom: {name} cannot be limited to runs")
+    result = job(_session(), data_dir, **{option: value for option, value in options.items() if option in accepted})
     if save:
         result.write.parquet(save)
     else:
@@ -92,7 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run one job")
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see the list command")
     job.add_argument("data_dir", help="the site's data folder")
-    job.add_argument("--out", help="the output root, for jobs that store something")
+    job.add_argument("--out", help="the output root, to read what earlier jobs stored and to store more")
+    job.add_argument("--run", dest="runs", action="append", help="read only this run's alignments; may be repeated")
     job.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     job.set_defaults(command=_job)
 

@@ -69,12 +69,17 @@ def measure_bytes(stored: DataFrame) -> int:
     return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table's measured size allows a copy on every executor."""
+    return measure_bytes(stored) <= BROADCAST_BYTES
+
+
 def broadcast_stored(stored: DataFrame) -> DataFrame:
     """Broadcast a stored join side if its measured size allows.
 
     Otherwise it joins by a plain shuffle, in which adaptive execution can split the other side's hot keys.
     """
-    return F.broadcast(stored) if measure_bytes(stored) <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

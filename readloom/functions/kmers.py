@@ -40,19 +40,19 @@ def kmer_codes(letters: Letters, k: int) -> np.ndarray:
     return codes
 
 
-def explode_kmers(df: DataFrame, k: int = SEED_LENGTH, step: int = 1, margin: int = 0) -> DataFrame:
+def explode_kmers(df: DataFrame, k: int = SEED_LENGTH, step: int = 1) -> DataFrame:
     """Replace ``seq`` by one row per k-mer of only A, C, G and T: ``offset`` (from 1), ``kmer``, ``flipped``.
 
-    K-mers start every ``step`` letters and stay ``margin`` letters clear of both ends.
+    K-mers start every ``step`` letters.
     """
     if not 1 <= k <= MAX_KMER_LENGTH:
         raise ValueError(f"k must be from 1 to {MAX_KMER_LENGTH}, not {k}")
 
     def code_lists(strings: pa.Array) -> pa.Array:
         letters = letters_of(strings)
-        counts = np.maximum((letters.lengths - 2 * margin - k) // step + 1, 0)
+        counts = np.maximum((letters.lengths - k) // step + 1, 0)
         bounds = np.concatenate(([0], np.cumsum(counts)))
-        places = step * np.arange(bounds[-1]) + np.repeat(letters.starts + margin - step * bounds[:-1], counts)
+        places = step * np.arange(bounds[-1]) + np.repeat(letters.starts - step * bounds[:-1], counts)
         return pa.ListArray.from_arrays(bounds.astype(np.int32), kmer_codes(letters, k)[places])
 
     @F.arrow_udf(ArrayType(LongType()))
@@ -66,7 +66,7 @@ def explode_kmers(df: DataFrame, k: int = SEED_LENGTH, step: int = 1, margin: in
         .where(f"code != {NO_KMER}")
         .selectExpr(
             *kept,
-            f"{margin + 1} + {step} * kmer_no AS offset",
+            f"1 + {step} * kmer_no AS offset",
             "shiftright(code, 1) AS kmer",
             "code & 1 = 1 AS flipped",
         )

@@ -85,22 +85,22 @@ def passed_count(category: str) -> Column:
     return F.expr(_flag_count(category))
 
 
-def flag_totals(alignments: DataFrame) -> DataFrame:
-    """Per run, the structs ``passed`` and ``failed`` with a count for each flag category."""
-
+def _flag_totals() -> list[Column]:
     def counts(failed: bool) -> str:
         return ", ".join(f"'{name}', {_flag_count(name, failed)}" for name in FLAG_CATEGORIES)
 
-    return alignments.groupBy("run_id").agg(
-        F.expr(f"named_struct({counts(False)}) AS passed"), F.expr(f"named_struct({counts(True)}) AS failed")
-    )
+    return [F.expr(f"named_struct({counts(False)}) AS passed"), F.expr(f"named_struct({counts(True)}) AS failed")]
 
 
-def summarise_reads(alignments: DataFrame) -> DataFrame:
-    """Lengths, bases, mean quality, ambiguous placements and pair orientations of each run's primary records."""
-    mapped = flag_test(lacks=UNMAPPED)
+def flag_totals(alignments: DataFrame) -> DataFrame:
+    """Per run, the structs ``passed`` and ``failed`` with a count for each flag category."""
+    return alignments.groupBy("run_id").agg(*_flag_totals())
+
+
+def _summarise(alignments: DataFrame, *more: Column) -> DataFrame:
+    primary, mapped = flag_test(lacks=NOT_PRIMARY), flag_test(lacks=NOT_PRIMARY | UNMAPPED)
     figures = (
-        "count(*) AS read_count",
+        f"count_if({primary}) AS read_count",
         "coalesce(sum(length(seq)), 0) AS total_bases",
         f"coalesce(sum(length(seq)) FILTER (WHERE {mapped}), 0) AS mapped_bases",
         f"coalesce(sum(aligned_bases) FILTER (WHERE {mapped}), 0) AS cigar_bases",
@@ -111,13 +111,23 @@ def summarise_reads(alignments: DataFrame) -> DataFrame:
         *_ORIENTATION_COUNTS,
     )
     return (
-        alignments.where(flag_test(lacks=NOT_PRIMARY))
+        alignments.withColumns({name: F.when(F.expr(primary), F.col(name)) for name in ("seq", "qual")})
         .withColumns({"aligned_bases": cigar_length("MI=X"), "quality": quality_sum("qual")})
         .groupBy("run_id")
-        .agg(*map(F.expr, figures))
+        .agg(*map(F.expr, figures), *more)
     )
 
 
+def summarise_reads(alignments: DataFrame) -> DataFrame:
+    """Lengths, bases, mean quality, ambiguous placements and pair orientations of each run's primary records."""
+    return _summarise(alignments.where(flag_test(lacks=NOT_PRIMARY)))
+
+
+def summarise_records(alignments: DataFrame) -> DataFrame:
+    """The columns of :func:`summarise_reads` and of :func:`flag_totals`, from one scan."""
+    return _summarise(alignments, *_flag_totals())
+
+
 def confidence_histogram(alignments: DataFrame) -> DataFrame:
     """A run's mapped primary records per ``mapq``, and the share of them that a filter at that value keeps."""
     run = "PARTITION BY run_id"
@@ -231,12 +241,11 @@ def contig_tallies(alignments: DataFrame) -> DataFrame:
     )
 
 
-def contig_table(tallies: DataFrame, runs: DataFrame, contigs: DataFrame | None) -> DataFrame:
-    """Complete the tallies of ``runs`` with the unplaced row, and with every contig of a known genome."""
+def contig_table(tallies: DataFrame, runs: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Complete the tallies of ``runs`` with the unplaced row, and with every contig of the genome."""
     listed = runs.selectExpr("run_id", f"'{UNPLACED}' AS contig", "int(NULL) AS contig_id", "0L AS length")
-    if contigs is not None:
-        named = contigs.where(f"contig != '{UNPLACED}'")
-        listed = listed.unionByName(report_grid(runs.select("run_id"), named, "contig_id"))
+    named = contigs.where(f"contig != '{UNPLACED}'")
+    listed = listed.unionByName(report_grid(runs.select("run_id"), named, "contig_id"))
     return listed.join(tallies, ["run_id", "contig"], "full").fillna(0, ["mapped", "unmapped"])
 
 

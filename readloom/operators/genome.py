@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from readloom.execution import broadcast_if_small, checkpoint, shuffle_tasks
 from readloom.functions.dna import count_letters
 from readloom.operators.ordering import block_of, running_totals
+from readloom.operators.skew import Lookup
 
 TILE_SIZE = 1000
 TILE_OVERLAP = 300
@@ -31,6 +32,7 @@ class Genome:
 
     contigs: DataFrame
     tiles: DataFrame
+    is_stored: bool = False
 
     def stretches(self, overlap: int = 0) -> DataFrame:
         """The tiles with less overlap, by default none."""
@@ -38,12 +40,12 @@ class Genome:
 
     def with_stored_tiles(self) -> "Genome":
         """The same genome with its tiles stored, for work that reads them several times."""
-        return Genome(self.contigs, checkpoint(self.tiles))
+        return Genome(self.contigs, checkpoint(self.tiles), is_stored=True)
 
     @cached_property
-    def tile_lookup(self) -> DataFrame:
+    def tile_lookup(self) -> Lookup:
         """The tiles as a join side for reads, any number of which may pile up on one tile."""
-        return broadcast_if_small(self.tiles.withColumnsRenamed({"start_pos": "tile_start", "seq": "tile"}))
+        return Lookup.of(self.tiles.withColumnsRenamed({"start_pos": "tile_start", "seq": "tile"}), self.is_stored)
 
 
 def _contig_lines(lines: DataFrame) -> DataFrame:
@@ -163,12 +165,9 @@ def with_genome_pieces(ranges: DataFrame, genome: Genome, first: str, last: str)
     first_tile = f"({first} - 1) div {TILE_SIZE}"
     last_tile = f"greatest({first_tile}, ({last} - {TILE_OVERLAP} - 1) div {TILE_SIZE})"
     piece_end = f"if(tile_no = {last_tile}, {last}, tile_start + {TILE_SIZE - 1})"
-    return (
-        ranges.withColumn("tile_no", F.expr(f"explode(sequence({first_tile}, {last_tile}))"))
-        .join(genome.tile_lookup, ["contig_id", "tile_no"])
-        .selectExpr(
-            *ranges.columns,
-            f"greatest({first}, tile_start) AS piece_pos",
-            f"substring(tile, int(piece_pos - tile_start + 1), int({piece_end} - piece_pos + 1)) AS piece",
-        )
+    on_tiles = ranges.withColumn("tile_no", F.expr(f"explode(sequence({first_tile}, {last_tile}))"))
+    return genome.tile_lookup.join(on_tiles, ["contig_id", "tile_no"]).selectExpr(
+        *ranges.columns,
+        f"greatest({first}, tile_start) AS piece_pos",
+        f"substring(tile, int(piece_pos - tile_start + 1), int({piece_end} - piece_pos + 1)) AS piece",
     )

@@ -12,6 +12,7 @@ from readloom.execution import broadcast_if_small, checkpoint, shuffle_tasks, sp
 from readloom.functions.kmers import NO_KMER, SEED_LENGTH, explode_kmers, kmer_codes, kmer_text
 from readloom.functions.letters import letters_of, slices
 from readloom.functions.tallies import group_rows
+from readloom.operators.seeding import SeedIndex
 
 SKETCH_BITS = 14
 SIGNATURE_BANDS = 256
@@ -200,7 +201,7 @@ def similar_runs(reads: DataFrame, min_similarity: float = 0.35, block_members:
     )
 
 
-def genome_share(reads: DataFrame, index: DataFrame, sample_size: int | None = None) -> DataFrame:
+def genome_share(reads: DataFrame, index: SeedIndex, sample_size: int | None = None) -> DataFrame:
     """The share of each run's reads that have a seed in the genome.
 
     Most reads show one among three or four seeds, so only the others look up all of theirs. That gives the exact
@@ -218,8 +219,8 @@ def genome_share(reads: DataFrame, index: DataFrame, sample_size: int | None = N
         )
     probes = unmatched = checkpoint(sequences.withColumn("probe_id", F.monotonically_increasing_id()))
     for step in (2 * SEED_LENGTH, 1):
-        seeds = explode_kmers(spread(unmatched.select("probe_id", "seq")), step=step)
-        matched = seeds.join(index.where("contig_id IS NOT NULL"), "kmer", "left_semi").select("probe_id").distinct()
+        seeds = index.matches(spread(unmatched.select("probe_id", "seq")), step, "left_semi")
+        matched = seeds.select("probe_id").distinct()
         unmatched = checkpoint(unmatched.join(matched, "probe_id", "left_anti"))
     return (
         totals.join(probes.groupBy("run_id").agg(F.expr("sum(copies) AS probed")), "run_id")

@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.execution import checkpoint, concurrently
-from readloom.operators.alignment_stats import (
-    contig_rollup,
-    contig_tallies,
-    flag_totals,
-    insert_statistics,
-    summarise_reads,
-)
+from readloom.operators.alignment_stats import contig_rollup, contig_tallies, insert_statistics, summarise_records
 from readloom.operators.read_checks import STATUSES
 from readloom.schemas import RECORD_FIELDS
 
@@ -53,7 +47,7 @@ class RunStatistics:
     def measure(cls, alignments: DataFrame, runs: DataFrame) -> "RunStatistics":
         """Reduce the records of ``runs`` once. A run without records still gets its row of figures."""
         figures = runs.select("run_id")
-        for reduce_records in (flag_totals, summarise_reads, insert_statistics):
+        for reduce_records in (summarise_records, insert_statistics):
             figures = figures.join(reduce_records(alignments), "run_id", "left")
         tallies = contig_tallies(alignments)
         return cls(*concurrently(runs.sparkSession, lambda: checkpoint(figures), lambda: checkpoint(tallies)))

@@ -4,16 +4,21 @@ Where a read fits depends on its letters alone, and a cohort that covers one gen
 repeats most sequences. So each distinct sequence is searched once, under a bigint ``seq_id``.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.execution import BROADCAST_BYTES, broadcast_if_small, checkpoint, measure_bytes, shuffle_tasks, spread
+from readloom.execution import broadcast_if_small, spread, stage
 from readloom.functions.kmers import SEED_LENGTH, explode_kmers
 from readloom.operators.genome import Genome
 
 MAX_OCCURRENCES = 500
+SKEW_SAMPLE = 0.001
+HOT_COUNT = 1_000
 
-_HASHED_BYTES = 128 << 20
+# Each has at most twice MAX_OCCURRENCES places, which bounds their broadcast.
+_HOT_KMERS = 1_000
 
 
 def genome_kmers(genome: Genome, k: int) -> DataFrame:
@@ -32,33 +37,52 @@ def build_seed_index(genome: Genome, max_occurrences: int = MAX_OCCURRENCES) ->
     return kmers.join(repeated, key, "left_anti").unionByName(repeated, allowMissingColumns=True)
 
 
-def for_lookup(stored_index: DataFrame) -> DataFrame:
-    """Choose how a stored index joins from its measured size: broadcast, hashed per task, or sorted and merged.
+@dataclass(frozen=True)
+class SeedIndex:
+    """The stored ``places`` of the genome's seeds, bucketed by ``kmer``, and whether they were measured to be small.
 
     Left to its estimates, Spark would take the reads' k-mers to be no larger than the reads.
     """
-    size = measure_bytes(stored_index)
-    if size <= BROADCAST_BYTES:
-        return stored_index.hint("broadcast")
-    return stored_index.hint("shuffle_hash" if size <= _HASHED_BYTES * shuffle_tasks(stored_index) else "merge")
+
+    places: DataFrame
+    is_small: bool
+
+    def matches(self, sequences: DataFrame, step: int = 1, how: str = "inner") -> DataFrame:
+        """Join every ``step``-th k-mer of the stored ``sequences``, with its ``read_flipped``, to its places.
+
+        A large index stays in its buckets and the k-mers go to it. Those that so many sequences hold that they
+        would swamp a bucket stay where they are instead, and get their few places by broadcast.
+        """
+        places = self.places.where("contig_id IS NOT NULL")
+        probes = explode_kmers(sequences, step=step).withColumnRenamed("flipped", "read_flipped")
+        if self.is_small:
+            return probes.join(F.broadcast(places), "kmer", how)
+        if not (hot := _hot_kmers(sequences, step)):
+            return probes.join(places.hint("merge"), "kmer", how)
+        is_hot = f"kmer IN ({', '.join(map(str, hot))})"
+        merged = probes.where(f"NOT {is_hot}").join(places.hint("merge"), "kmer", how)
+        return merged.union(probes.where(is_hot).join(F.broadcast(places.where(is_hot)), "kmer", how))
+
+
+def _hot_kmers(sequences: DataFrame, step: int) -> list[int]:
+    """The most frequent k-mers, judged from a sample. They decide how a k-mer is joined, never whether."""
+    counts = explode_kmers(sequences.select("seq").sample(SKEW_SAMPLE, seed=0), step=step).groupBy("kmer").count()
+    return [row.kmer for row in counts.where(F.col("count") >= HOT_COUNT).orderBy(F.desc("count")).head(_HOT_KMERS)]
 
 
 def distinct_sequences(reads: DataFrame) -> DataFrame:
     """``(seq_id, seq)`` for each sequence that is long enough to hold a seed. Stored, so that ids stay put."""
     sequences = reads.where(f"length(seq) >= {SEED_LENGTH}").select("seq").distinct()
-    return spread(checkpoint(sequences.selectExpr("monotonically_increasing_id() AS seq_id", "seq")))
+    return spread(stage(sequences.selectExpr("monotonically_increasing_id() AS seq_id", "seq")))
 
 
-def find_candidates(sequences: DataFrame, index: DataFrame, step: int = 1, margin: int = 0) -> DataFrame:
-    """Exact seed matches on both strands, grouped by the ``diagonal``: the start position that they imply.
+def find_candidates(sequences: DataFrame, index: SeedIndex) -> DataFrame:
+    """All exact seed matches on both strands, grouped by the ``diagonal``: the start position that they imply.
 
-    ``first_offset`` and ``last_offset`` count along the oriented read. ``step`` and ``margin`` choose which
-    of a read's k-mers are looked up; by default all are. Seeds without a place are counted under a null contig.
+    ``first_offset`` and ``last_offset`` count along the oriented read.
     """
-    probes = explode_kmers(sequences.withColumn("read_length", F.length("seq")), SEED_LENGTH, step, margin)
     return (
-        probes.withColumnRenamed("flipped", "read_flipped")
-        .join(index, "kmer")
+        index.matches(sequences.withColumn("read_length", F.length("seq")))
         .selectExpr(
             "seq_id",
             "read_length",

@@ -1,26 +1,31 @@
-"""A join that stays even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
+from readloom.execution import checkpoint, fits_broadcast, shuffle_tasks, stage
+
+ROWS_PER_SALT = 2_000
 HOT_KEYS = 10_000
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counted_in: DataFrame | None = None
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for a lookup table that has few rows per key. Not for right or full joins.
 
-    The rows of a frequent key are dealt over as many salts as they need, and the key's lookup rows are repeated
-    for each. Only the ``HOT_KEYS`` most frequent keys are broadcast: no other can hold a large share.
-    The key columns of ``rows`` are read twice, so it should be a stored table.
+    The rows of a frequent key are dealt over up to one salt per task, and the key's lookup rows are repeated for
+    each. Only the ``HOT_KEYS`` most frequent keys are broadcast: no other can hold a large share.
+    Keys are counted first, so ``rows`` should be stored, or ``counted_in`` a stored table with the same keys.
     """
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-    sizes = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hottest = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS).collect()
+    counted = rows if counted_in is None else counted_in
+    frequent = counted.groupBy(key.alias("_key")).count().where(F.col("count") > ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_tasks(rows)))
+    hottest = frequent.orderBy(F.desc("count")).limit(HOT_KEYS).select("_key", salts).collect()
     if not hottest:
         return rows.join(lookup, list(keys), how)
 
@@ -36,3 +41,23 @@ def salted_join(
 def _literal_rows(hottest: list) -> Column:
     listed = ", ".join(f'{{"_key": {key}, "_salts": {salts}}}' for key, salts in hottest)
     return F.inline(F.from_json(F.lit(f"[{listed}]"), "array<struct<_key: long, _salts: long>>"))
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with few rows per key, on any key of which any number of rows may pile up."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, is_stored: bool = False) -> "Lookup":
+        """Measure a table, after storing it unless it is."""
+        stored = table if is_stored else checkpoint(table)
+        return cls(stored, fits_broadcast(stored))
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join by broadcast if the measured size allows, and else by a salted shuffle."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(stage(rows), self.table, keys, how)

@@ -8,6 +8,7 @@ from readloom.operators.components import connected_components
 from readloom.operators.genome import Genome
 from readloom.operators.pairs import aligned_pairs
 from readloom.operators.seeding import genome_kmers
+from readloom.operators.skew import Lookup
 
 REPEAT_WINDOW = 100
 REPEAT_KMER_LENGTH = 31
@@ -26,7 +27,7 @@ def group_repeats(genome: Genome) -> DataFrame:
         "kmer", f"shiftleft(bigint(contig_id), 32) + (pos - 1) div {REPEAT_WINDOW} AS a"
     )
     shared = held.groupBy("kmer").agg(F.expr("min(a) AS b"), F.expr("max(a) AS last")).where("b < last")
-    members = connected_components(held.join(broadcast_if_small(shared.drop("last")), "kmer"))
+    members = connected_components(Lookup.of(shared.drop("last")).join(held, ["kmer"]))
     families = members.groupBy("component").agg(F.expr("min(node) AS first"), F.expr("count(*) AS family_windows"))
 
     def located(df: DataFrame, window_id: str, contig: str, start: str) -> DataFrame:

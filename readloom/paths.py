@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
@@ -57,10 +57,24 @@ def safe_file_name(name: str) -> str:
     return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
 
 
-def write_atomically(files: fs.FileSystem, folder: str, name: str, chunks: Iterable[str]) -> None:
-    """Write UTF-8 text under a hidden name and rename it, so that no reader sees half a file."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file, or None for a folder or if nothing is there."""
+    files, location = open_uri(qualify(spark, path))
+    return files.get_file_info(location).size
+
+
+def read_chunks(uri: str) -> Iterator[bytes]:
+    """The bytes of the file at a qualified path, a piece at a time."""
+    files, location = open_uri(uri)
+    with files.open_input_stream(location, compression=None) as stream:
+        while chunk := stream.read(1 << 20):
+            yield chunk
+
+
+def write_atomically(files: fs.FileSystem, folder: str, name: str, chunks: Iterable[bytes]) -> None:
+    """Write under a hidden name and rename it, so that no reader sees half a file."""
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
         for chunk in chunks:
-            stream.write(chunk.encode())
+            stream.write(chunk)
     files.move(draft, f"{folder}/{name}")

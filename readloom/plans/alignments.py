@@ -13,6 +13,7 @@ from readloom.operators.pairs import find_duplicates, judge_pairs, with_duplicat
 from readloom.operators.run_records import RunStatistics
 from readloom.operators.structure import cluster_discordant_pairs
 from readloom.plans.genome import load_genome
+from readloom.plans.inputs import Runs, all_alignments
 from readloom.sinks.commits import gather_runs, write_by_run
 from readloom.sinks.outputs import Outputs
 from readloom.sinks.reports import write_reports
@@ -25,109 +26,110 @@ from readloom.sources.reports import (
 from readloom.sources.site import Site
 
 
-def _alignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Site(spark, data_dir).table("alignments")
-
-
-def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_counts(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Count each run's records in every category of the flag report, QC-passed and QC-failed apart."""
     categories = [f"'{name}', passed.{name}, failed.{name}" for name in alignment_stats.FLAG_CATEGORIES]
     rows = f"stack({len(categories)}, {', '.join(categories)}) AS (category, passed, failed)"
-    return alignment_stats.flag_totals(_alignments(spark, data_dir)).selectExpr("run_id", rows)
+    return alignment_stats.flag_totals(all_alignments(Site(spark, data_dir), out, runs)).selectExpr("run_id", rows)
 
 
-def alignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def alignment_summary(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Give each run's lengths, bases, mean quality, ambiguous placements and pair orientations."""
-    return alignment_stats.summarise_reads(_alignments(spark, data_dir))
+    return alignment_stats.summarise_reads(all_alignments(Site(spark, data_dir), out, runs))
 
 
-def insert_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_size_stats(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Give each run's mean fragment length and its spread, without the far tail of distant pairs."""
-    return alignment_stats.insert_statistics(_alignments(spark, data_dir))
+    return alignment_stats.insert_statistics(all_alignments(Site(spark, data_dir), out, runs))
 
 
-def indel_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+def indel_spectrum(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Count each run's insertions and deletions by length, which shows slippage and distance from the genome."""
-    return alignment_stats.indel_lengths(_alignments(spark, data_dir))
+    return alignment_stats.indel_lengths(all_alignments(Site(spark, data_dir), out, runs))
 
 
-def indels_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def indels_by_cycle(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Count each run's insertions and deletions by sequencing cycle; a peak is the instrument's, not the plant's."""
-    return alignment_stats.indel_cycles(_alignments(spark, data_dir))
+    return alignment_stats.indel_cycles(all_alignments(Site(spark, data_dir), out, runs))
 
 
-def mapq_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapq_histogram(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Give each run's distribution of mapping quality, and what a filter at each value would keep."""
-    return alignment_stats.confidence_histogram(_alignments(spark, data_dir))
+    return alignment_stats.confidence_histogram(all_alignments(Site(spark, data_dir), out, runs))
 
 
-def insert_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_size_histogram(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Count each run's pairs by insert size and orientation, which shows read-through and mate-pair libraries."""
-    return alignment_stats.orientations_by_size(_alignments(spark, data_dir))
+    return alignment_stats.orientations_by_size(all_alignments(Site(spark, data_dir), out, runs))
 
 
-def audit_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_alignments(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Check stored alignments before they are reused, to find cut-off or doubled runs and those of another genome."""
     site = Site(spark, data_dir)
-    alignments = site.table("alignments")
+    alignments = all_alignments(site, out, runs)
     return record_breaches(alignments, load_genome(site).contigs).union(pair_breaches(alignments))
 
 
-def approx_insert_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_insert_quantiles(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Estimate the insert-size percentiles of each run and of the cohort, to see the tails that means hide."""
-    return alignment_stats.insert_quantiles(_alignments(spark, data_dir))
+    return alignment_stats.insert_quantiles(all_alignments(Site(spark, data_dir), out, runs))
 
 
-def insert_size_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_size_mixture(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Fit two normal components to each run's insert sizes, to detect runs that mix two libraries."""
-    return fit_insert_mixtures(alignment_stats.insert_histogram(_alignments(spark, data_dir)))
+    return fit_insert_mixtures(alignment_stats.insert_histogram(all_alignments(Site(spark, data_dir), out, runs)))
 
 
-def contig_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def contig_counts(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Count mapped and unmapped records per run and contig, with empty contigs and unplaced reads."""
     site = Site(spark, data_dir)
-    tallies, genome = concurrently(
-        spark, lambda: checkpoint(alignment_stats.contig_tallies(site.table("alignments"))), lambda: load_genome(site)
-    )
+    counted = alignment_stats.contig_tallies(all_alignments(site, out, runs))
+    tallies, genome = concurrently(spark, lambda: checkpoint(counted), lambda: load_genome(site))
     table = alignment_stats.contig_table(tallies, tallies.select("run_id").distinct(), genome.contigs)
     return table.select("run_id", "contig", "length", "mapped", "unmapped")
 
 
-def multimapped_contig_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def multimapped_contig_counts(
+    spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None
+) -> DataFrame:
     """Share reads that map to several contigs by estimated abundance, for counts that repeats don't distort."""
     site = Site(spark, data_dir)
-    return share_multimapped(site.table("alignments"), load_genome(site).contigs)
+    return share_multimapped(all_alignments(site, out, runs), load_genome(site).contigs)
 
 
-def proper_pair_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def proper_pair_bounds(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Derive each run's accepted insert range, and count proper pairs and stored flags that disagree."""
-    return judge_pairs(_alignments(spark, data_dir))
+    return judge_pairs(all_alignments(Site(spark, data_dir), out, runs))
 
 
-def discordant_pair_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def discordant_pair_clusters(
+    spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None
+) -> DataFrame:
     """Cluster pairs whose mates map far apart, across runs, to find rearrangements or misassemblies."""
-    return cluster_discordant_pairs(_alignments(spark, data_dir))
+    return cluster_discordant_pairs(all_alignments(Site(spark, data_dir), out, runs))
 
 
-def mark_duplicate_pairs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def mark_duplicate_pairs(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Find the pairs that copy one fragment, and store the alignments with their duplicate flags put right."""
-    alignments = _alignments(spark, data_dir)
+    alignments = all_alignments(Site(spark, data_dir), out, runs)
     duplicates = find_duplicates(alignments)
     with Outputs.at(spark, out).snapshots("marked_alignments").replace() as folder:
         write_by_run(gather_runs(with_duplicate_flags(alignments, duplicates)), folder)
     return duplicates
 
 
-def mismatch_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def mismatch_by_cycle(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Measure the true error rate at each sequencing cycle by comparing mapped reads with the genome."""
     genome = load_genome(Site(spark, data_dir))
-    return mismatches_by_cycle(spread(_alignments(spark, data_dir)), genome)
+    return mismatches_by_cycle(spread(all_alignments(Site(spark, data_dir), out, runs)), genome)
 
 
-def base_quality_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_quality_calibration(
+    spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None
+) -> DataFrame:
     """Learn for each run what error rate each reported base quality really stands for."""
     genome = load_genome(Site(spark, data_dir))
-    return calibrate_qualities(mismatches_by_quality(spread(_alignments(spark, data_dir)), genome))
+    return calibrate_qualities(mismatches_by_quality(spread(all_alignments(Site(spark, data_dir), out, runs)), genome))
 
 
 def store_sorted_alignments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -144,7 +146,7 @@ def store_sorted_alignments(spark: SparkSession, data_dir: str, out: str | None
 def write_alignment_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write each run's flag, stats and contig report as text, and show what the report readers get back."""
     site, folder = Site(spark, data_dir), Outputs.at(spark, out).report_folder
-    alignments = site.table("alignments")
+    alignments = all_alignments(site, out)
     statistics, genome = concurrently(
         spark,
         lambda: RunStatistics.measure(alignments, alignments.select("run_id").distinct()),

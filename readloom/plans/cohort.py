@@ -11,6 +11,7 @@ from readloom.models.low_mapping import fit_low_mapping, labelled_runs, with_pro
 from readloom.models.quality_clusters import cluster_runs
 from readloom.models.run_features import RunSpace
 from readloom.operators.cohort import lowest_mapping_rates, pool_samples, roll_up_batches, study_outliers
+from readloom.plans.inputs import all_metric_files
 from readloom.sinks.outputs import Outputs
 from readloom.sources.manifest import first_listings
 from readloom.sources.records import published_records
@@ -19,61 +20,61 @@ from readloom.sources.site import Site
 TRAINED_BEFORE = datetime(2025, 5, 1, tzinfo=UTC)
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_records(Site(spark, data_dir).table("metric_files"))
+def _records(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
+    return published_records(all_metric_files(Site(spark, data_dir), out))
 
 
-def _records_with_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = _records(spark, data_dir).withColumn("run_id", F.col("sample_id"))
+def _records_with_study(spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
+    records = _records(spark, data_dir, out).withColumn("run_id", F.col("sample_id"))
     return Site(spark, data_dir).with_label(records, "study")
 
 
-def sample_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_rollup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Pool the runs of each sample, to see how much usable data it has and how far its runs disagree."""
-    return pool_samples(_records(spark, data_dir))
+    return pool_samples(_records(spark, data_dir, out))
 
 
-def study_instrument_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_instrument_rollup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Report progress and mapping results per study and instrument, with subtotals."""
     runs = first_listings(Site(spark, data_dir).manifest(), "study", "instrument")
-    return roll_up_batches(runs, _records(spark, data_dir))
+    return roll_up_batches(runs, _records(spark, data_dir, out))
 
 
-def worst_runs_per_study(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+def worst_runs_per_study(spark: SparkSession, data_dir: str, places: int = 3, out: str | None = None) -> DataFrame:
     """List the runs with the lowest mapping rates in each study, as candidates for resequencing."""
-    return lowest_mapping_rates(_records_with_study(spark, data_dir), places)
+    return lowest_mapping_rates(_records_with_study(spark, data_dir, out), places)
 
 
-def run_metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_metric_outliers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Flag runs whose rates or insert size lie far from those of their own study, and name the metric."""
-    return study_outliers(_records_with_study(spark, data_dir))
+    return study_outliers(_records_with_study(spark, data_dir, out))
 
 
-def run_anomaly_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_anomaly_distance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score how unusual each run's combination of metrics is, given how the metrics vary together."""
-    return RunSpace.of(_records(spark, data_dir)).mahalanobis_distances()
+    return RunSpace.of(_records(spark, data_dir, out)).mahalanobis_distances()
 
 
-def run_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_anomaly_ranking(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rank all runs by an isolation forest, which allows for several kinds of normal run."""
-    return rank_anomalies(_records(spark, data_dir))
+    return rank_anomalies(_records(spark, data_dir, out))
 
 
-def run_quality_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
+def run_quality_clusters(spark: SparkSession, data_dir: str, clusters: int = 5, out: str | None = None) -> DataFrame:
     """Group runs into quality profiles, so that library types and problem batches stand out."""
-    return cluster_runs(RunSpace.of(_records(spark, data_dir)), clusters)
+    return cluster_runs(RunSpace.of(_records(spark, data_dir, out)), clusters)
 
 
-def run_metric_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_metric_components(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Project runs onto the two main directions in which their metrics vary."""
-    return RunSpace.of(_records(spark, data_dir)).principal_components()
+    return RunSpace.of(_records(spark, data_dir, out)).principal_components()
 
 
 def predict_low_mapping(
     spark: SparkSession, data_dir: str, out: str | None = None, trained_before: datetime = TRAINED_BEFORE
 ) -> DataFrame:
     """Learn from earlier runs which QC results foretell poor mapping, store the model, and score later runs."""
-    runs = labelled_runs(_records(spark, data_dir))
+    runs = labelled_runs(_records(spark, data_dir, out))
     is_earlier = F.col("timestamp") < trained_before.timestamp()
     model = fit_low_mapping(runs.where(is_earlier))
     if model is None:

@@ -7,58 +7,82 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_stored, checkpoint, concurrently
+from readloom.execution import broadcast_stored, concurrently, fits_broadcast
 from readloom.functions.kmers import kmer_text
 from readloom.operators.genome import Genome, describe_contigs, parse_genome
-from readloom.operators.seeding import build_seed_index, for_lookup
+from readloom.operators.seeding import SeedIndex, build_seed_index
 from readloom.operators.structure import group_repeats
+from readloom.sinks.buckets import read_buckets, write_buckets
+from readloom.sinks.commits import Snapshots
 from readloom.sinks.outputs import Outputs
 from readloom.sources.site import Site
 
+_SEEDS = "kmer bigint, flipped boolean, contig_id int, pos bigint"
+_BASES_PER_BUCKET = 500_000
+_LEAST_BUCKETS = 8
+
 
 def load_genome(site: Site) -> Genome:
     """The site's genome, for a job that reads its letters at most once."""
     return parse_genome(site.table("genome_lines"))
 
 
-def load_searchable_genome(site: Site) -> tuple[Genome, DataFrame]:
-    """The site's genome and its seed index, kept only for the present job."""
-    genome = load_genome(site).with_stored_tiles()
-    return genome, for_lookup(checkpoint(build_seed_index(genome)))
-
-
 @dataclass(frozen=True)
 class PreparedGenome:
-    """The catalogue, tiles and seed index under an output root. Each is built only if it is not there."""
+    """The catalogue, tiles and seed index of a site's genome under an output root, each built only if not there.
+
+    They are kept under the genome's own name, so one root can hold several and never gives one for another.
+    """
 
     site: Site
     outputs: Outputs
 
-    def _part(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        store = self.outputs.snapshots(f"genome/{name}")
+    @cached_property
+    def _name(self) -> str:
+        return self.site.genome_name()
+
+    def _store(self, part: str) -> Snapshots:
+        return self.outputs.snapshots(f"genome/{self._name}/{part}")
+
+    def _part(self, part: str, build: Callable[[], DataFrame]) -> DataFrame:
+        store = self._store(part)
         return store.read() if store.current() else store.write(build())
 
     @cached_property
     def _parsed(self) -> Genome:
         return load_genome(self.site)
 
+    @cached_property
+    def contigs(self) -> DataFrame:
+        """The stored catalogue."""
+        return broadcast_stored(self._part("contigs", lambda: self._parsed.contigs))
+
     @cached_property
     def genome(self) -> Genome:
         """The stored catalogue and tiles."""
-        contigs = broadcast_stored(self._part("contigs", lambda: self._parsed.contigs))
-        return Genome(contigs, self._part("tiles", lambda: self._parsed.tiles))
+        return Genome(self.contigs, self._part("tiles", lambda: self._parsed.tiles), is_stored=True)
 
     @cached_property
-    def index(self) -> DataFrame:
-        """The stored seed index."""
-        return self._part("seeds", lambda: build_seed_index(self.genome))
+    def seeds(self) -> DataFrame:
+        """The stored places of all seeds, in sorted buckets, so that no mapping has to shuffle them."""
+        store, bases = self._store("seeds"), self.contigs.agg(F.sum("length")).first()[0] or 0
+        buckets = max(bases // _BASES_PER_BUCKET, _LEAST_BUCKETS)
+        if not store.current():
+            with store.replace() as folder:
+                write_buckets(build_seed_index(self.genome), folder, "kmer", buckets)
+        return read_buckets(self.site.spark, store.current(), _SEEDS, "kmer", buckets)
 
     @cached_property
-    def searchable(self) -> tuple[Genome, DataFrame]:
+    def searchable(self) -> tuple[Genome, SeedIndex]:
         """The genome and its index, both measured and ready to be joined with reads."""
         genome = self.genome
-        index, _ = concurrently(self.site.spark, lambda: for_lookup(self.index), lambda: genome.tile_lookup)
-        return genome, index
+        is_small, _ = concurrently(self.site.spark, lambda: fits_broadcast(self.seeds), lambda: genome.tile_lookup)
+        return genome, SeedIndex(self.seeds, is_small)
+
+
+def load_searchable_genome(site: Site, out: str | None = None) -> tuple[Genome, SeedIndex]:
+    """The site's genome and its seed index, as prepared under ``out`` now or earlier."""
+    return PreparedGenome(site, Outputs.at(site.spark, out)).searchable
 
 
 def prepare_genome(
@@ -66,7 +90,7 @@ def prepare_genome(
 ) -> DataFrame:
     """Store the genome's sequences, catalogue and seed index once for all runs, and describe each contig."""
     prepared = PreparedGenome(Site(spark, data_dir, genome_path=genome_path), Outputs.at(spark, out))
-    seeds = prepared.index.groupBy("contig_id").agg(F.expr("count(*) AS seeds"))
+    seeds = prepared.seeds.groupBy("contig_id").agg(F.expr("count(*) AS seeds"))
     contigs = describe_contigs(prepared.genome)
     return contigs.join(seeds, "contig_id", "left").selectExpr(*contigs.columns, "coalesce(seeds, 0) AS seeds")
 
@@ -83,7 +107,7 @@ def seed_index(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     """Store the genome's 19-mer index, without ambiguous or highly repeated seeds, and list it as letters."""
     prepared = PreparedGenome(Site(spark, data_dir), Outputs.at(spark, out))
     return (
-        prepared.index.selectExpr("*", "count(*) OVER (PARTITION BY kmer, flipped) AS occurrences")
+        prepared.seeds.selectExpr("*", "count(*) OVER (PARTITION BY kmer, flipped) AS occurrences")
         .join(prepared.genome.contigs, "contig_id")
         .select("contig", "pos", kmer_text("kmer", F.col("flipped")).alias("kmer"), "occurrences")
     )

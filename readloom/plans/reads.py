@@ -69,7 +69,9 @@ def approx_resubmitted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_runs(_raw_reads(spark, data_dir))
 
 
-def approx_mapping_screen(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
+def approx_mapping_screen(
+    spark: SparkSession, data_dir: str, sample_size: int | None = None, out: str | None = None
+) -> DataFrame:
     """Estimate what share of each run comes from this genome, to catch contamination before mapping."""
-    _, index = load_searchable_genome(Site(spark, data_dir))
+    _, index = load_searchable_genome(Site(spark, data_dir), out)
     return genome_share(_raw_reads(spark, data_dir), index, sample_size)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from readloom.execution import broadcast_if_small, empty_table, stage
 from readloom.functions.cigar import alignment_end
+from readloom.paths import exists, make_folder, open_uri, qualify, read_chunks, write_atomically
 from readloom.schemas import ALIGNMENTS, column_names
 from readloom.sinks.commits import RunStore, run_folder
 
@@ -17,12 +18,25 @@ STORED = f"{ALIGNMENTS}, score int, edits int, contig_id int, end_pos bigint, re
 # Known contigs in the genome's order, then unknown ones by name, then unplaced records.
 CONTIG_ORDER = ("contig_id IS NULL", "contig_id", "contig IS NULL", "contig")
 
+_GENOME = "GENOME"
+
 
 class AlignmentStore(RunStore):
     """Alignments that are committed run by run."""
 
+    def require_genome(self, contigs: DataFrame) -> None:
+        """Bind the store to a genome, by its contigs' names, order and lengths. Another one is a ``ValueError``."""
+        digest = str(contigs.agg(F.expr("bit_xor(xxhash64(contig, contig_id, length))")).first()[0]).encode()
+        uri = qualify(self.spark, self.path)
+        if not exists(self.spark, f"{uri}/{_GENOME}"):
+            make_folder(uri)
+            write_atomically(*open_uri(uri), _GENOME, [digest])
+        elif b"".join(read_chunks(f"{uri}/{_GENOME}")) != digest:
+            raise ValueError(f"{self.path} holds alignments to another genome; use another output root")
+
     def write(self, records: DataFrame, runs: DataFrame, contigs: DataFrame) -> None:
         """Store and commit ``runs``, given as ``(run_id, sample_name)``, even those without any record."""
+        self.require_genome(contigs)
         read_group = F.expr(READ_GROUP_LINE).alias("read_group")
         labels = broadcast_if_small(runs.select("run_id", read_group, run_folder().alias("run")))
         unscored = {name: F.lit(None).cast("int") for name in ("score", "edits") if name not in records.columns}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readloom.execution import broadcast_if_small, empty_table
-from readloom.paths import exists, list_folder, open_uri, qualify, write_atomically
+from readloom.paths import exists, list_folder, open_uri, qualify, read_chunks, write_atomically
 
 _POINTER = "CURRENT"
 _SALTS = 8
@@ -52,16 +52,15 @@ class Snapshots:
         """The folder of the latest complete version, if there is one."""
         if not exists(self.spark, f"{self.path}/{_POINTER}"):
             return None
-        files, location = open_uri(qualify(self.spark, self.path))
-        with files.open_input_stream(f"{location}/{_POINTER}") as pointer:
-            return f"{self.path}/{pointer.read().decode()}"
+        version = b"".join(read_chunks(qualify(self.spark, f"{self.path}/{_POINTER}")))
+        return f"{self.path}/{version.decode()}"
 
     @contextmanager
     def replace(self) -> Iterator[str]:
         """Yield a new folder to write into, and make it current if the block succeeds."""
         version = _version_name()
         yield f"{self.path}/{version}"
-        write_atomically(*open_uri(qualify(self.spark, self.path)), _POINTER, [version])
+        write_atomically(*open_uri(qualify(self.spark, self.path)), _POINTER, [version.encode()])
 
     def write(self, df: DataFrame) -> DataFrame:
         """Replace the output by a Parquet table, and return that as read back."""
@@ -122,7 +121,11 @@ class RunStore:
             return nothing
         commits = self.committed().drop("folder")
         wanted = broadcast_if_small(commits if runs is None else commits.join(runs, "run_id", "left_semi"))
-        folders = [f"{self.path}/batches/{name}/{table}" for name in wanted.agg(F.collect_set("batch")).first()[0]]
+        folders = []
+        for batch, names in wanted.groupBy("batch").agg(F.collect_list(run_folder())).collect():
+            folder, own = f"{self.path}/batches/{batch}/{table}", {f"run={name}" for name in names}
+            by_run = {entry for entry in list_folder(self.spark, folder) if entry.startswith("run=")}
+            folders += [folder] if by_run <= own else [f"{folder}/{entry}" for entry in sorted(by_run & own)]
         if not folders:
             return nothing
         batch = "substring_index(substring_index(_metadata.file_path, '/batches/', -1), '/', 1) AS batch"
@@ -137,6 +140,6 @@ class RunStore:
     def read(self, table: str, schema: str, runs: DataFrame | None = None) -> DataFrame:
         """The committed rows of a Parquet table that every batch holds in its subfolder ``table``.
 
-        Given ``runs``, only their rows are returned, and only the batches that hold them are opened.
+        Given ``runs``, only their rows are returned, and only their batches and folders are opened.
         """
         return self.scan(table, schema, runs).drop("file", "row")

@@ -1,9 +1,12 @@
 """Text output under names that come from the data."""
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,14 @@ from pyspark.sql import functions as F
 from readloom.paths import make_folder, open_uri, qualify, safe_file_name, write_atomically
 
 
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """The bodies of each run of rows with one name, as they lie joined in Arrow's buffer."""
+    names, bodies = pc.run_end_encode(batch["file_name"]), batch["body"].fill_null("").cast(pa.large_string())
+    _, offsets, data = bodies.buffers()
+    borders = np.frombuffer(offsets, np.int64)[bodies.offset + np.append(0, names.run_ends)].tolist()
+    return zip(names.values.to_pylist(), (data[start:stop] for start, stop in pairwise(borders)))
+
+
 def write_files(texts: DataFrame, folder: str, keep_existing: bool = False) -> None:
     """Write each ``(file_name, body)`` as one small file, atomically and from the executors.
 
@@ -22,11 +33,10 @@ def write_files(texts: DataFrame, folder: str, keep_existing: bool = False) -> N
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, location = open_uri(uri)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for file_name, pieces in groupby(rows, key=lambda row: row["file_name"]):
+        for file_name, pieces in groupby(chain.from_iterable(map(_stretches, batches)), key=itemgetter(0)):
             name = safe_file_name(file_name)
             if not keep_existing or files.get_file_info(f"{location}/{name}").type == fs.FileType.NotFound:
-                write_atomically(files, location, name, (piece["body"] for piece in pieces))
+                write_atomically(files, location, name, (body for _, body in pieces))
         return iter(())
 
     writes = texts.select("file_name", "body").mapInArrow(write_partition, "file_name string")

@@ -69,7 +69,11 @@ class Outputs:
             return empty_table(self.spark, TABLES["failure_log"])
         return self.spark.read.schema(TABLES["failure_log"]).parquet(f"{self.root}/failures")
 
-    def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Set rejected input aside for inspection, under ``quarantine/NAME``."""
-        stamped = rows.withColumn("quarantined_at", F.current_timestamp())
-        stamped.write.mode("append").parquet(f"{self.root}/quarantine/{name}")
+    def quarantine(self, name: str, rows: DataFrame | None) -> None:
+        """Set rejected input aside for inspection, under ``quarantine/NAME``, unless an earlier call has."""
+        if rows is None:
+            return
+        path = f"{self.root}/quarantine/{name}"
+        if exists(self.spark, path):
+            rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(path))
+        rows.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(path)

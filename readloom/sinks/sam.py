@@ -5,10 +5,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readloom.functions.cigar import alignment_end
 from readloom.operators.grids import report_grid
 from readloom.sinks.alignments import CONTIG_ORDER, READ_GROUP_LINE
 from readloom.sinks.files import write_ordered_parts
 
+_LONGEST_CONTIG = 2**31 - 1
 _RECORD_LINE = r"""
     concat_ws('\t', read_name, flag, coalesce(contig, '*'), coalesce(pos, 0), mapq, coalesce(cigar, '*'),
               if(mate_contig = contig, '=', coalesce(mate_contig, '*')), coalesce(mate_pos, 0), tlen,
@@ -22,15 +24,34 @@ FITS_SAM = r"""(
 )"""
 
 
+def _declared_contigs(records: DataFrame, runs: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Each run's ``@SQ`` lines: the genome's contigs but the empty ones, and any others that its records name.
+
+    The length of such another one is not known, so it is declared as far as the run's records reach.
+    """
+    known = contigs.where("length > 0")
+    places = F.stack(F.lit(2), "contig", F.greatest(alignment_end(), "pos"), "mate_contig", "mate_pos")
+    named = records.select("run_id", places.alias("contig", "at"))
+    others = (
+        named.where("contig != '*'")
+        .groupBy("run_id", "contig")
+        .agg(F.expr(f"least(greatest(max(at), 1), {_LONGEST_CONTIG}) AS length"))
+        .join(known, "contig", "left_anti")
+        .withColumn("note", F.lit("DS:not in the genome; the length is a lower bound"))
+    )
+    declared = report_grid(runs.select("run_id"), known, "contig_id").unionByName(others, allowMissingColumns=True)
+    return declared.withColumn("line", F.expr(r"concat_ws('\t', '@SQ', 'SN:' || contig, 'LN:' || length, note)"))
+
+
 def write_sam(records: DataFrame, runs: DataFrame, contigs: DataFrame, folder: str) -> None:
     """Write ``RUN.sam``, with its header, for ``(run_id, sample_name)`` runs and their ``records``."""
     # The source partition comes last in the order, so that a mass of unplaced records is split too.
     body = records.selectExpr("run_id", "contig", "pos", "spark_partition_id() AS source", f"{_RECORD_LINE} AS line")
     sections = [
         runs.selectExpr("run_id", r"'@HD\tVN:1.6\tSO:coordinate' AS line"),
-        report_grid(runs, contigs, "contig_id").selectExpr("*", r"'@SQ\tSN:' || contig || '\tLN:' || length AS line"),
+        _declared_contigs(records, runs, contigs),
         runs.selectExpr("run_id", f"{READ_GROUP_LINE} AS line"),
-        body.join(contigs, "contig", "left"),
+        body.join(contigs.where("length > 0"), "contig", "left"),
     ]
     numbered = (rows.withColumn("section", F.lit(n)) for n, rows in enumerate(sections))
     lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)

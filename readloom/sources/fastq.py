@@ -3,39 +3,55 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FILE_NAME = r"(?s)\A(.+)_([12])\.fastq(?:\.gz)?\z"
+from readloom.sources.line_groups import read_line_groups
+
+FASTQ_NAME = r"(?s)\A(.+)_([12])\.fastq(?:\.gz)?\z"
+_PARTS = ("header", "bases", "separator", "qualities")
 # Records are shuffled in stretches of this many, so that a task holds few runs and writes few files.
 _RECORDS_TOGETHER = 1 << 18
 
 
-def parse_fastq(lines: DataFrame) -> DataFrame:
-    """One row per record of the FASTQ files among ``lines``, which are numbered from 1 without gaps.
+def read_fastq(files: DataFrame) -> DataFrame:
+    """One row per record of the FASTQ files in a listing, assembled within the scan.
 
     Every four lines are a record, whatever they start with, because a quality line may begin with '@' or
-    '+'. A broken record has an ``error`` and keeps its ``lines`` in place of name, bases and qualities.
+    '+'. A broken record has an ``error`` and keeps its ``lines`` in place of name, bases and qualities. An empty or
+    unreadable file shows as one more broken record.
     """
-    parts = ("header", "bases", "separator", "qualities")
-    records = (
-        lines.where(F.col("file_name").rlike(_FILE_NAME))
+    groups = read_line_groups(files.where(F.col("file_name").rlike(FASTQ_NAME)), len(_PARTS))
+    lines = groups.withColumn("lines", F.expr(r"split(left(text, length(text) - int(endswith(text, '\n'))), '\n')"))
+    parts = (f"get(lines, {n}) AS {part}" for n, part in enumerate(_PARTS))
+    return _judge(lines.selectExpr("file_name", "group_no AS record_no", "error", *parts))
+
+
+def parse_fastq(lines: DataFrame) -> DataFrame:
+    """Like :func:`read_fastq`, for files that are held as a table of lines, numbered from 1 without gaps."""
+    return _judge(
+        lines.where(F.col("file_name").rlike(FASTQ_NAME))
         .selectExpr("*", "(line_no + 3) div 4 AS record_no", f"record_no div {_RECORDS_TOGETHER} AS stretch")
         .repartition("file_name", "stretch")
         .groupBy("file_name", "stretch", "record_no")
-        .agg(*(F.expr(f"max(if((line_no - 1) % 4 = {n}, line, NULL)) AS {parts[n]}") for n in range(4)))
+        .agg(*(F.expr(f"max(if((line_no - 1) % 4 = {n}, line, NULL)) AS {part}") for n, part in enumerate(_PARTS)))
+        .withColumn("error", F.lit(None))
     )
+
+
+def _judge(records: DataFrame) -> DataFrame:
     error = """
-        CASE WHEN qualities IS NULL THEN 'truncated'
+        CASE WHEN error IS NOT NULL THEN error
+             WHEN qualities IS NULL THEN 'truncated'
              WHEN NOT startswith(header, '@') THEN 'header'
              WHEN NOT startswith(separator, '+') THEN 'separator'
              WHEN length(bases) != length(qualities) THEN 'length' END
     """
     read_name = r"regexp_replace(regexp_extract(header, r'\A@([^ \t]*)', 1), r'/[12]\z', '')"
     return records.withColumn("error", F.expr(error)).selectExpr(
-        f"regexp_extract(file_name, r'{_FILE_NAME}', 1) AS run_id",
-        f"try_cast(regexp_extract(file_name, r'{_FILE_NAME}', 2) AS int) AS mate",
+        f"regexp_extract(file_name, r'{FASTQ_NAME}', 1) AS run_id",
+        f"try_cast(regexp_extract(file_name, r'{FASTQ_NAME}', 2) AS int) AS mate",
         "record_no",
         f"if(error IS NULL, {read_name}, NULL) AS read_name",
         "if(error IS NULL, bases, NULL) AS seq",
         "if(error IS NULL, qualities, NULL) AS qual",
         "error",
-        f"if(error IS NULL, NULL, array_compact(array({', '.join(parts)}))) AS lines",
+        f"if(error IS NULL, NULL, array_compact(array({', '.join(_PARTS)}))) AS lines",
     )

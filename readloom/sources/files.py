@@ -1,9 +1,8 @@
 """Folders of files as tables: their listing, their whole contents, or their numbered lines."""
 
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
+from fnmatch import translate
 from itertools import batched
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readloom.execution import broadcast_if_small, checkpoint, empty_table, shuffle_tasks, stage
-from readloom.paths import exists, list_folder, open_uri, qualify
+from readloom.paths import exists, open_uri, qualify
 from readloom.schemas import TABLES
 
 # By default a stream would pass over a file that lands with a time more than a week behind the newest.
@@ -20,17 +19,17 @@ ANY_FILE_AGE = "36500d"
 _WHOLE_FILES = "file_name string, content binary, modified_at timestamp"
 
 
-def _file_name(uri: str) -> Column:
-    """The name that a scanned file stands for. The parts in a folder ``file=NAME`` all stand for NAME."""
-    name = F.regexp_extract(uri, r"/(?:file=(?=[^/]+/[^/]+\z)|(?=[^/]+\z))([^/]+)", 1)
-    # The name is percent-encoded twice: as a safe file name, and as part of a URI.
-    for _ in range(2):
+def file_name(path: str, is_uri: bool = False) -> Column:
+    """The name that a file stands for. The parts in a folder ``file=NAME`` all stand for NAME."""
+    name = F.regexp_extract(path, r"/(?:file=(?=[^/]+/[^/]+\z)|(?=[^/]+\z))([^/]+)", 1)
+    # The name is percent-encoded as a safe file name, and again if it is part of a URI.
+    for _ in range(1 + is_uri):
         name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
     return name
 
 
 def _named(binary_files: DataFrame) -> DataFrame:
-    name = _file_name("_metadata.file_path").alias("file_name")
+    name = file_name("_metadata.file_path", is_uri=True).alias("file_name")
     return binary_files.select(name, "content", F.col("modificationTime").alias("modified_at"))
 
 
@@ -71,21 +70,15 @@ def list_files(spark: SparkSession, root: str, *folders: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``(file_name, content, modified_at)`` of the matching files of a folder, empty ones included."""
-    entries = {
-        name: entry
-        for name, entry in list_folder(spark, folder).items()
-        if entry.is_file and fnmatchcase(name, pattern) and not name.startswith((".", "_"))
-    }
-    if not entries:
+    if not exists(spark, folder):
         return empty_table(spark, _WHOLE_FILES)
     files = _named(spark.read.load(folder, "binaryFile", pathGlobFilter=pattern))
     # Spark's scans pass over empty files, but here an empty file still says something about its run.
-    empty = [(unquote(name), entry.mtime) for name, entry in entries.items() if entry.size == 0]
-    if not empty:
-        return files
-    names, times = zip(*empty)
-    placeholders = pa.table([names, [b""] * len(empty), times], files.columns)
-    return files.unionByName(spark.createDataFrame(placeholders, _WHOLE_FILES))
+    parent, _, name = qualify(spark, folder).rpartition("/")
+    entries = _entries_of(spark.range(1, numPartitions=1).select(F.lit(name).alias("file_path")), parent, False)
+    own_name = F.substring_index("file_path", "/", -1)
+    empty = entries.where("is_file AND size_bytes = 0").where(own_name.rlike(rf"\A(?![._]){translate(pattern)}"))
+    return files.union(checkpoint(empty.select(file_name("file_path"), F.lit(b""), "modified_at")))
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -120,7 +113,7 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     splits = (
         scanned.groupBy("uri", "split_start")
         .agg(F.expr("count(*) AS lines"), F.expr("max(scan_no) AS last_scan_no"))
-        .withColumn("file_name", _file_name("uri"))
+        .withColumn("file_name", file_name("uri", is_uri=True))
         .withColumn("last_line_no", F.sum("lines").over(so_far))
     )
     return scanned.join(broadcast_if_small(splits), ["uri", "split_start"]).selectExpr(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions.text import tab_fields
+from readloom.sources.line_groups import read_line_groups
 
-_FILE_NAME = r"(?s)\A(.+)\.sam(?:\.gz)?\z"
+SAM_NAME = r"(?s)\A(.+)\.sam(?:\.gz)?\z"
 _MANDATORY_FIELDS = 11
 # The numeric fields of a SAM line: position and column type.
 _NUMBERS = {
@@ -17,24 +18,39 @@ _NUMBERS = {
 }
 
 
+def read_sam(files: DataFrame) -> DataFrame:
+    """Like :func:`parse_sam`, for the SAM files in a listing.
+
+    An empty or unreadable file shows as one more line with an error, and so does a last line that has no end.
+    """
+    lines = read_line_groups(files.where(F.col("file_name").rlike(SAM_NAME)), 1)
+    error = r"coalesce(error, if(endswith(text, '\n'), NULL, 'cut-off line')) AS error"
+    line = r"substring_index(text, '\n', 1) AS line"
+    return _parse(lines.selectExpr("file_name", "group_no AS line_no", line, error))
+
+
 def parse_sam(lines: DataFrame) -> DataFrame:
     """One row per record line of the SAM files among ``lines``, in the columns of the alignments table.
 
     SAM's placeholders '*' and 0 become null. A line that cannot be used has an ``error`` and its ``line``.
     """
+    return _parse(lines.withColumn("error", F.lit(None)))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
     numbers = [
         rf"try_cast(regexp_extract(get(fields, {position}), r'\A-?[0-9]+\z', 0) AS {kind}) AS {name}"
         for name, (position, kind) in _NUMBERS.items()
     ]
     bad_numbers = " ".join(f"WHEN {name} IS NULL THEN '{name} is not a valid integer'" for name in _NUMBERS)
-    error = f"CASE WHEN size(fields) < {_MANDATORY_FIELDS} THEN 'too few fields' {bad_numbers} END"
+    error = f"nvl(error, CASE WHEN size(fields) < {_MANDATORY_FIELDS} THEN 'too few fields' {bad_numbers} END)"
     return (
-        lines.where(f"file_name RLIKE r'{_FILE_NAME}' AND line != '' AND NOT startswith(line, '@')")
+        lines.where(f"file_name RLIKE r'{SAM_NAME}' AND (error IS NOT NULL OR left(line, 1) NOT IN ('', '@'))")
         .withColumn("fields", tab_fields("line"))
         .selectExpr("*", *numbers, f"slice(fields, {_MANDATORY_FIELDS + 1}, size(fields)) AS tags")
         .withColumn("error", F.expr(error))
         .selectExpr(
-            f"regexp_extract(file_name, r'{_FILE_NAME}', 1) AS run_id",
+            f"regexp_extract(file_name, r'{SAM_NAME}', 1) AS run_id",
             "line_no",
             "get(fields, 0) AS read_name",
             "flag",

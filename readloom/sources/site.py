@@ -1,18 +1,24 @@
 """A site's data folder. Each input is either a Parquet table or the plain files that the table describes."""
 
+import hashlib
+import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from readloom.execution import empty_table, stage
-from readloom.paths import exists
+from readloom.execution import empty_table
+from readloom.operators.ordering import block_of, running_totals
+from readloom.paths import exists, file_size, qualify
 from readloom.schemas import TABLES, column_names
-from readloom.sources.fastq import parse_fastq
-from readloom.sources.files import list_files, read_lines, read_text_files
+from readloom.sources.fastq import FASTQ_NAME, parse_fastq, read_fastq
+from readloom.sources.files import file_name, list_files, read_lines, read_text_files
 from readloom.sources.manifest import SAMPLE_FIELD, UNKNOWN, first_listings, parse_manifest
 from readloom.sources.qc_archives import read_qc_archives
 from readloom.sources.reports import read_report_files
-from readloom.sources.sam import parse_sam
+from readloom.sources.run_files import RunInput
+from readloom.sources.sam import SAM_NAME, parse_sam, read_sam
 
 # Where plain files lie in a data folder. Jobs put reports and records in the same places of their output.
 MANIFEST_FILE = "SraRunTable.tsv"
@@ -27,13 +33,17 @@ RECORD_FOLDER = "metrics/samples"
 
 @dataclass(frozen=True)
 class Site:
-    """The inputs under ``folder``. A manifest or genome given by path takes the place of the folder's own."""
+    """The inputs under ``folder``. A manifest or genome given by path takes the place of the folder's own.
+
+    With ``deliveries_only``, reads and alignments are taken from the delivered files alone.
+    """
 
     spark: SparkSession
     folder: str
     manifest_path: str | None = None
     genome_path: str | None = None
     sample_field: int = SAMPLE_FIELD
+    deliveries_only: bool = False
 
     def table(self, name: str) -> DataFrame:
         """One of ``schemas.TABLES``: from ``NAME.parquet`` if that exists, else from the plain files."""
@@ -45,10 +55,53 @@ class Site:
 
     def has_parquet(self, name: str) -> bool:
         """Whether an input is kept as a Parquet table."""
+        if self.deliveries_only and name in ("raw_reads", "alignments", "archive_spots"):
+            return False
         return exists(self.spark, self._path(f"{name}.parquet"))
 
+    def reads(self, runs: DataFrame | None = None) -> RunInput:
+        """The reads of all runs. Given ``runs``, the files of other runs are not opened."""
+        if self.has_parquet("raw_reads"):
+            rows = self.table("raw_reads")
+            return RunInput.of_table(rows.select("run_id").distinct(), rows)
+        return RunInput.of_files(self.run_files(FASTQ_NAME, runs), self.fastq_records, TABLES["raw_reads"])
+
+    def sam_records(self, runs: DataFrame | None = None) -> RunInput:
+        """The alignments in the SAM files of all runs, or of ``runs``. The files of other runs are not opened."""
+        return RunInput.of_files(self.run_files(SAM_NAME, runs), self.sam_lines, TABLES["alignments"])
+
+    def run_files(self, pattern: str, runs: DataFrame | None = None) -> DataFrame:
+        """``(run_id, file_name, uri, size_bytes)`` of the files whose name matches; its first group is the run."""
+        files = self._data_files.withColumn("run_id", F.regexp_extract("file_name", pattern, 1)).where("run_id != ''")
+        return files if runs is None else files.join(runs, "run_id", "left_semi")
+
+    def fastq_records(self, files: DataFrame) -> DataFrame:
+        """The sound and the broken records of some of the :meth:`run_files`."""
+        if not self._reads_line_table():
+            return read_fastq(files)
+        # A table's line numbers give the order only and may have gaps.
+        lines = self.table("delivered_lines").join(files, "file_name", "left_semi")
+        counted = running_totals(lines, ["file_name"], block_of("line_no"), ["line_no"], sums={"place": "1"})
+        return parse_fastq(counted.selectExpr("file_name", "place AS line_no", "line"))
+
+    def sam_lines(self, files: DataFrame) -> DataFrame:
+        """The sound and the broken record lines of some of the :meth:`run_files`."""
+        if not self._reads_line_table():
+            return read_sam(files)
+        return parse_sam(self.table("delivered_lines").join(files, "file_name", "left_semi"))
+
+    def genome_name(self) -> str:
+        """A name for the genome that changes with its file's place and size."""
+        own = "genome_lines.parquet" if self.has_parquet("genome_lines") else GENOME_FILE
+        path = qualify(self.spark, self.genome_path or self._path(own))
+        digest = hashlib.sha256(f"{path} {file_size(self.spark, path)}".encode()).hexdigest()
+        return re.sub(r"\W", "-", f"{digest[:12]} {path.rpartition('/')[2]}", flags=re.ASCII)
+
     def manifest(self) -> DataFrame:
-        """The parsed run table. Raises ``FileNotFoundError`` if the site has none."""
+        """The parsed run table. Only deliveries can do without one; otherwise that is a ``FileNotFoundError``."""
+        own = self.has_parquet("manifest_lines") or exists(self.spark, self._path(MANIFEST_FILE))
+        if self.deliveries_only and not own and not self.manifest_path:
+            return parse_manifest(empty_table(self.spark, TABLES["manifest_lines"]))
         return parse_manifest(self.table("manifest_lines"), self.sample_field)
 
     def with_label(self, per_run: DataFrame, label: str = "sample_name") -> DataFrame:
@@ -62,6 +115,26 @@ class Site:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def _reads_line_table(self) -> bool:
+        return self.deliveries_only and self.has_parquet("delivered_lines")
+
+    @cached_property
+    def _data_files(self) -> DataFrame:
+        """The files that may hold reads or alignments. Of several copies, plain or gzipped, the latest counts."""
+        if self._reads_line_table():
+            return self.table("delivered_lines").selectExpr("file_name", "file_name AS uri").distinct()
+        if not exists(self.spark, self.folder):
+            raise FileNotFoundError(self.folder)
+        folders = [DELIVERY_FOLDER] if self.deliveries_only else [WORK_FOLDER, ALIGNMENT_FOLDER, DELIVERY_FOLDER]
+        visible = list_files(self.spark, self.folder, *folders).where(r"file_path NOT RLIKE r'/[._]'")
+        named = visible.withColumn("file_name", file_name("file_path")).selectExpr(
+            "*", r"regexp_replace(file_path, r'(/file=[^/]+)/[^/]+\z', '$1') AS copy"
+        )
+        latest = r"max(struct(modified_at, copy)) OVER (PARTITION BY regexp_replace(file_name, r'\.gz\z', ''))"
+        uri = F.concat(F.lit(f"{qualify(self.spark, self.folder)}/"), "file_path").alias("uri")
+        chosen = named.withColumn("latest", F.expr(latest)).where("copy = latest.copy")
+        return chosen.select("file_name", uri, "size_bytes")
+
     def _lines(self, folder: str, pattern: str) -> DataFrame:
         if not exists(self.spark, self._path(folder)):
             return empty_table(self.spark, TABLES["delivered_lines"])
@@ -76,11 +149,12 @@ class Site:
             case "genome_lines":
                 return read_lines(self.spark, self._path(GENOME_FILE))
             case "raw_reads":
-                # A broken record stays, as a read without bases, so that it fails its run.
-                return stage(parse_fastq(self._lines(WORK_FOLDER, "*.{fastq,fastq.gz}")).fillna({"read_name": ""}))
+                # A damaged run has one read without bases, so that whatever screens reads fails it.
+                reads = self.reads()
+                marks = reads.errors("error").selectExpr("run_id", "'' AS read_name", "1 AS mate")
+                return reads.rows.unionByName(marks, allowMissingColumns=True)
             case "alignments":
-                # Unusable lines are passed over here. Loading a file as a delivery quarantines them.
-                return parse_sam(self._lines(ALIGNMENT_FOLDER, "*.{sam,sam.gz}")).where("error IS NULL")
+                return self.sam_records().undamaged()
             case "delivered_lines":
                 return self._lines(DELIVERY_FOLDER, "*")
             case "report_files":

@@ -65,4 +65,4 @@ def join_slots_into_bursts(slots: DataFrame) -> DataFrame:
 
 
 RUN_PROGRESS = CurrentState("store_files", stage_times)
-FAILURE_BURSTS = CurrentState("failure_log", failures_by_slot, present=join_slots_into_bursts)
+FAILURE_BURSTS = CurrentState("failure_log", failures_by_slot, has_large_state=True, present=join_slots_into_bursts)

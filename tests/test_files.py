@@ -18,7 +18,7 @@ from readloom.sources.fastq import parse_fastq
 from readloom.sources.files import read_lines
 from tests.brute_force import archive_lines, grouped, picked, stated
 from tests.compare import assert_same_rows, rows_of
-from tests.odd_site import CONTIGS, fasta_lines, odd_tables, simulated_pair
+from tests.odd_site import CONTIGS, fasta_lines, odd_tables, simulated_pair, write_site
 
 
 def put(path: Path, content: str | bytes | list[str]) -> str:
@@ -147,10 +147,19 @@ def test_extracted_reads_round_trip_and_are_written_once(spark, site, out, uncoa
     rejected = spark.read.parquet(f"{out}/quarantine/spots").where("reason != ''").count()
 
     formats.extract_read_files(spark, site, out)
-    assert sorted(store.committed().collect()) == commits
+    paired = {run for run, own in grouped(records, "run_id").items() if len(grouped(own, "mate")) == 2}
+    assert {commit.run_id for commit in store.committed().collect() if commit in commits} == paired
     assert spark.read.parquet(f"{out}/quarantine/spots").count() == rejected > 0
 
 
+def test_a_run_is_extracted_once_its_spots_are_repaired(spark, tmp_path, out):
+    for name, quals in (("broken", "I"), ("repaired", "IIII")):
+        site = write_site(tmp_path / name, archive_spots=[("run", 1, "spot", "ACGT", quals, [2, 2])])
+        formats.extract_read_files(spark, site, out)
+    (commit,) = Outputs(spark, out).by_run("reads").committed().collect()
+    assert sorted(record["seq"] for record in fastq_records(spark, commit.folder)) == ["AC", "GT"]
+
+
 def test_exported_reads_round_trip_with_single_reads_apart(spark, site, out, uncoalesced):
     formats.export_aligned_reads(spark, site, out)
     folder = Outputs(spark, out).snapshots("exported_reads").current()
@@ -174,13 +183,22 @@ def test_an_exported_sam_file_has_its_header_and_is_sorted(spark, odd_site, out,
     formats.export_sam_files(spark, odd_site, out)
     folder = Path(Outputs(spark, out).snapshots("exported_alignments").current(), "file=mapped.sam")
     text = "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))
-    contigs = [f"@SQ\tSN:{name}\tLN:{len(seq)}" for name, seq in CONTIGS.items()]
+    contigs = [f"@SQ\tSN:{name}\tLN:{len(seq)}" for name, seq in CONTIGS.items() if seq]
     header = ["@HD\tVN:1.6\tSO:coordinate", *contigs, "@RG\tID:mapped\tSM:mapped sample\tPL:ILLUMINA"]
     assert text.splitlines()[: len(header)] == header
     records = [line.split("\t") for line in text.splitlines()[len(header) :]]
     places = [(list(CONTIGS).index(fields[2]), int(fields[3])) for fields in records]
     assert places and places == sorted(places)
 
+    undeclared_by_genome = set()
+    for lines in grouped(rows_of(read_lines(spark, str(folder.parent))), "file_name").values():
+        rows = [line["line"].split("\t") for line in lines]
+        declared = {fields[1][3:]: int(fields[2][3:]) for fields in rows if fields[0] == "@SQ"}
+        named = {fields[n] for fields in rows if not fields[0].startswith("@") for n in (2, 6)} - {"*", "="}
+        assert named <= declared.keys() and min(declared.values()) >= 1
+        undeclared_by_genome |= named - CONTIGS.keys()
+    assert undeclared_by_genome
+
 
 def test_reports_are_complete_and_in_genome_order(spark, odd_site, out):
     write_alignment_reports(spark, odd_site, out)
@@ -191,9 +209,11 @@ def test_reports_are_complete_and_in_genome_order(spark, odd_site, out):
     assert [line.split("\t")[0] for line in contigs] == [*CONTIGS, "unknown", "*"]
 
 
-def test_the_csv_summary_is_one_file_with_the_same_rows(spark, file_site, out):
+def test_the_summary_is_replaced_at_fixed_paths_as_parquet_and_one_csv_file(spark, empty_site, file_site, out):
+    summary.compile_metrics_summary(spark, empty_site, out)
     records = rows_of(summary.compile_metrics_summary(spark, file_site, out))
-    (path,) = Path(Outputs(spark, out).snapshots(summary.SUMMARY_STORE).current(), summary.SUMMARY_CSV).glob("*.csv")
+    assert_same_rows(rows_of(spark.read.parquet(f"{out}/metrics/sample_metrics.parquet")), records)
+    (path,) = Path(out, "metrics/sample_metrics_csv").glob("*.csv")
     parsers = {"string": str, "bigint": int, "double": float}
     with path.open(encoding="utf-8", newline="") as file:
         lines = list(csv.DictReader(file))

@@ -6,9 +6,9 @@ import pytest
 
 from readloom import execution
 from readloom.cli import all_jobs
-from readloom.operators import seeding
+from readloom.operators import seeding, skew
 from readloom.operators.run_content import kmer_histogram
-from readloom.plans.genome import load_genome
+from readloom.plans.genome import load_genome, load_searchable_genome
 from readloom.sinks.outputs import Outputs
 from readloom.sources.site import Site
 from tests.brute_force import stated
@@ -20,8 +20,7 @@ JOBS = all_jobs()
 
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch, uncoalesced):
-    for module in (execution, seeding):
-        monkeypatch.setattr(module, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -52,7 +51,27 @@ def test_jobs_work_without_any_broadcast(spark, odd_site, nothing_is_small, caps
     assert "Broadcast" not in plan_of(result, capsys)
 
 
-def test_every_copy_of_a_pair_gets_its_lost_mate_without_any_broadcast(spark, tmp_path, nothing_is_small):
+def test_the_stored_index_is_joined_where_it_lies(spark, odd_site, out, nothing_is_small, capsys):
+    site = Site(spark, odd_site)
+    load_searchable_genome(site, out)
+    _, index = load_searchable_genome(site, out)
+    plan = plan_of(index.matches(site.table("raw_reads").select("seq")), capsys)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan and len(re.findall(r"\) Exchange", plan)) == 1
+
+
+def test_a_hot_key_is_spread_over_tasks(spark, nothing_is_small):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, if(id % 3 = 0, NULL, id)) AS key")
+    lookup = spark.range(0, 60_000, 5).selectExpr("id AS key", "-id AS value")
+    joined = skew.salted_join(rows, lookup, ["key"], "left")
+    assert joined.exceptAll(rows.join(lookup, "key", "left")).isEmpty() and joined.count() == 60_000
+    assert joined.selectExpr("key", "spark_partition_id() AS task").where("key = 0").distinct().count() >= 4
+
+
+def test_every_copy_of_a_pair_gets_its_lost_mate_with_hot_keys_split(spark, tmp_path, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(seeding, "SKEW_SAMPLE", 1.0)
+    monkeypatch.setattr(seeding, "HOT_COUNT", 1)
+    monkeypatch.setattr(seeding, "_HOT_KMERS", 120)
     contig = bases("amplified", 2_000)
     first, second = simulated_pair(contig, 700, 350, 100)
     mates = {"seedless": mutated(second, *range(12, 100, 16)), "foreign": bases("foreign", 100)}

@@ -1,6 +1,7 @@
 """What is committed stays and is reused; what a stopped job leaves behind is never read."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -74,6 +75,8 @@ def test_alignments_are_stored_in_order_found_by_region_and_rewritten_by_run(spa
     expected = [record["pos"] for record in on_contig if record["pos"] <= 1200 and record["record_end"] >= 1000]
     assert expected and sorted(record.pos for record in region.collect()) == sorted(expected)
     assert store.region("never stored", "chrA", 1, 9).isEmpty()
+    one_run = store.records(spark.createDataFrame([("mapped",)], "run_id string"))
+    assert {Path(file).parent.name for file in one_run.inputFiles()} == {"run=mapped"}
 
     renamed = spark.createDataFrame([("mapped", "renamed")], "run_id string, sample_name string")
     store.write(site.table("alignments"), renamed, load_genome(site).contigs)
@@ -93,10 +96,26 @@ def test_duplicate_flags_are_stored_on_judged_records_only(spark, site, out):
     assert_same_rows(rows_of(stored), picked(expected, *stored.columns))
 
 
-def test_only_the_missing_part_of_a_genome_is_rebuilt(spark, odd_site, empty_site, out):
+def test_only_the_missing_part_of_a_genome_is_rebuilt(spark, odd_site, out):
     prepare_genome(spark, odd_site, out)
-    Path(out, "genome/seeds/CURRENT").unlink()
-    assert_same_rows(rows_of(prepare_genome(spark, empty_site, out)), stated("prepare_genome", odd_site))
+    (folder,) = Path(out, "genome").iterdir()
+    (folder / "seeds/CURRENT").unlink()
+    assert_same_rows(rows_of(prepare_genome(spark, odd_site, out)), stated("prepare_genome", odd_site))
+    assert Counter(version.parent.name for version in folder.glob("*/2*")) == {"contigs": 1, "tiles": 1, "seeds": 2}
+
+
+def test_one_genome_is_never_used_for_another(spark, empty_site, tmp_path, out):
+    catalogues = []
+    for contig in ("first", "other"):
+        path = tmp_path / contig / "genome.fa"
+        path.parent.mkdir()
+        path.write_text(f">{contig}\nACGT\n")
+        catalogues.append(prepare_genome(spark, empty_site, out, str(path)))
+        assert [row.contig for row in catalogues[-1].collect()] == [contig]
+    store = Outputs(spark, out).alignments
+    store.require_genome(catalogues[0])
+    with pytest.raises(ValueError, match="another genome"):
+        store.require_genome(catalogues[1])
 
 
 def test_checked_runs_are_not_checked_again(spark, odd_site, out):
