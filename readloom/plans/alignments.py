@@ -115,7 +115,7 @@ def mark_duplicate_pairs(spark: SparkSession, data_dir: str, out: str | None = N
     duplicates = find_duplicates(alignments)
     with Outputs.at(spark, out).snapshots("marked_alignments").replace() as folder:
         write_by_run(gather_runs(with_duplicate_flags(alignments, duplicates)), folder)
-    return duplicates
+    return duplicates.drop("is_mismarked")
 
 
 def mismatch_by_cycle(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
