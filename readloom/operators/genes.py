@@ -91,6 +91,7 @@ def depth_anomalies(alignments: DataFrame, gene_models: DataFrame, genome: Genom
         .selectExpr(
             "gene_id",
             "run_id",
+            "own AS contig_records",
             "coalesce(count, 0) AS observed",
             "double(own) * coalesce(all_in_gene, 0) / all_on_contig AS expected",
             "round(2 * sqrt(observed + 0.375D) - 2 * sqrt(expected + 0.375D), 6) AS score",

@@ -14,7 +14,7 @@ from readloom.operators.genome import Genome, with_genome_pieces
 from readloom.operators.reads import usable_reads
 
 
-def _facing_pieces(alignments: DataFrame, genome: Genome) -> DataFrame:
+def facing_pieces(alignments: DataFrame, genome: Genome) -> DataFrame:
     """Stretches of trusted primary records, as ``bases`` and ``qualities``, beside their genome ``piece``."""
     records = counted_records(alignments.where(flag_test(lacks=SUPPLEMENTARY)), genome)
     whole = records.withColumns({"mate": mate_number(), "read_length": cigar_length("MIS=X")})
@@ -22,6 +22,8 @@ def _facing_pieces(alignments: DataFrame, genome: Genome) -> DataFrame:
     return with_genome_pieces(blocks, genome, "block_pos", "block_end").selectExpr(
         "run_id",
         "mate",
+        "contig_id",
+        "piece_pos",
         "piece",
         "int(read_pos + piece_pos - block_pos) AS first_base",
         "substring(seq, first_base, length(piece)) AS bases",
@@ -54,7 +56,7 @@ def _by_quality(batch: pa.RecordBatch) -> Bases:
 
 def mismatches_by_cycle(alignments: DataFrame, genome: Genome) -> DataFrame:
     """``compared`` bases and ``mismatches`` per run, mate and position in the read as sequenced."""
-    pieces = _facing_pieces(alignments, genome).drop("first_base", "qualities")
+    pieces = facing_pieces(alignments, genome).drop("contig_id", "piece_pos", "first_base", "qualities")
     return tally_bases(pieces, ["run_id", "mate"], {"cycle": _by_cycle}).selectExpr(
         "run_id", "mate", "base_pos", "n AS compared", "total AS mismatches", "total / n AS mismatch_rate"
     )
@@ -62,7 +64,7 @@ def mismatches_by_cycle(alignments: DataFrame, genome: Genome) -> DataFrame:
 
 def mismatches_by_quality(alignments: DataFrame, genome: Genome) -> DataFrame:
     """``compared`` bases and ``mismatches`` per run and ``reported_quality``."""
-    pieces = _facing_pieces(usable_reads(alignments), genome).select("run_id", "bases", "piece", "qualities")
+    pieces = facing_pieces(usable_reads(alignments), genome).select("run_id", "bases", "piece", "qualities")
     return tally_bases(pieces, ["run_id"], {"quality": _by_quality}).selectExpr(
         "run_id", "value AS reported_quality", "n AS compared", "total AS mismatches"
     )

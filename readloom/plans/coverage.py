@@ -58,7 +58,8 @@ def gene_coverage(spark: SparkSession, data_dir: str, out: str | None = None, ru
 def gene_depth_anomalies(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Detect genes that a run has lost or gained, from read counts far from what the cohort predicts."""
     site = Site(spark, data_dir)
-    return genes.depth_anomalies(all_alignments(site, out, runs), site.table("gene_models"), load_genome(site))
+    judged = genes.depth_anomalies(all_alignments(site, out, runs), site.table("gene_models"), load_genome(site))
+    return judged.drop("contig_records")
 
 
 def gene_copy_number_model(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:

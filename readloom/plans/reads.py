@@ -18,7 +18,9 @@ from readloom.operators.run_content import (
     library_complexity,
     similar_runs,
 )
+from readloom.operators.trimming import trim_pairs
 from readloom.plans.genome import load_searchable_genome
+from readloom.sinks.commits import gather_runs, write_by_run
 from readloom.sinks.outputs import Outputs
 from readloom.sources.site import Site
 
@@ -49,6 +51,28 @@ def downsample_read_pairs(spark: SparkSession, data_dir: str, one_in: int = 10,
     return draw_pairs(stage(complete_pairs(_raw_reads(spark, data_dir))), one_in, seed)
 
 
+def trim_read_pairs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Cut adapters and poor tails off read pairs, store the usable pairs by run, and set the rest aside.
+
+    The current folder of ``trimmed`` is a data folder of its own, which the quality checks and mapping accept.
+    """
+    outputs, reads = Outputs.at(spark, out), Site(spark, data_dir).table("raw_reads")
+    names = stage(match_mates(reads).drop("extra_rows"))
+    trimmed = stage(trim_pairs(names.where("status = 'paired'")))
+    mates = "stack(2, 1, seq_1, qual_1, 2, seq_2, qual_2) AS (mate, seq, qual)"
+    kept = trimmed.where("status = 'kept'").selectExpr("run_id", "read_name", mates)
+    unusable = reads.where("(length(seq) = length(qual) AND mate IN (1, 2)) IS NOT TRUE")
+    with outputs.snapshots("trimmed").replace() as folder:
+        concurrently(
+            spark,
+            lambda: write_by_run(gather_runs(kept), f"{folder}/raw_reads.parquet"),
+            lambda: outputs.quarantine("short_pairs", trimmed.where("status = 'short'")),
+            lambda: outputs.quarantine("orphans", names.where("status != 'paired'")),
+            lambda: outputs.quarantine("unusable_reads", unusable),
+        )
+    return trimmed
+
+
 def kmer_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each run's histogram of 19-mer multiplicities, which shows errors, repeats and depth."""
     return kmer_histogram(spread(_raw_reads(spark, data_dir)))

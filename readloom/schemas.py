@@ -23,6 +23,11 @@ TABLES = {
     "metric_files": "file_name string, body string, modified_at timestamp",
     "store_files": "file_path string, size_bytes bigint, modified_at timestamp",
     "failure_log": "run_id string, error_text string, failed_at timestamp",
+    "control_pairs": (
+        "pair_id bigint, run_id string, "
+        "seq_1 string, qual_1 string, origin_contig_1 string, origin_pos_1 bigint, origin_strand_1 string, "
+        "seq_2 string, qual_2 string, origin_contig_2 string, origin_pos_2 bigint, origin_strand_2 string"
+    ),
 }
 
 # The fields of the record that finishes a run, in their published order.

@@ -49,8 +49,9 @@ class Site:
         """One of ``schemas.TABLES``: from ``NAME.parquet`` if that exists, else from the plain files."""
         given = {"manifest_lines": self.manifest_path, "genome_lines": self.genome_path}.get(name)
         if not given and self.has_parquet(name):
-            return self.spark.read.schema(TABLES[name]).parquet(self._path(f"{name}.parquet"))
-        rows = read_lines(self.spark, given) if given else self._from_files(name)
+            rows = self.spark.read.schema(TABLES[name]).parquet(self._path(f"{name}.parquet"))
+        else:
+            rows = read_lines(self.spark, given) if given else self._from_files(name)
         return rows.select(*column_names(TABLES[name]))
 
     def has_parquet(self, name: str) -> bool:
