@@ -156,7 +156,7 @@ def describe_contigs(genome: Genome) -> DataFrame:
     return described.fillna(of_nothing).select("contig", "contig_id", "length", *of_nothing)
 
 
-def with_genome_pieces(ranges: DataFrame, genome: Genome, first: str, last: str) -> DataFrame:
+def with_genome_pieces(ranges: DataFrame, genome: Genome, first: str, last: str, is_costly: bool = False) -> DataFrame:
     """Join ranges within their ``contig_id`` to the tiles under them, adding ``piece_pos`` and ``piece``.
 
     A range's pieces follow each other without overlap. Thanks to the tiles' own overlap, a range of up to
@@ -166,7 +166,7 @@ def with_genome_pieces(ranges: DataFrame, genome: Genome, first: str, last: str)
     last_tile = f"greatest({first_tile}, ({last} - {TILE_OVERLAP} - 1) div {TILE_SIZE})"
     piece_end = f"if(tile_no = {last_tile}, {last}, tile_start + {TILE_SIZE - 1})"
     on_tiles = ranges.withColumn("tile_no", F.expr(f"explode(sequence({first_tile}, {last_tile}))"))
-    return genome.tile_lookup.join(on_tiles, ["contig_id", "tile_no"]).selectExpr(
+    return genome.tile_lookup.join(on_tiles, ["contig_id", "tile_no"], is_costly=is_costly).selectExpr(
         *ranges.columns,
         f"greatest({first}, tile_start) AS piece_pos",
         f"substring(tile, int(piece_pos - tile_start + 1), int({piece_end} - piece_pos + 1)) AS piece",
