@@ -34,6 +34,7 @@ _ANCHOR_WORDS = 10
 _FACTORS_AT_ONCE = 10_000
 _BLOCKS = "array<struct<anchor: long, digest: long, start: long, length: long>>"
 _FACTOR = [*ROW_KEY, "start", "length", "source_id", "source_start"]
+_IS_SHARED = "min(doc_order) < max(doc_order) AS shared"
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,38 +152,43 @@ def _parse_sorted(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*found)], _FACTOR)
 
 
-def _keyed_factors(rows: DataFrame, min_words: int, dictionary_words: int) -> DataFrame:
-    if min_words < 1:
-        raise ValueError("min_words must be positive")
-    texts = rows.select(*ROW_KEY, whole_text("doc.text").cast("binary").alias("text"))
+def _shared_blocks(texts: DataFrame, min_words: int) -> DataFrame:
+    """The stored blocks whose anchor occurs under more than one id."""
     index = stage(texts.select(*ROW_KEY, _blocks(F.col("text"), min_words, min(_ANCHOR_WORDS, (min_words + 1) // 2))))
-    spread_over = index.groupBy("anchor").agg(F.expr("min(doc_order) < max(doc_order) AS shared"))
-    shared = stage_and_release(salted_join(index, spread_over.where("shared").select("anchor"), ["anchor"]))
-    traced = stage_and_release(_with_first_copy(shared))
+    anchors = index.groupBy("anchor").agg(F.expr(_IS_SHARED)).where("shared").select("anchor")
+    return stage_and_release(salted_join(index, anchors, ["anchor"]))
 
-    originals = traced.where("source_id = doc_order").select(*ROW_KEY, "anchor", "start", "length")
-    sizes = originals.groupBy("anchor").agg(
-        F.expr("min(doc_order) < max(doc_order) AS shared"), F.expr(f"sum(length) > {dictionary_words} AS crowded")
-    )
+
+def _spell_rivals(originals: DataFrame, texts: DataFrame, dictionary_words: int) -> DataFrame:
+    """The stored blocks that share an anchor with a different one, with their ``words`` and if it is ``crowded``."""
+    sizes = originals.groupBy("anchor").agg(F.expr(_IS_SHARED), (F.sum("length") > dictionary_words).alias("crowded"))
     rivals = salted_join(originals, sizes.where("shared").drop("shared"), ["anchor"])
     wanted = rivals.groupBy(*ROW_KEY).agg(F.expr("collect_set(struct(anchor, start, length, crowded)) AS blocks"))
-    spelled = stage_and_release(
-        texts.join(wanted, ROW_KEY).mapInArrow(
-            _block_words,
-            "doc_order long, text_hash long, anchor long, start long, length long, crowded boolean, words binary",
-        )
-    )
+    schema = "doc_order long, text_hash long, anchor long, start long, length long, crowded boolean, words binary"
+    return stage_and_release(texts.join(wanted, ROW_KEY).mapInArrow(_block_words, schema))
 
+
+def _parse(blocks: DataFrame, min_words: int) -> DataFrame:
     in_order = ["anchor", *ROW_KEY, "start"]
-    by_anchor = spelled.where("NOT crowded").select(*in_order, "words").repartition(shuffle_tasks(rows), "anchor")
-    parsed = by_anchor.sortWithinPartitions(*in_order).mapInArrow(
-        partial(_parse_sorted, min_words), ", ".join(f"{name} long" for name in _FACTOR)
-    )
-    windows = spelled.where("crowded").select(
-        *ROW_KEY, F.col("start").alias("shift"), _blocks(F.col("words"), min_words, min_words)
-    )
-    windows = _with_first_copy(stage(windows.withColumn("start", F.expr("start + shift")).drop("shift")))
-    return traced.unionByName(windows).where("source_id < doc_order").select(*_FACTOR).union(parsed)
+    by_anchor = blocks.select(*in_order, "words").repartition(shuffle_tasks(blocks), "anchor")
+    schema = ", ".join(f"{name} long" for name in _FACTOR)
+    return by_anchor.sortWithinPartitions(*in_order).mapInArrow(partial(_parse_sorted, min_words), schema)
+
+
+def _single_windows(blocks: DataFrame, min_words: int) -> DataFrame:
+    windows = blocks.select(*ROW_KEY, F.col("start").alias("shift"), _blocks(F.col("words"), min_words, min_words))
+    return stage(windows.withColumn("start", F.expr("start + shift")).drop("shift"))
+
+
+def _keyed_factors(rows: DataFrame, min_words: int, dictionary_words: int) -> DataFrame:
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    texts = rows.select(*ROW_KEY, whole_text("doc.text").cast("binary").alias("text"))
+    blocks = stage_and_release(_with_first_copy(_shared_blocks(texts, min_words)))
+    rivals = _spell_rivals(blocks.where("source_id = doc_order"), texts, dictionary_words)
+    windows = _with_first_copy(_single_windows(rivals.where("crowded"), min_words))
+    copies = blocks.unionByName(windows).where("source_id < doc_order").select(*_FACTOR)
+    return copies.union(_parse(rivals.where("NOT crowded"), min_words))
 
 
 def duplicate_factors(

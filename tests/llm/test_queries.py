@@ -10,7 +10,7 @@ import pytest
 
 from readloom.llm import queries, sql
 from tests.compare import assert_same_rows, rows_of, table_rows
-from tests.llm.corpus import bag
+from tests.llm.corpus import awkward_rows, bag, corpus
 from tests.llm.test_quality_rules import BASE, base_statistics
 from tests.llm.test_simhash import all_pairs_groups, plain_fingerprint
 
@@ -101,3 +101,14 @@ def test_quality_counts_and_held_out_verdicts(spark, sample_site, texts):
     judged = [row for row in found if row.doc_id in truth and is_held_out(row.doc_id) and not row.base_failed]
     assert sum(row.kept == truth[row.doc_id] for row in judged) >= 0.98 * len(judged)
     assert not all(row.kept for row in judged)
+
+
+@pytest.mark.parametrize("name", ["secret_spans", "document_languages", "toxicity_scores", "quality_verdicts"])
+def test_awkward_tables_give_one_defined_row_per_document(spark, tmp_path, name):
+    docs = corpus(spark, [(*row, "en" if row[0] else None) for row in awkward_rows()], "lang")
+    docs.selectExpr("*", "1 AS held_out", "1 AS toxic").write.parquet(str(tmp_path / "documents.parquet"))
+    labels = docs.selectExpr("*", "int(nullif(doc_id % 3, 2)) AS toxic", "int(nullif(doc_id % 3, 2)) AS quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    found = getattr(queries, name)(spark, str(tmp_path)).drop("rule").collect()
+    assert bag(row[:1] for row in found) == bag(row[:1] for row in awkward_rows())
+    assert all(None not in row[1:] for row in found)
