@@ -10,11 +10,12 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.execution import stage
 from readloom.llm.bpe import ID_BYTES, token_count
+from readloom.llm.texts import bind
 from readloom.operators.ordering import number_rows
 
 WINDOW = 2048
@@ -31,8 +32,12 @@ def cut_pieces(encoded: DataFrame, window: int = WINDOW, end_id: int = END_ID) -
     closed = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     whole = encoded.select("doc_id", closed.alias("ids")).withColumn("doc_tokens", token_count("ids"))
     size = window * ID_BYTES
-    cuts = f"transform(sequence(1, octet_length(ids), {size}), first -> substring(ids, first, {size}))"
-    return whole.selectExpr("doc_id", "doc_tokens", f"posexplode({cuts}) AS (piece, ids)").select(
+
+    def cuts(ids: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.octet_length(ids), F.lit(size))
+        return F.transform(firsts, lambda first: F.substring(ids, first, size))
+
+    return whole.select("doc_id", "doc_tokens", F.posexplode(bind(F.col("ids"), cuts)).alias("piece", "ids")).select(
         "doc_id",
         (F.col("piece").cast("long") * window).alias("start"),
         token_count("ids").alias("length"),
