@@ -27,8 +27,8 @@ _ORDERS = range(3, 7)
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SMOOTHING = 1.0
-# The value of the G statistic that an unrelated n-gram exceeds once in a thousand.
-_SIGNIFICANT = 10.83
+# The value of the G statistic that an unrelated n-gram exceeds once in a hundred.
+_SIGNIFICANT = 6.63
 _CHUNK_BYTES = 1 << 19
 
 
@@ -71,7 +71,9 @@ class _Features:
 
     @cached_property
     def _wanted(self) -> np.ndarray:
-        return np.bincount(self.buckets, minlength=1 << _BUCKET_BITS).astype(bool)
+        wanted = np.zeros(1 << _BUCKET_BITS, bool)
+        wanted[self.buckets] = True
+        return wanted
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse feature matrix of some texts: rows, columns and values."""
