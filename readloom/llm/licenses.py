@@ -115,13 +115,13 @@ def _nearest_license_files(judged: DataFrame) -> DataFrame:
 def scan_licenses(
     files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """``(doc_id, path, license, similarity, origin, license_path)`` for every row of ``(doc_id, path, text)``.
+    """``doc_id``, ``path``, ``license``, ``similarity`` and ``origin`` for every row of ``(doc_id, path, text)``.
 
-    ``origin`` is ``header``, ``license_file`` or ``inherited``; where nothing applies, all four results are null.
-    A header that only reserves rights gives way to a recognised licence above it. A licence file that matches no
-    template, even a null or empty one, is ``NOASSERTION`` and hides those further up. Ties go to the name that
-    sorts first. A file with a null or empty path inherits nothing. Repeated rows each get a row, other columns are
-    ignored, and no rows give no rows.
+    ``origin`` is ``header``, ``license_file`` or ``inherited``; where nothing applies, the results are null. What a
+    file states always wins. Its nearest ``license_file`` and that one's ``directory_license`` are given as well, so
+    that conflicts can be found. A licence file that matches no template, even a null or empty one, is
+    ``NOASSERTION`` and hides those further up. Ties go to the name that sorts first. A file with a null or empty
+    path inherits nothing. Repeated rows each get a row, other columns are ignored, and no rows give no rows.
     """
     wordings = _template_table(files.sparkSession, templates)
     vocabulary = [row[0] for row in wordings.select(F.explode(_terms(F.col("passage")))).distinct().collect()]
@@ -130,16 +130,14 @@ def scan_licenses(
     judged = salted_join(listing.drop("passages"), stated, ["notice"], "left")
     judged = stage(judged.withColumn("license", F.expr(f"nvl(license, if(governs, '{UNRECOGNISED}', NULL))")))
 
-    gives_way = f"NOT governs AND license = '{RESERVED}' AND above.license NOT IN ('{UNRECOGNISED}', '{RESERVED}')"
-    decided = salted_join(judged, _nearest_license_files(judged), ["directory"], "left").withColumn(
-        "inherits", F.expr(f"above IS NOT NULL AND (license IS NULL OR {gives_way})")
-    )
+    decided = salted_join(judged, _nearest_license_files(judged), ["directory"], "left")
     return decided.selectExpr(
         "doc_id",
         "path",
-        "if(inherits, above.license, license) AS license",
-        "if(inherits, above.similarity, similarity) AS similarity",
-        "CASE WHEN inherits THEN 'inherited' WHEN governs THEN 'license_file' "
-        "WHEN license IS NOT NULL THEN 'header' END AS origin",
-        "CASE WHEN inherits THEN above.path WHEN license IS NOT NULL THEN path END AS license_path",
+        "coalesce(license, above.license) AS license",
+        "if(license IS NULL, above.similarity, similarity) AS similarity",
+        "CASE WHEN governs THEN 'license_file' WHEN license IS NOT NULL THEN 'header' "
+        "WHEN above IS NOT NULL THEN 'inherited' END AS origin",
+        "above.path AS license_file",
+        "above.license AS directory_license",
     )

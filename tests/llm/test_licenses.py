@@ -28,26 +28,26 @@ def test_files_state_or_inherit_the_nearest_licence(spark):
         ("/repo//./null.py", None, *from_root),
         ("repo/license.py", "def check_license(key): pass", *from_root),
         ("repo/story.txt", "She lost her driving license under the bridge.", *from_root),
-        ("repo/owned.c", "// Copyright Example Org. All rights reserved.", *from_root),
-        ("repo/tagged.py", apache, "Apache-2.0", "header", "repo/tagged.py"),
+        ("repo/owned.c", "// Copyright Example. All rights reserved.", RESERVED, "header", "repo/LICENSE"),
+        ("repo/tagged.py", apache, "Apache-2.0", "header", "repo/LICENSE"),
         ("repo/vendor/COPYING.txt", TEMPLATES["GPL-2.0"][1], "GPL-2.0", "license_file", "repo/vendor/COPYING.txt"),
         ("repo/vendor/x/lib.c", "", "GPL-2.0", "inherited", "repo/vendor/COPYING.txt"),
         ("repo/vendored/lib.c", "", *from_root),
         ("repo/own/LICENCE.md", "Ask our lawyers.", UNRECOGNISED, "license_file", "repo/own/LICENCE.md"),
         ("repo/own/code.c", "x", UNRECOGNISED, "inherited", "repo/own/LICENCE.md"),
-        ("tie/LICENSE-A", "Licensed under the MIT License", "MIT", "license_file", "tie/LICENSE-A"),
+        ("tie/LICENSE-A", "Licensed under the MIT License", "MIT", "license_file", "tie/LICENSE-B"),
         ("tie/LICENSE-B", "Licensed under the ISC License", "ISC", "license_file", "tie/LICENSE-B"),
         ("tie/code.c", "x", "ISC", "inherited", "tie/LICENSE-B"),
-        ("book.txt", f"{prose(0, 50_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "book.txt"),
-        ("memo.txt", "All rights reserved.", RESERVED, "header", "memo.txt"),
+        ("book.txt", f"{prose(0, 50_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", None),
+        ("memo.txt", "All rights reserved.", RESERVED, "header", None),
         ("other/free.c", "x", *NOTHING),
         ("", "x", *NOTHING),
         (None, apache, "Apache-2.0", "header", None),
-        *((f"all/{name}.c", commented(name), name, "header", f"all/{name}.c") for name in TEMPLATES),
+        *((f"all/{name}.c", commented(name), name, "header", None) for name in TEMPLATES),
     ]
     rows = [(1, text, path) for path, text, *_ in tree] + [(*row, None) for row in awkward_rows()]
     expected = [(1, path, *result) for path, _, *result in tree] + [(row[0], None, *NOTHING) for row in awkward_rows()]
-    assert bag(scan_licenses(corpus(spark, rows, "path")).drop("similarity")) == bag(expected)
+    assert bag(scan_licenses(corpus(spark, rows, "path")).drop("similarity", "directory_license")) == bag(expected)
 
 
 def test_similarity_is_the_cosine_under_the_frequencies_of_all_files(spark):
@@ -61,7 +61,8 @@ def test_similarity_is_the_cosine_under_the_frequencies_of_all_files(spark):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     cosine = sum(weight * vector(template).get(term, 0) for term, weight in vector(texts[0]).items())
-    assert [(row.license, row.similarity) for row in scanned.collect()] == [("Blue", pytest.approx(cosine))] * 4
+    found = scanned.select("license", "directory_license", "similarity").collect()
+    assert found == [("Blue", "Blue", pytest.approx(cosine))] * 4
 
 
 def test_no_rows(spark):
