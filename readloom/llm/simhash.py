@@ -96,18 +96,32 @@ def _spanning_forest(links: list[np.ndarray]) -> np.ndarray:
     return forest[:, forest[0] != forest[1]]
 
 
-def _verify(tiles: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """The merge step of the equality join: each row meets the rows 1, 2, ... places on while the tile is the same."""
-    links, held, rows, lag = [np.empty((2, 0), np.int64)], 0, np.arange(len(tiles)), 0
+def _close_pairs(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """A merge join with the distance as its condition: each row meets those 1, 2, ... places on with its key."""
+    order = np.argsort(keys)
+    keys, prints, rows, lag = keys[order], prints[order], np.arange(len(keys)), 0
     while len(rows):
         lag += 1
-        rows = rows[: np.searchsorted(rows, len(tiles) - lag)]
-        rows = rows[tiles[rows] == tiles[rows + lag]]
-        close = rows[np.bitwise_count((prints[rows] ^ prints[rows + lag]).view(np.uint64)) <= max_distance]
-        links.append(np.stack((prints[close], prints[close + lag])))
-        if (held := held + len(close)) > _ROWS_AT_ONCE:
-            links, held = [_spanning_forest(links)], 0
-    return pa.record_batch(dict(zip("ab", np.ascontiguousarray(_spanning_forest(links)))))
+        rows = rows[: np.searchsorted(rows, len(keys) - lag)]
+        rows = rows[keys[rows] == keys[rows + lag]]
+        close = rows[np.bitwise_count(prints[rows] ^ prints[rows + lag]) <= max_distance]
+        yield np.stack((prints[close], prints[close + lag]))
+
+
+def _verify(tiles: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """A spanning forest of the links within whole tiles.
+
+    Linked fingerprints also agree on one of ``max_distance + 1`` interleaved sets of bits. Joining on each of those
+    in turn spares nearly all pairs that share a signature by chance.
+    """
+    tiles, prints, links, held = tiles.view(np.uint64), prints.view(np.uint64), [np.empty((2, 0), np.uint64)], 0
+    for first in range(max_distance + 1):
+        comb = np.uint64(sum(1 << bit for bit in range(first, _BITS, max_distance + 1)))
+        for pairs in _close_pairs(tiles ^ (prints & comb), prints, max_distance):
+            links.append(pairs)
+            if (held := held + pairs.shape[1]) > _ROWS_AT_ONCE:
+                links, held = [_spanning_forest(links)], 0
+    return pa.record_batch(dict(zip("ab", np.ascontiguousarray(_spanning_forest(links)).view(np.int64))))
 
 
 def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
