@@ -16,7 +16,7 @@ from readloom.plans.invocation import process_delivered_runs, process_manifest_r
 from readloom.sinks.outputs import Outputs
 from readloom.sources import fastq, line_groups, sam
 from readloom.sources.site import Site
-from tests.odd_site import CONTIGS, fasta_lines, simulated_pair
+from tests.odd_site import CONTIGS, fasta_lines, manifest_line, simulated_pair
 from tests.test_files import put
 
 SAM_LINE = "r\t0\tchrA\t5\t60\t4M\t*\t0\t0\tACGT\tIIII"
@@ -69,7 +69,7 @@ def test_records_are_whole_and_in_order_wherever_a_file_is_split(spark, tmp_path
 def test_each_damaged_file_fails_its_own_run_and_later_jobs_read_the_rest(spark, tmp_path, out, opened):
     site, damaged = tmp_path / "site", ["cut_gzip", "cut_sam", "bad_sam", "empty_sam", "header_sam"]
     listed = ["finished", "fresh", "mapped", "remapped", *damaged]
-    put(site / "SraRunTable.tsv", [*listed, "over_limit"])
+    put(site / "SraRunTable.tsv", [manifest_line(run) for run in (*listed, "over_limit")])
     put(site / "genome.fa", fasta_lines(CONTIGS))
     put(site / "metrics/samples/finished.json", "")
     for run in ("finished", "fresh", "mapped", "remapped", "cut_gzip", "over_limit", "unlisted"):
