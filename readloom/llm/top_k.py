@@ -5,10 +5,16 @@ between two rows of that table is a lower bound on the vectors' distance, and so
 ``2 q.x = |q|^2 + |x|^2 - |q - x|^2``, gives a ceiling on their inner product. Candidates are scored from the highest
 ceiling down, until the next ceiling is below the k-th best score.
 
+In many dimensions no single pivot says much, so the same table is also read jointly. A row of it fixes a vector's
+foot in the span of the pivots and its height above that span, and two vectors are at least as far apart as these
+*apexes* (Connor, Vadicamo and Rabitti 2017). The maximum of all lower bounds counts.
+
 Queries meet candidates in tiles of bounded size. The tiles are searched in waves that grow eightfold, and each wave
 starts from the k-th best scores so far, so a query yields only a few times k rows per wave.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -17,11 +23,15 @@ from pyspark.sql import functions as F
 from readloom.execution import empty_table, shuffle_tasks, stage
 
 TOP = 20
-PIVOTS = 24
+PIVOTS = 64
 PIVOT_SAMPLE = 1_024
 CANDIDATES_PER_TILE = 8_192
 QUERIES_PER_TILE = 1_024
 _WAVE_GROWTH = 8
+_QUERIES_AT_ONCE = 64
+# Directions in which the pivots spread by less than this share of the widest would only magnify rounding.
+_FLAT = 1e-2
+_NO_FLOOR = -(2**63)
 # Bounds are loosened by this share, which exceeds the rounding of the stored distances.
 _SLACK = 1e-6
 _HITS = "query_id long, vec_id long, score long"
@@ -67,6 +77,43 @@ def _distances(pivots: pa.Array) -> Column:
     return F.arrow_udf(measure, "array<float>")("vector")
 
 
+def _apexes(table: np.ndarray, pivots: np.ndarray, reach: float) -> np.ndarray:
+    """The foot and height of each row of distances up to ``reach``, as seen from the first pivot.
+
+    Heights are raised so that the product of two apexes is never, even by rounding, below that of their vectors.
+    """
+    edges = pivots.astype(float) - pivots[0]
+    axes, spreads, _ = np.linalg.svd(edges, full_matrices=False)
+    firm = spreads > _FLAT * spreads.max(initial=0)
+    squares = np.square(table, dtype=float)
+    feet = (squares[:, :1] + np.square(edges).sum(axis=1) - squares) / 2 @ (axes[:, firm] / spreads[firm])
+    drift = _SLACK * reach * (1 + reach * np.sqrt(len(pivots)) / spreads[firm].min(initial=np.inf))
+    heights = np.maximum(squares[:, 0] - np.square(feet).sum(axis=1), 0) + 2 * drift * (2 * reach + drift)
+    return np.column_stack((feet, np.sqrt(heights)))
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors, dtype=float).sum(axis=1) * (1 + _SLACK)
+
+
+def _contenders(queries: pa.Table, candidates: pa.Table, pivots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per query, the rows of the candidates that the pivot table cannot hold below its floor, and their ceilings."""
+    asked, table = _matrix(queries["distances"]), _matrix(candidates["distances"])
+    asked_norms, norms = _squared_norms(_matrix(queries["vector"])), _squared_norms(_matrix(candidates["vector"]))
+    reach, floors = float(max(asked.max(), table.max())), queries["floor"].to_numpy()
+    # Two more columns move the origin back from the first pivot, so that one matrix product gives the ceilings.
+    asked_shift = (asked_norms - np.square(asked[:, 0], dtype=float)) / 2
+    shift = (norms - np.square(table[:, 0], dtype=float)) / 2
+    left = np.column_stack((_apexes(asked, pivots, reach), asked_shift, np.ones(len(asked))))
+    right = np.column_stack((_apexes(table, pivots, reach), np.ones(len(table)), shift))
+    for first in range(0, len(asked), _QUERIES_AT_ONCE):
+        for query, jointly in enumerate(left[first : first + _QUERIES_AT_ONCE] @ right.T, first):
+            rows = np.flatnonzero(jointly >= floors[query])
+            apart = np.abs(table.take(rows, axis=0) - asked[query]).max(axis=1) - _SLACK * reach
+            singly = (asked_norms[query] + norms[rows] - np.square(np.maximum(apart, 0), dtype=float)) / 2
+            yield rows, np.minimum(jointly[rows], singly)
+
+
 def _best_in_bound_order(
     query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, ceilings: np.ndarray, floor: int, k: int
 ) -> np.ndarray:
@@ -85,23 +132,19 @@ def _best_in_bound_order(
     return best
 
 
-def _search_tile(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+def _search_tile(k: int, pivots: np.ndarray, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     hits = [np.empty((3, 0), np.int64)]
     if len(queries) and len(candidates):
         vectors = _matrix(candidates["vector"], _matrix(queries["vector"]).shape[1])
-        asked = _matrix(queries["vector"], vectors.shape[1])
-        norms, asked_norms = (np.square(rows, dtype=float).sum(axis=1) * (1 + _SLACK) for rows in (vectors, asked))
+        asked, ids = _matrix(queries["vector"], vectors.shape[1]), candidates["vec_id"].to_numpy()
         # Below this norm every partial sum is an integer that the faster type holds exactly.
-        if max(norms.max(), asked_norms.max()) < 2**24:
+        if max(_squared_norms(vectors).max(), _squared_norms(asked).max()) < 2**24:
             vectors, asked = vectors.astype(np.float32), asked.astype(np.float32)
-        ids, table = candidates["vec_id"].to_numpy(), _matrix(candidates["distances"]).T.copy()
-        asked_table, gaps = _matrix(queries["distances"]), np.empty_like(table)
-        slack = _SLACK * max(table.max(), asked_table.max())
-        for row, (query_id, floor) in enumerate(zip(queries["vec_id"].to_pylist(), queries["floor"].to_pylist())):
-            apart = np.abs(np.subtract(table, asked_table[row, :, None], out=gaps), out=gaps).max(axis=0)
-            ceilings = (asked_norms[row] + norms - np.square(np.maximum(apart - slack, 0), dtype=float)) / 2
-            ceilings[ids == query_id] = -np.inf
-            best = _best_in_bound_order(asked[row], vectors, ids, ceilings, -(2**63) if floor is None else floor, k)
+        searches = zip(asked, queries["vec_id"].to_pylist(), queries["floor"].to_pylist())
+        for (query, query_id, floor), (rows, bounds) in zip(searches, _contenders(queries, candidates, pivots)):
+            ceilings = np.full(len(ids), -np.inf)
+            ceilings[rows] = np.where(ids[rows] == query_id, -np.inf, bounds)
+            best = _best_in_bound_order(query, vectors, ids, ceilings, floor, k)
             hits.append(np.vstack((np.full(best.shape[1], query_id), best)))
     return pa.table(dict(zip(("query_id", "vec_id", "score"), np.ascontiguousarray(np.hstack(hits)))))
 
@@ -144,13 +187,14 @@ def top_inner_products(
     asked, table = asked.withColumn("own", F.pmod(draw, query_blocks)), table.withColumn("own", F.pmod(draw, blocks))
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
-    done = 0
+    points, done = _matrix(chosen), 0
     while done < blocks:
         last = min(max(done * _WAVE_GROWTH, 1), blocks) - 1
         floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-        left = _tiled(asked.join(floors, "vec_id", "left"), F.col("own"), _each(done, last))
+        floored = asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
+        left = _tiled(floored, F.col("own"), _each(done, last))
         right = _tiled(table.where(F.col("own").between(done, last)), _each(0, query_blocks - 1), F.col("own"))
-        hits = left.cogroup(right).applyInArrow(lambda some, others: _search_tile(k, some, others), _HITS)
+        hits = left.cogroup(right).applyInArrow(lambda some, others: _search_tile(k, points, some, others), _HITS)
         ranked = hits.union(best.drop("rank")).withColumn("rank", F.row_number().over(ranking))
         best, done = stage(ranked.where(F.col("rank") <= k).select(best.columns)), last + 1
     return best

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from readloom.llm.top_k import _best_in_bound_order, quantise, top_inner_products
+from readloom.llm.top_k import _best_in_bound_order, _contenders, quantise, top_inner_products
 from tests.llm.corpus import bag
 
 VECTORS = "vec_id long, vector array<long>"
@@ -53,6 +54,34 @@ def test_scoring_stops_once_no_ceiling_reaches_the_kth_score():
     assert best.tolist() == [[999, 998, 997]] * 2
 
 
+def pivot_table(vectors: np.ndarray, pivots: np.ndarray, floors: np.ndarray) -> pa.Table:
+    distances = np.linalg.norm(vectors[:, None].astype(float) - pivots, axis=2).astype(np.float32)
+    return pa.table({"vector": list(vectors), "distances": list(distances), "floor": floors})
+
+
+@pytest.mark.parametrize("shape", ["uniform", "far_from_the_origin", "flat", "crowded_pivots", "equal_pivots"])
+@pytest.mark.parametrize("width, reach", [(1, 2), (3, 10**8), (20, 5), (64, 1_000)])
+def test_no_ceiling_is_below_its_score(shape, width, reach):
+    vectors = np.random.default_rng(width).integers(-reach, reach + 1, (200, width))
+    if shape == "far_from_the_origin":
+        vectors += 10**8
+    elif shape == "flat":
+        vectors[:, 1:] //= 90
+    elif shape == "crowded_pivots":
+        vectors[:24] %= 2
+    elif shape == "equal_pivots":
+        vectors[:24] = vectors[0]
+    table = pivot_table(vectors, vectors[:24], np.full(200, -(2**63)))
+    for query, (rows, ceilings) in zip(vectors, _contenders(table, table, vectors[:24]), strict=True):
+        assert len(rows) == 200 and (ceilings >= vectors @ query).all()
+
+
+def test_most_uniform_vectors_of_many_dimensions_are_eliminated():
+    vectors = np.floor(np.random.default_rng(0).normal(0, 8, (2_000, 64))).astype(np.int64)
+    table = pivot_table(vectors, vectors[:48], np.sort(vectors @ vectors.T)[:, -2])
+    assert np.mean([len(rows) for rows, _ in _contenders(table, table, vectors[:48])]) < 0.15 * len(vectors)
+
+
 def test_quantising_floors_and_marks_what_is_not_finite(spark):
     rows = [(1, [0.5, -0.001, 0.0]), (2, [float("nan"), float("-inf"), None]), (3, None)]
     quantised = quantise(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
