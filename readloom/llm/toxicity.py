@@ -11,9 +11,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from readloom.execution import stage
 from readloom.llm.kernels import chunked_udf, chunks, code_points, map_characters, run_starts
@@ -30,6 +31,8 @@ _SMOOTHING = 1.0
 # The value of the G statistic that an unrelated n-gram exceeds once in a hundred.
 _SIGNIFICANT = 6.63
 _CHUNK_BYTES = 1 << 19
+_SPARSE = np.int8(0)
+_VECTORS = StructType().add("label", "integer").add("features", VectorUDT())
 
 
 def _folded(character: str) -> int:
@@ -53,9 +56,13 @@ def _present(texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.nda
     return np.divmod(pairs[run_starts(pairs)], 1 << _BUCKET_BITS)
 
 
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES))
+
+
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
-    for examples in (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES)):
+    for examples in _in_chunks(batches):
         text, buckets = _present(examples["text"].to_pylist())
         np.add.at(counts.ravel(), examples["label"].to_numpy()[text] << _BUCKET_BITS | buckets, np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
@@ -81,8 +88,15 @@ class _Features:
         columns = np.searchsorted(self.buckets, buckets)
         return text, columns, self.ratios[columns]
 
-    def vector(self, text: str) -> SparseVector:
-        return SparseVector(len(self.buckets), *self.of([text])[1:])
+    def vectors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Labelled texts as labelled sparse vectors of MLlib."""
+        for examples in _in_chunks(batches):
+            text, columns, values = self.of(examples["text"].to_pylist())
+            offsets = np.searchsorted(text, np.arange(len(examples) + 1)).astype(np.int32)
+            heads = [np.full(len(examples), value) for value in (_SPARSE, np.int32(len(self.buckets)))]
+            lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (columns.astype(np.int32), values)]
+            vectors = pa.StructArray.from_arrays([*heads, *lists], VectorUDT.sqlType().names)
+            yield pa.record_batch([examples["label"], vectors], _VECTORS.names)
 
 
 def _choose_features(examples: DataFrame, max_features: int) -> _Features:
@@ -139,10 +153,9 @@ def fit_toxicity_model(
     if not len(features.buckets):
         return ToxicityModel(features, np.zeros(0), float(np.log((toxic + 0.5) / (clean + 1))))
 
-    vectors = examples.select("label", F.udf(features.vector, VectorUDT(), useArrow=False)("text").alias("features"))
     # Standardising would undo the scaling by the ratios.
     learner = LogisticRegression(regParam=penalty / (toxic + clean), standardization=False, maxIter=60, tol=1e-4)
-    fitted = learner.fit(stage(vectors))
+    fitted = learner.fit(stage(examples.mapInArrow(features.vectors, _VECTORS)))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from readloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from readloom.llm.toxicity import _VECTORS, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import awkward_rows, bag, corpus, words
 
 INSULTS = ["zorkface", "grubmuk", "vipjix"]
@@ -39,6 +39,16 @@ def test_features_are_present_once_and_scaled_by_their_ratio(model):
     assert np.count_nonzero(rows == 2) == len(model.features.of(["vip"])[0]) > 0
 
 
+def test_the_learner_gets_the_features_that_scoring_uses(spark, model):
+    texts = ["", "a vipjix", "nothing", "grubmuk zorkface", ""]
+    examples = spark.createDataFrame(list(enumerate(texts)), "label int, text string").coalesce(1)
+    vectors = dict(examples.mapInArrow(model.features.vectors, _VECTORS).collect())
+    rows, columns, values = model.features.of(texts)
+    expected = np.zeros((len(texts), len(model.weights)))
+    expected[rows, columns] = values
+    assert np.array_equal([vectors[row].toArray() for row in range(len(texts))], expected)
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_is_seen(spark, model):
     long_text = " ".join(words("long", 150_000))
     scores = score_toxicity(corpus(spark, [(0, long_text), (1, f"{long_text} grubmuk zorkface")]), model)
