@@ -110,11 +110,14 @@ def discordant_pair_clusters(
 
 
 def mark_duplicate_pairs(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
-    """Find the pairs that copy one fragment, and store the alignments with their duplicate flags put right."""
+    """Find the pairs that copy one fragment, and store the alignments with their duplicate flags put right.
+
+    Later jobs on the same root see these flags, until the run is stored anew.
+    """
     alignments = all_alignments(Site(spark, data_dir), out, runs)
     duplicates = find_duplicates(alignments)
-    with Outputs.at(spark, out).snapshots("marked_alignments").replace() as folder:
-        write_by_run(gather_runs(with_duplicate_flags(alignments, duplicates)), folder)
+    with Outputs.at(spark, out).marked_alignments.batch(alignments) as folder:
+        write_by_run(gather_runs(with_duplicate_flags(alignments, duplicates)), f"{folder}/records")
     return duplicates.drop("is_mismarked")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.operators.progress import stored_artifacts
-from readloom.schemas import ALIGNMENTS, column_names
+from readloom.schemas import ALIGNMENTS
 from readloom.sinks.outputs import Outputs
 from readloom.sources.run_files import RunInput
 from readloom.sources.sam import SAM_NAME
@@ -36,17 +36,26 @@ def complete_alignments(site: Site, runs: DataFrame | None = None, store_root: s
 
 
 def all_alignments(site: Site, out: str | None = None, runs: Runs = None) -> DataFrame:
-    """The records of all runs or of the named ones: as committed under ``out``, and else as the site has them."""
+    """The records of all runs or of the named ones: as last stored or marked under ``out``, else as the site's."""
     if out is None and runs is None:
         return site.table("alignments")
-    store = Outputs.at(site.spark, out).alignments
-    named = None if runs is None else site.spark.createDataFrame([(run,) for run in runs], "run_id string")
+    outputs = Outputs.at(site.spark, out)
+    stored, marked = outputs.alignments, outputs.marked_alignments
     is_named = F.lit(True) if runs is None else F.col("run_id").isin(list(runs))
+
+    def uncommitted(rows: DataFrame) -> DataFrame:
+        return marked.without_committed(stored.without_committed(rows.where(is_named)))
+
     if site.has_parquet("alignments"):
-        given = store.without_committed(site.table("alignments").where(is_named))
+        records = uncommitted(site.table("alignments"))
     else:
-        given = site.sam_records(store.without_committed(site.run_files(SAM_NAME).where(is_named))).undamaged()
-    return given.unionByName(store.records(named).select(column_names(ALIGNMENTS)))
+        records = site.sam_records(uncommitted(site.run_files(SAM_NAME))).undamaged()
+    commits = stored.committed().union(marked.committed()).where(is_named)
+    latest = commits.groupBy("run_id").agg(F.expr("max(batch) AS batch"))
+    for store in (stored, marked):
+        own = store.committed().join(latest, ["run_id", "batch"], "left_semi")
+        records = records.unionByName(store.read("records", ALIGNMENTS, own))
+    return records
 
 
 def all_metric_files(site: Site, out: str | None = None) -> DataFrame:

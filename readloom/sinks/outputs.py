@@ -33,6 +33,11 @@ class Outputs:
         """The sorted alignments of each run."""
         return AlignmentStore(self.spark, f"{self.root}/alignments")
 
+    @property
+    def marked_alignments(self) -> RunStore:
+        """The alignments of each run whose duplicates were marked."""
+        return self.by_run("marked_alignments")
+
     @property
     def report_folder(self) -> str:
         """The folder of the per-run text reports."""

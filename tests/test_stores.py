@@ -11,13 +11,16 @@ import pytest
 from readloom.execution import checkpoint, shared_folder, stage
 from readloom.plans.alignments import mark_duplicate_pairs, store_sorted_alignments
 from readloom.plans.genome import load_genome, prepare_genome
+from readloom.plans.inputs import all_alignments
 from readloom.plans.quality import read_qc_verdicts
 from readloom.plans.runs import apply_function_per_run
 from readloom.plans.summary import merge_new_metrics
+from readloom.schemas import ALIGNMENTS
 from readloom.sinks.outputs import Outputs
 from readloom.sources.site import Site
 from tests.brute_force import grouped, picked, stated
 from tests.compare import assert_same_rows, rows_of, table_rows
+from tests.odd_site import write_site
 
 
 class Stop(Exception):
@@ -92,10 +95,31 @@ def test_duplicate_flags_are_stored_on_judged_records_only(spark, site, out):
         if verdict and record["is_aligned"] and not flag & 0x900:
             flag = flag & ~0x400 | 0x400 * verdict[0]["is_duplicate"]
         expected.append(record | {"flag": flag})
-    stored = spark.read.parquet(Outputs(spark, out).snapshots("marked_alignments").current()).drop("run")
+    stored = Outputs(spark, out).marked_alignments.read("records", ALIGNMENTS)
     assert_same_rows(rows_of(stored), picked(expected, *stored.columns))
 
 
+def test_later_jobs_see_a_runs_duplicate_flags_until_it_is_stored_anew(spark, tmp_path, out):
+    records = [
+        (run, name, flag, "chr", pos, 60, "4M", "chr", 12 - pos, 0, "ACGT", "IIII")
+        for run in "abc"
+        for name in ("first", "second")
+        for flag, pos in ((99, 1), (147, 11))
+    ]
+    site = Site(spark, write_site(tmp_path, alignments=records))
+
+    def flagged(runs=None):
+        return Counter((row.run_id, row.flag >= 0x400) for row in all_alignments(site, out, runs).collect())
+
+    for run in "ab":
+        mark_duplicate_pairs(spark, str(tmp_path), out, [run])
+    assert flagged() == {("a", False): 2, ("a", True): 2, ("b", False): 2, ("b", True): 2, ("c", False): 4}
+    contigs = spark.createDataFrame([("chr", 0, 20)], "contig string, contig_id int, length long")
+    renewed = spark.createDataFrame([("a", "sample")], "run_id string, sample_name string")
+    Outputs(spark, out).alignments.write(site.table("alignments"), renewed, contigs)
+    assert flagged(["a", "b"]) == {("a", False): 4, ("b", False): 2, ("b", True): 2}
+
+
 def test_only_the_missing_part_of_a_genome_is_rebuilt(spark, odd_site, out):
     prepare_genome(spark, odd_site, out)
     (folder,) = Path(out, "genome").iterdir()
