@@ -7,6 +7,9 @@ _GNU_NOTICE = """This program is free software: you can redistribute it and/or m
 {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
 later version. This program is distributed in the hope that it will be useful, but without any warranty; without even
 the implied warranty of merchantability or fitness for a particular purpose. See the GNU {name} for more details."""
+_GNU_DOCUMENT_NOTICE = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+GNU {name}, Version {version} or any later version published by the Free Software Foundation; with no Invariant
+Sections, no Front-Cover Texts, and no Back-Cover Texts."""
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list
 of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,
@@ -19,27 +22,38 @@ _BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of
 or promote products derived from this software without specific prior written permission."""
 
 
-def _gnu(name: str, version: str) -> list[str]:
+def _gnu(name: str, version: str, date: str, notice: str = _GNU_NOTICE) -> list[str]:
     return [
         f"Licensed under the GNU {name}, version {version}",
         f"""GNU {name}, Version {version}. Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy
         and distribute verbatim copies of this license document, but changing it is not allowed.""",
-        _GNU_NOTICE.format(name=name, version=version),
+        f"GNU {name}, Version {version}, {date}",
+        notice.format(name=name, version=version),
     ]
 
 
 def _creative_commons(code: str, name: str) -> list[str]:
     return [
         f"Licensed under CC {code} 4.0",
+        f"Creative Commons {name} 4.0 International Public License",
         f"This work is licensed under a Creative Commons {name} 4.0 International License.",
     ]
 
 
-# Per licence, its short statements and the standard notice that its steward publishes.
+def _eclipse(version: str) -> list[str]:
+    return [
+        f"Eclipse Public License - v {version}",
+        f"""This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License {version}""",
+    ]
+
+
+# Per licence, its short statements, the title of its full text, and last the notice that its steward publishes.
 TEMPLATES = {
-    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
+        "Apache License, Version 2.0, January 2004",
         "Apache License, Version 2.0, January 2004. Terms and conditions for use, reproduction, and distribution",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -49,6 +63,10 @@ TEMPLATES = {
     ],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", _BSD_TERMS.format(endorsement="")],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", _BSD_TERMS.format(endorsement=_BSD_ENDORSEMENT)],
+    "BSL-1.0": [
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+        "Distributed under the Boost Software License, Version 1.0.",
+    ],
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
@@ -57,11 +75,17 @@ TEMPLATES = {
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": [
         "Dedicated to the public domain under CC0 1.0 Universal",
+        "Creative Commons Legal Code. CC0 1.0 Universal",
         """To the extent possible under law, the author has waived all copyright and related or neighboring rights to
         this work.""",
     ],
-    "GPL-2.0": _gnu("General Public License", "2"),
-    "GPL-3.0": _gnu("General Public License", "3"),
+    "EPL-1.0": _eclipse("1.0"),
+    "EPL-2.0": _eclipse("2.0"),
+    "GFDL-1.2": _gnu("Free Documentation License", "1.2", "November 2002", _GNU_DOCUMENT_NOTICE),
+    "GFDL-1.3": _gnu("Free Documentation License", "1.3", "3 November 2008", _GNU_DOCUMENT_NOTICE),
+    "GPL-1.0": _gnu("General Public License", "1", "February 1989"),
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
     "ISC": [
         "Licensed under the ISC License",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
@@ -69,8 +93,9 @@ TEMPLATES = {
         software is provided "as is" and the author disclaims all warranties with regard to this software including
         all implied warranties of merchantability and fitness.""",
     ],
-    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007"),
     "MIT": [
         "Licensed under the MIT License",
         "Released under the MIT License",
@@ -83,15 +108,39 @@ TEMPLATES = {
         or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose
         and noninfringement.""",
     ],
+    "MPL-1.1": [
+        "Mozilla Public License, Version 1.1",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may
+        not use this file except in compliance with the License.""",
+    ],
     "MPL-2.0": [
         "Licensed under the Mozilla Public License, Version 2.0",
+        "Mozilla Public License, Version 2.0",
+        # This definition in the full text would otherwise count for the licences that it names.
+        """Secondary License means either the GNU General Public License, Version 2.0, the GNU Lesser General Public
+        License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later versions of those
+        licenses.""",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ],
+    "PSF-2.0": [
+        "Python Software Foundation License Version 2",
+        """This License Agreement is between the Python Software Foundation ("PSF"), and the Individual or
+        Organization ("Licensee") accessing and otherwise using this software ("Python") in source or binary form and
+        its associated documentation.""",
+    ],
     "Unlicense": [
         """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
         publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
         for any purpose, commercial or non-commercial, and by any means."""
     ],
+    "Zlib": [
+        "zlib License",
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications,
+        and to alter it and redistribute it freely, subject to the following restrictions: The origin of this software
+        must not be misrepresented; you must not claim that you wrote the original software. Altered source versions
+        must be plainly marked as such, and must not be misrepresented as being the original software. This notice may
+        not be removed or altered from any source distribution.""",
+    ],
     RESERVED: ["All rights reserved"],
 }

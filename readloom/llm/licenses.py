@@ -3,9 +3,10 @@
 Headers and licence files are compared with templates by the cosine of sparse TF-IDF vectors, with document
 frequencies from all files. A file that states no licence inherits that of the nearest licence file above it.
 
-A header is looked for in the whole text: it is a sentence or line with a legal cue, or a run of lines around one
-that are mostly made of the templates' words. Equal sets of headers are scored once, and ancestors are looked up
-once per directory.
+A header is looked for in the whole text: it is a sentence or line with a legal cue, or a paragraph or run of lines
+around one that is mostly made of the templates' words. Full legal texts name other licences, and licence files append
+those of bundled code, so the title of a licence file outranks all that follows it. Equal sets of passages are scored
+once, and ancestors are looked up once per directory.
 """
 
 import json
@@ -21,6 +22,8 @@ from readloom.operators.skew import salted_join
 
 MIN_SIMILARITY = 0.65
 UNRECOGNISED = "NOASSERTION"
+_TITLE_LINES = 3
+_TITLE_SIMILARITY = 0.85
 _TERM = r"[\p{L}\p{N}]+(?:\.\d+)?"
 _CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain"
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9-]+(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
@@ -41,24 +44,35 @@ def _headers(text: Column, vocabulary: list[str]) -> Column:
     def legal(terms: Column) -> Column:
         return 2 * F.size(F.filter(terms, lambda term: term.isin(vocabulary))) >= F.size(terms)
 
+    def runs_and_paragraphs(joined: Column) -> Column:
+        return F.concat(F.split(joined, _BREAK), F.split(joined, rf"{_BREAK}|\n[^\p{{L}}\p{{N}}\n]*\n"))
+
     lines = F.transform(F.split(text, "\n"), lambda line: F.when(bind(_terms(line), legal), line).otherwise(_BREAK))
-    passages = F.concat(F.split(F.array_join(lines, "\n"), _BREAK), F.split(text, r"\n|\.\s"))
+    passages = F.concat(bind(F.array_join(lines, "\n"), runs_and_paragraphs), F.split(text, r"\n|\.\s"))
     return F.when(text.rlike(_CUE), F.filter(passages, lambda passage: passage.rlike(_CUE))).otherwise(F.array())
 
 
+def _titles(text: Column) -> Column:
+    """The beginnings of a text that end with its first, second and third line of words."""
+    line = r"[^\p{L}\p{N}]*+[^\n]*+"
+    return F.array_distinct(F.array(*(F.regexp_extract(text, rf"\A{line * (n + 1)}", 0) for n in range(_TITLE_LINES))))
+
+
 def _listing(files: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Per file, its directory and the passages to compare. ``notice`` names that set of passages."""
+    """Per file, its directory and the passages to compare, first its ``n_titles`` titles. ``notice`` names them."""
     parts = F.expr("filter(split(path, '/'), part -> part NOT IN ('', '.')) AS parts")
     named = files.select("doc_id", "path", whole_text().alias("text"), parts)
     named = named.withColumn("governs", F.try_element_at("parts", F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True))
-    whole = F.when(F.col("governs"), F.array("text")).otherwise(F.array())
+    named = named.withColumn("titles", F.when(F.col("governs"), _titles(F.col("text"))).otherwise(F.array()))
+    own = F.expr("if(governs, array_append(titles, text), titles)")
     return named.select(
         "doc_id",
         "path",
         "governs",
         F.expr("if(size(parts) > 0, array_join(slice(parts, 1, size(parts) - 1), '/'), NULL) AS directory"),
-        F.array_union(whole, _headers(F.col("text"), vocabulary)).alias("passages"),
-    ).withColumn("notice", F.xxhash64("passages"))
+        F.size("titles").alias("n_titles"),
+        F.array_union(own, _headers(F.col("text"), vocabulary)).alias("passages"),
+    ).withColumn("notice", F.xxhash64("n_titles", "passages"))
 
 
 def _term_counts(passages: DataFrame, keys: list[str]) -> DataFrame:
@@ -78,9 +92,10 @@ def _unit_vectors(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 def _recognise(files: DataFrame, listing: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """``(notice, license, similarity)`` for the notices in which some passage is close to a template."""
-    own, theirs = ["notice", "number"], ["license", "wording"]
-    notices = listing.where("size(passages) > 0").select("notice", "passages").distinct()
-    found = stage(_term_counts(notices.selectExpr("notice", "posexplode(passages) AS (number, passage)"), own))
+    own, theirs = ["notice", "number", "is_title"], ["license", "wording"]
+    notices = listing.where("size(passages) > 0").select("notice", "n_titles", "passages").distinct()
+    passages = notices.selectExpr("notice", "n_titles", "posexplode(passages) AS (number, passage)")
+    found = stage(_term_counts(passages.withColumn("is_title", F.expr("number < n_titles")), own))
     known = _term_counts(templates, theirs)
     wanted = found.select("term").union(known.select("term")).distinct()
     idf = stage(_inverse_frequencies(files, listing.count(), wanted))
@@ -90,10 +105,12 @@ def _recognise(files: DataFrame, listing: DataFrame, templates: DataFrame, min_s
     cosines = products.groupBy(*own, *theirs).agg(
         F.expr("round(sum(held * wanted), 9) AS similarity"), F.expr("count(*) AS shared")
     )
-    # A passage is its closest template. A file is its most extensive passage, and any grant beats a reservation.
+    # A passage is its closest template. A file is its title or else its most extensive passage, and any grant beats
+    # a reservation.
     reserved = f"license = '{RESERVED}' AS reserved"
     closest = F.expr(f"min(struct({reserved}, -similarity, license, similarity, shared)) AS hit")
-    widest = F.expr("min(struct(hit.reserved, -hit.similarity * hit.shared, hit.license, hit.similarity)) AS hit")
+    rank = f"hit.reserved, NOT is_title OR hit.similarity < {_TITLE_SIMILARITY}, -hit.similarity * hit.shared"
+    widest = F.expr(f"min(struct({rank}, hit.license, hit.similarity)) AS hit")
     hits = cosines.where(F.col("similarity") >= min_similarity).groupBy(*own).agg(closest)
     return hits.groupBy("notice").agg(widest).select("notice", "hit.license", "hit.similarity")
 
@@ -127,7 +144,7 @@ def scan_licenses(
     vocabulary = [row[0] for row in wordings.select(F.explode(_terms(F.col("passage")))).distinct().collect()]
     listing = stage(_listing(files, vocabulary))
     stated = _recognise(files, listing, wordings, min_similarity)
-    judged = salted_join(listing.drop("passages"), stated, ["notice"], "left")
+    judged = salted_join(listing.drop("n_titles", "passages"), stated, ["notice"], "left")
     judged = stage(judged.withColumn("license", F.expr(f"nvl(license, if(governs, '{UNRECOGNISED}', NULL))")))
 
     decided = salted_join(judged, _nearest_license_files(judged), ["directory"], "left")

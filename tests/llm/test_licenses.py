@@ -50,6 +50,25 @@ def test_files_state_or_inherit_the_nearest_licence(spark):
     assert bag(scan_licenses(corpus(spark, rows, "path")).drop("similarity", "directory_license")) == bag(expected)
 
 
+def test_a_licence_file_is_not_taken_for_a_licence_that_it_names_or_appends(spark):
+    def paragraphs(*parts: str) -> str:
+        return "\n\n".join(parts)
+
+    verbatim = TEMPLATES["GPL-2.0"][1].partition(". ")[2]
+    named = "GNU Lesser General Public License, Version 2.1"
+    bundled = paragraphs("This product bundles code under these terms:", TEMPLATES["BSD-3-Clause"][-1])
+    texts = {
+        "Apache-2.0": paragraphs("\n    Apache License\r\n  Version 2.0, January 2004", prose(1, 300), bundled),
+        "CC0-1.0": paragraphs("Creative Commons Legal Code", "CC0 1.0 Universal", prose(2, 300)),
+        "GFDL-1.2": paragraphs("GNU Free Documentation License\n=====\nVersion 1.2, November 2002", verbatim),
+        "MPL-2.0": paragraphs(prose(3, 300), named, *TEMPLATES["MPL-2.0"][2:]),
+        # A title that fits several licences leaves the choice to the terms.
+        "BSD-3-Clause": paragraphs("Licensed under the BSD License", bundled),
+    }
+    files = corpus(spark, [(0, text, f"{name}/LICENSE") for name, text in texts.items()], "path")
+    assert dict(scan_licenses(files).select("path", "license").collect()) == {f"{name}/LICENSE": name for name in texts}
+
+
 def test_similarity_is_the_cosine_under_the_frequencies_of_all_files(spark):
     template, texts = "use this under the blue license", ["the the blue license applies", "the sky", "blue sky", "the"]
     files = corpus(spark, zip(range(4), texts, ["LICENSE", "a", "b/c", "b/d"]), "path")
