@@ -19,6 +19,8 @@ ENCODINGS = {
 _VALUES = {name: {symbol: value for value, symbol in enumerate(symbols)} for name, symbols in ENCODINGS.items()}
 # Signs are too rare for a class of their own and count with the digits.
 _CLASSES = str.maketrans(ascii_lowercase + ascii_uppercase + digits + "+/-_", "a" * 26 + "A" * 26 + "0" * 14)
+# The eight small letters that make up about two thirds of words in the Latin script, but an eighth of a base-62 key.
+_BINS = _CLASSES | str.maketrans(dict.fromkeys("aeinorst", "e"))
 
 
 def infer_encoding(token: str) -> str | None:
@@ -52,9 +54,12 @@ def symbol_uniformity(token: str, encoding: str) -> float:
 
 
 def class_uniformity(token: str, encoding: str) -> float:
-    """The p-value of Pearson's statistic over digits, capitals and small letters, which has power at short lengths."""
-    alphabet, seen = ENCODINGS[encoding], Counter(token.translate(_CLASSES))
-    due = {kind: len(token) * size / len(alphabet) for kind, size in Counter(alphabet.translate(_CLASSES)).items()}
+    """The p-value of Pearson's statistic over digits, capitals, and common and rare small letters.
+
+    So few bins have power at short lengths, also against names whose capitals are as frequent as a key's.
+    """
+    alphabet, seen = ENCODINGS[encoding], Counter(token.translate(_BINS))
+    due = {kind: len(token) * size / len(alphabet) for kind, size in Counter(alphabet.translate(_BINS)).items()}
     return _chi_squared_tail(sum((seen[kind] - mean) ** 2 / mean for kind, mean in due.items()), len(due) - 1)
 
 
