@@ -57,10 +57,12 @@ def safe_file_name(name: str) -> str:
     return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes of a file, or None for a folder or if nothing is there."""
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of a file, or of each file below a folder. A missing path has none."""
     files, location = open_uri(qualify(spark, path))
-    return files.get_file_info(location).size
+    found = files.get_file_info(location)
+    entries = list_folder(spark, path, recursive=True) if found.type == fs.FileType.Directory else {"": found}
+    return sorted((name, entry.size, entry.mtime_ns) for name, entry in entries.items() if entry.is_file)
 
 
 def read_chunks(uri: str) -> Iterator[bytes]:

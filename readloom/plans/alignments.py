@@ -67,7 +67,7 @@ def audit_alignments(spark: SparkSession, data_dir: str, out: str | None = None,
     """Check stored alignments before they are reused, to find cut-off or doubled runs and those of another genome."""
     site = Site(spark, data_dir)
     alignments = all_alignments(site, out, runs)
-    return record_breaches(alignments, load_genome(site).contigs).union(pair_breaches(alignments))
+    return record_breaches(alignments, load_genome(site, out).contigs).union(pair_breaches(alignments))
 
 
 def approx_insert_quantiles(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
@@ -84,7 +84,7 @@ def contig_counts(spark: SparkSession, data_dir: str, out: str | None = None, ru
     """Count mapped and unmapped records per run and contig, with empty contigs and unplaced reads."""
     site = Site(spark, data_dir)
     counted = alignment_stats.contig_tallies(all_alignments(site, out, runs))
-    tallies, genome = concurrently(spark, lambda: checkpoint(counted), lambda: load_genome(site))
+    tallies, genome = concurrently(spark, lambda: checkpoint(counted), lambda: load_genome(site, out))
     table = alignment_stats.contig_table(tallies, tallies.select("run_id").distinct(), genome.contigs)
     return table.select("run_id", "contig", "length", "mapped", "unmapped")
 
@@ -94,7 +94,7 @@ def multimapped_contig_counts(
 ) -> DataFrame:
     """Share reads that map to several contigs by estimated abundance, for counts that repeats don't distort."""
     site = Site(spark, data_dir)
-    return share_multimapped(all_alignments(site, out, runs), load_genome(site).contigs)
+    return share_multimapped(all_alignments(site, out, runs), load_genome(site, out).contigs)
 
 
 def proper_pair_bounds(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
@@ -123,7 +123,7 @@ def mark_duplicate_pairs(spark: SparkSession, data_dir: str, out: str | None = N
 
 def mismatch_by_cycle(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Measure the true error rate at each sequencing cycle by comparing mapped reads with the genome."""
-    genome = load_genome(Site(spark, data_dir))
+    genome = load_genome(Site(spark, data_dir), out)
     return mismatches_by_cycle(spread(all_alignments(Site(spark, data_dir), out, runs)), genome)
 
 
@@ -131,7 +131,7 @@ def base_quality_calibration(
     spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None
 ) -> DataFrame:
     """Learn for each run what error rate each reported base quality really stands for."""
-    genome = load_genome(Site(spark, data_dir))
+    genome = load_genome(Site(spark, data_dir), out)
     return calibrate_qualities(mismatches_by_quality(spread(all_alignments(Site(spark, data_dir), out, runs)), genome))
 
 
@@ -153,7 +153,7 @@ def write_alignment_reports(spark: SparkSession, data_dir: str, out: str | None
     statistics, genome = concurrently(
         spark,
         lambda: RunStatistics.measure(alignments, alignments.select("run_id").distinct()),
-        lambda: load_genome(site),
+        lambda: load_genome(site, out),
     )
     write_reports(statistics, genome.contigs, folder)
 

@@ -12,7 +12,7 @@ from readloom.sources.site import Site
 def contig_coverage(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Give the depth and breadth of coverage that each run reaches on each contig."""
     site = Site(spark, data_dir)
-    genome = load_genome(site)
+    genome = load_genome(site, out)
     segments = coverage.run_depths(all_alignments(site, out, runs), genome)
     return coverage.coverage_by_contig(segments, genome).drop("contig_id")
 
@@ -20,27 +20,27 @@ def contig_coverage(spark: SparkSession, data_dir: str, out: str | None = None,
 def depth_histogram(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Give each run's distribution of depth, to see how much of the genome is covered deeply enough."""
     site = Site(spark, data_dir)
-    genome = load_genome(site)
+    genome = load_genome(site, out)
     return coverage.positions_by_depth(coverage.run_depths(all_alignments(site, out, runs), genome), genome)
 
 
 def coverage_windows(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Build each run's coverage track in 1000-base windows, normalised so that runs can be compared."""
     site = Site(spark, data_dir)
-    genome = load_genome(site)
+    genome = load_genome(site, out)
     return coverage.coverage_by_tile(coverage.run_depths(all_alignments(site, out, runs), genome), genome)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Find the stretches of the genome that no run covers, and show how much of each is an assembly gap."""
     site = Site(spark, data_dir)
-    return coverage.uncovered_stretches(all_alignments(site, out, runs), load_genome(site))
+    return coverage.uncovered_stretches(all_alignments(site, out, runs), load_genome(site, out))
 
 
 def gc_bias(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Show how each run's read density depends on the GC content of the genome."""
     site = Site(spark, data_dir)
-    return coverage.density_by_gc(all_alignments(site, out, runs), load_genome(site))
+    return coverage.density_by_gc(all_alignments(site, out, runs), load_genome(site, out))
 
 
 def fetch_gene_regions(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
@@ -52,17 +52,17 @@ def fetch_gene_regions(spark: SparkSession, data_dir: str, out: str | None = Non
 def gene_coverage(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Build the run-by-gene coverage table from which lost and amplified genes can be found."""
     site = Site(spark, data_dir)
-    return genes.coverage_by_gene(all_alignments(site, out, runs), site.table("gene_models"), load_genome(site))
+    return genes.coverage_by_gene(all_alignments(site, out, runs), site.table("gene_models"), load_genome(site, out))
 
 
 def gene_depth_anomalies(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Detect genes that a run has lost or gained, from read counts far from what the cohort predicts."""
     site = Site(spark, data_dir)
-    judged = genes.depth_anomalies(all_alignments(site, out, runs), site.table("gene_models"), load_genome(site))
+    judged = genes.depth_anomalies(all_alignments(site, out, runs), site.table("gene_models"), load_genome(site, out))
     return judged.drop("contig_records")
 
 
 def gene_copy_number_model(spark: SparkSession, data_dir: str, out: str | None = None, runs: Runs = None) -> DataFrame:
     """Call each gene's copy number per run, with a confidence, from cohort biases and flanking windows."""
     site = Site(spark, data_dir)
-    return call_copy_numbers(all_alignments(site, out, runs), site.table("gene_models"), load_genome(site))
+    return call_copy_numbers(all_alignments(site, out, runs), site.table("gene_models"), load_genome(site, out))

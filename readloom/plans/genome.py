@@ -17,14 +17,19 @@ from readloom.sinks.commits import Snapshots
 from readloom.sinks.outputs import Outputs
 from readloom.sources.site import Site
 
+_GENOMES = "genome"
 _SEEDS = "kmer bigint, flipped boolean, contig_id int, pos bigint"
 _BASES_PER_BUCKET = 500_000
 _LEAST_BUCKETS = 8
 
 
-def load_genome(site: Site) -> Genome:
-    """The site's genome, for a job that reads its letters at most once."""
-    return parse_genome(site.table("genome_lines"))
+def load_genome(site: Site, out: str | None = None) -> Genome:
+    """The stored genome that the runs under ``out`` were mapped to. Without one, the site's own is parsed."""
+    folder = out and Outputs(site.spark, out).snapshots(_GENOMES).current()
+    if not folder:
+        return parse_genome(site.table("genome_lines"))
+    contigs, tiles = (Snapshots(site.spark, f"{folder}/{part}").read() for part in ("contigs", "tiles"))
+    return Genome(broadcast_stored(contigs), tiles, is_stored=True)
 
 
 @dataclass(frozen=True)
@@ -32,17 +37,23 @@ class PreparedGenome:
     """The catalogue, tiles and seed index of a site's genome under an output root, each built only if not there.
 
     They are kept under the genome's own name, so one root can hold several and never gives one for another.
+    A site without a genome goes on with the one that the root's runs were mapped to.
     """
 
     site: Site
     outputs: Outputs
 
+    def _name_in_use(self) -> str | None:
+        folder = self.outputs.snapshots(_GENOMES).current()
+        return folder and folder.rpartition("/")[2]
+
     @cached_property
     def _name(self) -> str:
-        return self.site.genome_name()
+        inherited = None if self.site.has_genome() else self._name_in_use()
+        return inherited or self.site.genome_name()
 
     def _store(self, part: str) -> Snapshots:
-        return self.outputs.snapshots(f"genome/{self._name}/{part}")
+        return self.outputs.snapshots(f"{_GENOMES}/{self._name}/{part}")
 
     def _part(self, part: str, build: Callable[[], DataFrame]) -> DataFrame:
         store = self._store(part)
@@ -79,6 +90,14 @@ class PreparedGenome:
         is_small, _ = concurrently(self.site.spark, lambda: fits_broadcast(self.seeds), lambda: genome.tile_lookup)
         return genome, SeedIndex(self.seeds, is_small)
 
+    def commit_alignments(self, records: DataFrame, runs: DataFrame) -> None:
+        """Commit runs that lie on this genome to the store, after making it the genome that later jobs load."""
+        store = self.outputs.alignments
+        if self._name_in_use() != self._name:
+            store.require_genome(self.genome.contigs)
+            self.outputs.snapshots(_GENOMES).make_current(self._name)
+        store.write(records, runs, self.contigs)
+
 
 def load_searchable_genome(site: Site, out: str | None = None) -> tuple[Genome, SeedIndex]:
     """The site's genome and its seed index, as prepared under ``out`` now or earlier."""

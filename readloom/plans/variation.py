@@ -8,7 +8,7 @@ from readloom.operators.pairs import find_duplicates, with_duplicate_flags
 from readloom.operators.progress import first_source, only_runs
 from readloom.operators.reads import count_read_rows, read_errors
 from readloom.operators.variants import allele_counts, variant_sites
-from readloom.plans.genome import PreparedGenome
+from readloom.plans.genome import PreparedGenome, load_genome
 from readloom.plans.inputs import Runs, all_alignments, complete_alignments
 from readloom.plans.mapping import map_runs
 from readloom.schemas import ALIGNMENTS, column_names
@@ -23,9 +23,7 @@ def call_variant_sites(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     site, outputs = Site(spark, data_dir), Outputs.at(spark, out)
     alignments = all_alignments(site, out, runs)
-    duplicates, genome = concurrently(
-        spark, lambda: find_duplicates(alignments), lambda: PreparedGenome(site, outputs).genome
-    )
+    duplicates, genome = concurrently(spark, lambda: find_duplicates(alignments), lambda: load_genome(site, out))
     counts = stage(allele_counts(with_duplicate_flags(alignments, duplicates), genome))
     sites, place = variant_sites(counts, site.table("gene_models"), genome), ["contig_id", "pos"]
     with outputs.snapshots("variants").replace() as folder:
@@ -49,7 +47,7 @@ def _store_all_runs(prepared: PreparedGenome) -> DataFrame:
     if not (fresh := new.where("source = 'reads'")).isEmpty():
         map_runs(only_runs(reads, fresh), fresh, prepared)
     if not (reused := new.where("source = 'alignments'")).isEmpty():
-        outputs.alignments.write(given.rows, reused, prepared.contigs)
+        prepared.commit_alignments(given.rows, reused)
     return runs
 
 

@@ -60,6 +60,10 @@ class Snapshots:
         """Yield a new folder to write into, and make it current if the block succeeds."""
         version = _version_name()
         yield f"{self.path}/{version}"
+        self.make_current(version)
+
+    def make_current(self, version: str) -> None:
+        """Point readers to a complete version, by the name of its folder."""
         write_atomically(*open_uri(qualify(self.spark, self.path)), _POINTER, [version.encode()])
 
     def write(self, df: DataFrame) -> DataFrame:

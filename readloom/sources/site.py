@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from readloom.execution import empty_table
 from readloom.operators.ordering import block_of, running_totals
-from readloom.paths import exists, file_size, qualify
+from readloom.paths import exists, file_stamps, qualify
 from readloom.schemas import TABLES, column_names
 from readloom.sources.fastq import FASTQ_NAME, parse_fastq, read_fastq
 from readloom.sources.files import file_name, list_files, read_lines, read_text_files
@@ -91,11 +91,15 @@ class Site:
             return read_sam(files)
         return parse_sam(self.table("delivered_lines").join(files, "file_name", "left_semi"))
 
+    def has_genome(self) -> bool:
+        """Whether a genome was given or the folder has its own."""
+        return bool(self.genome_path) or self.has_parquet("genome_lines") or exists(self.spark, self._path(GENOME_FILE))
+
     def genome_name(self) -> str:
-        """A name for the genome that changes with its file's place and size."""
+        """A name for the genome that changes whenever one of its files is moved or written again."""
         own = "genome_lines.parquet" if self.has_parquet("genome_lines") else GENOME_FILE
         path = qualify(self.spark, self.genome_path or self._path(own))
-        digest = hashlib.sha256(f"{path} {file_size(self.spark, path)}".encode()).hexdigest()
+        digest = hashlib.sha256(f"{path} {file_stamps(self.spark, path)}".encode()).hexdigest()
         return re.sub(r"\W", "-", f"{digest[:12]} {path.rpartition('/')[2]}", flags=re.ASCII)
 
     def manifest(self) -> DataFrame:
