@@ -2,12 +2,15 @@
 
 import pytest
 
+from readloom.cli import all_jobs
 from readloom.plans.alignments import contig_counts, mismatch_by_cycle
 from readloom.plans.coverage import contig_coverage
 from readloom.plans.genome import PreparedGenome, load_genome, prepare_genome
 from readloom.plans.invocation import process_manifest_runs
 from readloom.sinks.outputs import Outputs
 from readloom.sources.site import Site
+from tests.brute_force import stated
+from tests.compare import assert_same_rows, rows_of
 from tests.odd_site import bases, other_strand
 
 CONTIG = bases("reused", 1_000)
@@ -46,3 +49,18 @@ def test_later_jobs_use_the_genome_that_the_runs_were_mapped_to(spark, tmp_path,
     assert "own" not in {row.contig for row in contig_counts(spark, site, out).collect()}
     assert mismatch_by_cycle(spark, site, out).count() == 160
     assert load_genome(Site(spark, site)).contigs.first().contig == "own"
+
+
+@pytest.fixture(scope="module")
+def root_with_genome(spark, odd_site, tmp_path_factory):
+    site, out = Site(spark, odd_site), str(tmp_path_factory.mktemp("root"))
+    nothing = site.table("alignments").limit(0)
+    PreparedGenome(site, Outputs(spark, out)).commit_alignments(nothing, site.runs_of(nothing))
+    return out
+
+
+@pytest.mark.parametrize(
+    "name", ["audit_alignments", "coverage_gaps", "coverage_windows", "depth_histogram", "export_sam_files", "gc_bias"]
+)
+def test_a_stored_genome_gives_the_same_rows_as_a_parsed_one(spark, odd_site, root_with_genome, name):
+    assert_same_rows(rows_of(all_jobs()[name](spark, odd_site, root_with_genome)), stated(name, odd_site))
