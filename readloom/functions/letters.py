@@ -13,7 +13,7 @@ NOT_A_BASE = 4
 _BASE_NUMBERS = np.full(256, NOT_A_BASE, np.uint8)
 _BASE_NUMBERS[list(b"ACGT")] = _BASE_NUMBERS[list(b"acgt")] = range(4)
 
-Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch, pa.Table)
 
 
 class Letters(NamedTuple):

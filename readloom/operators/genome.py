@@ -42,6 +42,11 @@ class Genome:
         """The same genome with its tiles stored, for work that reads them several times."""
         return Genome(self.contigs, checkpoint(self.tiles), is_stored=True)
 
+    @cached_property
+    def bases(self) -> int:
+        """The length of all contigs together."""
+        return self.contigs.agg(F.sum("length")).first()[0] or 0
+
     @cached_property
     def tile_lookup(self) -> Lookup:
         """The tiles as a join side for reads, any number of which may pile up on one tile."""

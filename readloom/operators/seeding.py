@@ -2,16 +2,27 @@
 
 Where a read fits depends on its letters alone, and a cohort that covers one genome thousands of times
 repeats most sequences. So each distinct sequence is searched once, under a bigint ``seq_id``.
+
+A read has about as many k-mers as bases, so neither side is shuffled k-mer by k-mer. Both travel as runs of k-mers to
+the bucket of their minimizer, and matches are added up by diagonal before they travel on.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_if_small, spread, stage
+from readloom.execution import DENSE, fits_broadcast, shuffle_tasks, stage
+from readloom.functions.hashing import scramble
+from readloom.functions.kmer_runs import cut_runs, run_kmers, unfold, without_kmers
 from readloom.functions.kmers import SEED_LENGTH, explode_kmers
+from readloom.functions.letters import CACHED_BYTES, letters_of, slices
 from readloom.operators.genome import Genome
+from readloom.operators.parcels import Tables, deliver, wrap
 
 MAX_OCCURRENCES = 500
 SKEW_SAMPLE = 0.001
@@ -19,6 +30,15 @@ HOT_COUNT = 1_000
 
 # Each has at most twice MAX_OCCURRENCES places, which bounds their broadcast.
 _HOT_KMERS = 1_000
+# A task holds the seeds of so many bases, the candidates of so many sequences, and so many single matches.
+_BUCKET_BASES = 2_000_000
+_BLOCK_SEQUENCES = 1 << 15
+_HELD_MATCHES = 1 << 18
+_LEAST_BUCKETS = 32
+
+_RUNS = "contig_id int, pos long, minimizer int, kmers int, letters long"
+PLACES = "kmer bigint, flipped boolean, contig_id int, pos bigint"
+_CANDIDATE = {"seq_id": "long", "read_length": "int", "reverse": "boolean", "contig_id": "int", "diagonal": "long"}
 
 
 def genome_kmers(genome: Genome, k: int) -> DataFrame:
@@ -27,25 +47,74 @@ def genome_kmers(genome: Genome, k: int) -> DataFrame:
     return kmers.selectExpr("contig_id", "start_pos + offset - 1 AS pos", "kmer", "flipped")
 
 
+def _placed(stretches: pa.Table, rows: np.ndarray, offsets: np.ndarray, runs: dict[str, np.ndarray]) -> pa.Table:
+    """Runs with their ``contig_id`` and ``pos``, from those of the stretches that they were cut out of."""
+    contig_ids, positions = (stretches[name].to_numpy()[rows] for name in ("contig_id", "pos"))
+    return pa.table({"contig_id": contig_ids, "pos": positions + offsets, **runs})
+
+
+def _genome_runs(tables: Tables, buckets: int) -> Iterator[pa.Table]:
+    for tiles in (part for table in tables for part in slices(table, CACHED_BYTES)):
+        runs = _placed(tiles, *cut_runs(letters_of(tiles["seq"].combine_chunks())))
+        yield runs.append_column("address", pa.array(runs["minimizer"].to_numpy() % buckets))
+
+
+def _without_repeats(tables: Tables, max_occurrences: int) -> Iterator[pa.Table]:
+    runs = pa.concat_tables(tables)
+    distinct = runs.group_by(["letters", "kmers"], use_threads=False).aggregate([([], "count_all")])
+    run, _, codes = run_kmers(distinct)
+    codes, numbers = np.unique(codes, return_inverse=True)
+    repeated = codes[np.bincount(numbers, distinct["count_all"].to_numpy()[run]) > max_occurrences]
+    return (_placed(part, *without_kmers(part, repeated)) for part in slices(runs))
+
+
 def build_seed_index(genome: Genome, max_occurrences: int = MAX_OCCURRENCES) -> DataFrame:
-    """The places of the genome's k-mers. One that occurs more than ``max_occurrences`` times has a single null place.
+    """The genome's k-mers as runs that start at ``pos``, without those that occur more than ``max_occurrences`` times.
 
-    Those are found by a partial aggregation, so no satellite ends up in one task.
+    Equal runs are counted together, so no satellite is ever unpacked whole.
     """
-    kmers, key = genome_kmers(genome, SEED_LENGTH), ["kmer", "flipped"]
-    repeated = broadcast_if_small(kmers.groupBy(key).count().where(f"count > {max_occurrences}").select(key))
-    return kmers.join(repeated, key, "left_anti").unionByName(repeated, allowMissingColumns=True)
+    tiles = genome.stretches(overlap=SEED_LENGTH - 1).selectExpr("contig_id", "start_pos AS pos", "seq")
+    buckets = max(genome.bases // _BUCKET_BASES, shuffle_tasks(tiles))
+    runs = wrap(tiles, partial(_genome_runs, buckets=buckets))
+    return deliver(runs, partial(_without_repeats, max_occurrences=max_occurrences), _RUNS)
+
+
+def _places(runs: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    run, offsets, codes = run_kmers(runs)
+    contig_ids, positions = (runs[name].to_numpy()[run] for name in ("contig_id", "pos"))
+    return {"kmer": codes >> 1, "flipped": codes & 1 == 1, "contig_id": contig_ids, "pos": positions + offsets}
+
+
+def seed_places(runs: DataFrame) -> DataFrame:
+    """``(kmer, flipped, contig_id, pos)`` for each seed in the runs of an index."""
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(_places(batch)) for batch in batches)
+
+    return runs.mapInArrow(unpacked, PLACES)
 
 
 @dataclass(frozen=True)
 class SeedIndex:
-    """The stored ``places`` of the genome's seeds, bucketed by ``kmer``, and whether they were measured to be small.
+    """The stored ``runs`` of the seeds of a genome of so many ``bases``.
 
-    Left to its estimates, Spark would take the reads' k-mers to be no larger than the reads.
+    Lookups of single k-mers need a row per seed, bucketed by ``kmer``. That table is several times larger, so
+    ``load_places`` is called only for them.
     """
 
-    places: DataFrame
-    is_small: bool
+    runs: DataFrame
+    bases: int
+    load_places: Callable[[], DataFrame]
+
+    @cached_property
+    def places(self) -> DataFrame:
+        """The stored places of all seeds."""
+        return self.load_places()
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Measured, since Spark's estimates would take the reads' k-mers to be no larger than the reads."""
+        return fits_broadcast(self.places)
 
     def matches(self, sequences: DataFrame, step: int = 1, how: str = "inner") -> DataFrame:
         """Join every ``step``-th k-mer of the stored ``sequences``, with its ``read_flipped``, to its places.
@@ -53,7 +122,7 @@ class SeedIndex:
         A large index stays in its buckets and the k-mers go to it. Those that so many sequences hold that they
         would swamp a bucket stay where they are instead, and get their few places by broadcast.
         """
-        places = self.places.where("contig_id IS NOT NULL")
+        places = self.places
         probes = explode_kmers(sequences, step=step).withColumnRenamed("flipped", "read_flipped")
         if self.is_small:
             return probes.join(F.broadcast(places), "kmer", how)
@@ -73,28 +142,82 @@ def _hot_kmers(sequences: DataFrame, step: int) -> list[int]:
 def distinct_sequences(reads: DataFrame) -> DataFrame:
     """``(seq_id, seq)`` for each sequence that is long enough to hold a seed. Stored, so that ids stay put."""
     sequences = reads.where(f"length(seq) >= {SEED_LENGTH}").select("seq").distinct()
-    return spread(stage(sequences.selectExpr("monotonically_increasing_id() AS seq_id", "seq")))
+    return stage(sequences.selectExpr("monotonically_increasing_id() AS seq_id", "seq"), DENSE)
+
+
+def _blocks(seq_ids: np.ndarray) -> np.ndarray:
+    """A number for each block of neighbouring ids, scrambled so that blocks deal out evenly."""
+    return (scramble((seq_ids // _BLOCK_SEQUENCES).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+
+
+def _read_runs(tables: Tables, buckets: int, shares: int) -> Iterator[pa.Table]:
+    for sequences in (part for table in tables for part in slices(table, CACHED_BYTES)):
+        letters = letters_of(sequences["seq"].combine_chunks())
+        rows, offsets, runs = cut_runs(letters)
+        seq_ids, lengths = sequences["seq_id"].to_numpy()[rows], letters.lengths[rows].astype(np.int32)
+        address = runs.pop("minimizer") % buckets * shares + _blocks(seq_ids) % shares
+        read = {"seq_id": seq_ids, "read_length": lengths, "offset": offsets.astype(np.int32)}
+        yield pa.table({"address": address, **read, **runs})
+
+
+def _by_diagonal(matches: pa.Table) -> pa.Table:
+    totals = {"seeds": "sum", "first_offset": "min", "last_offset": "max"}
+    grouped = matches.group_by(list(_CANDIDATE), use_threads=False).aggregate(list(totals.items()))
+    return grouped.rename_columns({f"{name}_{total}": name for name, total in totals.items()})
+
+
+def _with_unseeded(candidates: pa.Table) -> pa.Table:
+    """State ``last_offset`` by the offsets without a seed before it. A run seldom has any, so that takes no room."""
+    first, last, seeds = (candidates[name].to_numpy() for name in ("first_offset", "last_offset", "seeds"))
+    return candidates.drop_columns("last_offset").append_column("unseeded", pa.array(last - first + 1 - seeds))
+
+
+def _with_last_offset(candidates: pa.Table) -> pa.Table:
+    last = sum(candidates[name].to_numpy() for name in ("first_offset", "seeds", "unseeded")) - 1
+    return candidates.drop_columns("unseeded").append_column("last_offset", pa.array(last, pa.int32()))
+
+
+def _match_runs(tables: Tables, genome_runs: pa.Table) -> Iterator[pa.Table]:
+    """Join the k-mers of one bucket, and address what they add to each candidate to the block of its sequence."""
+    kmers, flipped, contig_ids, positions = _places(genome_runs).values()
+    by_kmer = np.argsort(kmers)
+    kmers = kmers[by_kmer]
+    for runs in (part for table in tables for part in slices(table, 8 * CACHED_BYTES)):
+        seq_ids, lengths, run_offsets = (runs[name].to_numpy() for name in ("seq_id", "read_length", "offset"))
+        run, offsets, codes = run_kmers(runs)
+        # Searching in order keeps to the processor's cache.
+        order, firsts, ends = np.argsort(codes), np.empty_like(codes), np.empty_like(codes)
+        firsts[order], ends[order] = (np.searchsorted(kmers, codes[order] >> 1, side) for side in ("left", "right"))
+        found, counts = np.flatnonzero(ends > firsts), ends - firsts
+        for probes in np.split(found, np.flatnonzero(np.diff(np.cumsum(counts[found]) // _HELD_MATCHES)) + 1):
+            probe, nth = unfold(counts[probes])
+            probe = probes[probe]
+            row, place = run[probe], by_kmer[firsts[probe] + nth]
+            reverse, offset = (codes[probe] & 1) != flipped[place], run_offsets[row] + offsets[probe]
+            oriented = np.where(reverse, lengths[row] - SEED_LENGTH - offset, offset).astype(np.int32) + 1
+            candidate = (seq_ids[row], lengths[row], reverse, contig_ids[place], positions[place] - oriented + 1)
+            seed = {"seeds": np.ones_like(probe), "first_offset": oriented, "last_offset": oriented}
+            added = _with_unseeded(_by_diagonal(pa.table(dict(zip(_CANDIDATE, candidate)) | seed)))
+            yield added.append_column("address", pa.array(_blocks(added["seq_id"].to_numpy())))
+
+
+def _add_up(tables: Tables) -> list[pa.Table]:
+    total = []
+    for table in tables:
+        total = [_by_diagonal(pa.concat_tables([*total, _with_last_offset(table)]))]
+    return total
 
 
 def find_candidates(sequences: DataFrame, index: SeedIndex) -> DataFrame:
     """All exact seed matches on both strands, grouped by the ``diagonal``: the start position that they imply.
 
-    ``first_offset`` and ``last_offset`` count along the oriented read.
+    ``first_offset`` and ``last_offset`` count along the oriented read. Where the genome has fewer buckets than there
+    are cores, each bucket is repeated for several shares of the sequences.
     """
-    return (
-        index.matches(sequences.withColumn("read_length", F.length("seq")))
-        .selectExpr(
-            "seq_id",
-            "read_length",
-            "contig_id",
-            "read_flipped != flipped AS reverse",
-            f"if(reverse, read_length - offset - {SEED_LENGTH - 2}, offset) AS oriented_offset",
-            "pos - oriented_offset + 1 AS diagonal",
-        )
-        .groupBy("seq_id", "read_length", "reverse", "contig_id", "diagonal")
-        .agg(
-            F.expr("count(*) AS seeds"),
-            F.expr("min(oriented_offset) AS first_offset"),
-            F.expr("max(oriented_offset) AS last_offset"),
-        )
-    )
+    buckets = max(index.bases // _BUCKET_BASES, _LEAST_BUCKETS)
+    shares = -(-sequences.sparkSession.sparkContext.defaultParallelism // buckets)
+    first = f"minimizer % {buckets} * {shares}"
+    seeds = index.runs.selectExpr("* EXCEPT (minimizer)", f"explode(sequence({first}, {first} + {shares - 1})) address")
+    probes = wrap(sequences.select("seq_id", "seq"), partial(_read_runs, buckets=buckets, shares=shares))
+    columns = _CANDIDATE | {"seeds": "long", "first_offset": "int", "last_offset": "int"}
+    return deliver(deliver(probes, _match_runs, lookup=wrap(seeds)), _add_up, ", ".join(map(" ".join, columns.items())))

@@ -7,10 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readloom.execution import broadcast_stored, concurrently, fits_broadcast
+from readloom.execution import broadcast_stored, concurrently
 from readloom.functions.kmers import kmer_text
 from readloom.operators.genome import Genome, describe_contigs, parse_genome
-from readloom.operators.seeding import SeedIndex, build_seed_index
+from readloom.operators.seeding import PLACES, SeedIndex, build_seed_index, seed_places
 from readloom.operators.structure import group_repeats
 from readloom.sinks.buckets import read_buckets, write_buckets
 from readloom.sinks.commits import Snapshots
@@ -18,7 +18,6 @@ from readloom.sinks.outputs import Outputs
 from readloom.sources.site import Site
 
 _GENOMES = "genome"
-_SEEDS = "kmer bigint, flipped boolean, contig_id int, pos bigint"
 _BASES_PER_BUCKET = 500_000
 _LEAST_BUCKETS = 8
 
@@ -75,20 +74,24 @@ class PreparedGenome:
 
     @cached_property
     def seeds(self) -> DataFrame:
-        """The stored places of all seeds, in sorted buckets, so that no mapping has to shuffle them."""
-        store, bases = self._store("seeds"), self.contigs.agg(F.sum("length")).first()[0] or 0
-        buckets = max(bases // _BASES_PER_BUCKET, _LEAST_BUCKETS)
+        """The stored runs of all seeds. An index that was stored seed by seed is built again."""
+        stored = self._part("seeds", lambda: build_seed_index(self.genome))
+        return stored if "minimizer" in stored.columns else self._store("seeds").write(build_seed_index(self.genome))
+
+    def _places(self) -> DataFrame:
+        """The stored places of all seeds, in sorted buckets, so that no lookup has to shuffle them."""
+        store, buckets = self._store("places"), max(self.genome.bases // _BASES_PER_BUCKET, _LEAST_BUCKETS)
         if not store.current():
             with store.replace() as folder:
-                write_buckets(build_seed_index(self.genome), folder, "kmer", buckets)
-        return read_buckets(self.site.spark, store.current(), _SEEDS, "kmer", buckets)
+                write_buckets(seed_places(self.seeds), folder, "kmer", buckets)
+        return read_buckets(self.site.spark, store.current(), PLACES, "kmer", buckets)
 
     @cached_property
     def searchable(self) -> tuple[Genome, SeedIndex]:
-        """The genome and its index, both measured and ready to be joined with reads."""
+        """The genome and its index, both stored and ready to be joined with reads."""
         genome = self.genome
-        is_small, _ = concurrently(self.site.spark, lambda: fits_broadcast(self.seeds), lambda: genome.tile_lookup)
-        return genome, SeedIndex(self.seeds, is_small)
+        seeds, _ = concurrently(self.site.spark, lambda: self.seeds, lambda: genome.tile_lookup)
+        return genome, SeedIndex(seeds, genome.bases, self._places)
 
     def commit_alignments(self, records: DataFrame, runs: DataFrame) -> None:
         """Commit runs that lie on this genome to the store, after making it the genome that later jobs load."""
@@ -109,7 +112,7 @@ def prepare_genome(
 ) -> DataFrame:
     """Store the genome's sequences, catalogue and seed index once for all runs, and describe each contig."""
     prepared = PreparedGenome(Site(spark, data_dir, genome_path=genome_path), Outputs.at(spark, out))
-    seeds = prepared.seeds.groupBy("contig_id").agg(F.expr("count(*) AS seeds"))
+    seeds = seed_places(prepared.seeds).groupBy("contig_id").agg(F.expr("count(*) AS seeds"))
     contigs = describe_contigs(prepared.genome)
     return contigs.join(seeds, "contig_id", "left").selectExpr(*contigs.columns, "coalesce(seeds, 0) AS seeds")
 
@@ -126,7 +129,8 @@ def seed_index(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     """Store the genome's 19-mer index, without ambiguous or highly repeated seeds, and list it as letters."""
     prepared = PreparedGenome(Site(spark, data_dir), Outputs.at(spark, out))
     return (
-        prepared.seeds.selectExpr("*", "count(*) OVER (PARTITION BY kmer, flipped) AS occurrences")
+        seed_places(prepared.seeds)
+        .selectExpr("*", "count(*) OVER (PARTITION BY kmer, flipped) AS occurrences")
         .join(prepared.genome.contigs, "contig_id")
         .select("contig", "pos", kmer_text("kmer", F.col("flipped")).alias("kmer"), "occurrences")
     )
