@@ -53,3 +53,11 @@ def test_an_index_stored_seed_by_seed_is_built_again(spark, tmp_path, out):
     prepared = PreparedGenome(Site(spark, site), Outputs(spark, out))
     prepared._store("seeds").write(seed_places(prepared.seeds))
     assert sorted(row.pos for row in seed_index(spark, site, out).collect()) == list(range(1, 283))
+
+
+def test_equal_sequences_meet_at_under_three_bits_a_base(spark):
+    seqs = [bases(f"read{n}", 150) for n in range(10_000)]
+    reads = spark.createDataFrame(zip([*seqs, *seqs[:5] * 2_000, "ACGT", None]), "seq string")
+    found, shuffled = with_shuffled_bytes(spark, lambda: distinct_sequences(reads).collect())
+    assert sorted(row.seq for row in found) == sorted(seqs) and len({row.seq_id for row in found}) == len(seqs)
+    assert 0 < 8 * shuffled < 3 * 150 * len(seqs)
