@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readloom.execution import checkpoint, concurrently, stage
+from readloom.execution import broadcast_stored, checkpoint, concurrently, stage
 from readloom.operators.genes import coverage_by_gene, depth_anomalies
 from readloom.operators.pairs import find_duplicates, with_duplicate_flags
 from readloom.operators.progress import first_source, only_runs
@@ -62,6 +62,6 @@ def gene_anomalies_from_reads(spark: SparkSession, data_dir: str, out: str | Non
     records = outputs.alignments.records(runs).select(column_names(ALIGNMENTS))
     inputs = records, site.table("gene_models"), prepared.genome
     coverage, anomalies = concurrently(spark, lambda: coverage_by_gene(*inputs), lambda: depth_anomalies(*inputs))
-    table = coverage.join(anomalies, ["gene_id", "run_id"]).join(runs, "run_id")
+    table = coverage.join(anomalies, ["gene_id", "run_id"]).join(broadcast_stored(runs), "run_id")
     figures = ("mean_depth", "breadth", "contig_records", "observed", "expected", "score", "verdict")
     return outputs.snapshots("gene_anomalies").write(table.select("gene_id", *runs.columns, *figures))
